@@ -50,10 +50,20 @@ def line_count(normalized: Column) -> Column:
 def shingle_hashes(tokens: Column, width: int) -> Column:
     """64-bit hashes of every run of ``width`` consecutive tokens.
 
-    Empty when there are fewer than ``width`` tokens.
+    Built from ``width`` offset slices zipped together, so the token array is
+    never referenced inside a lambda (Spark would otherwise inline the whole
+    tokenising expression into the per-element function). Empty when there
+    are fewer than ``width`` tokens.
     """
     n = F.size(tokens)
-    starts = F.sequence(F.lit(1), n - F.lit(width - 1))
-    return F.when(n >= width, F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, width)))).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    runs = F.arrays_zip(*[F.slice(tokens, k + 1, F.greatest(n - k, F.lit(1))) for k in range(width)])
+    hashed = F.transform(F.slice(runs, 1, F.greatest(n - (width - 1), F.lit(1))), lambda r: F.xxhash64(r))
+    return F.when(n >= width, hashed).otherwise(F.array().cast("array<bigint>"))
+
+
+def adjacent_pairs(tokens: Column) -> Column:
+    """``(first, second)`` structs for tokens at positions i and i+1; empty below two tokens."""
+    n = F.size(tokens)
+    zipped = F.arrays_zip(tokens.alias("first"), F.slice(tokens, 2, F.greatest(n - 1, F.lit(1))).alias("second"))
+    pairs = F.slice(zipped, 1, F.greatest(n - 1, F.lit(1)))
+    return F.when(n >= 2, pairs).otherwise(F.array().cast("array<struct<first:string,second:string>>"))

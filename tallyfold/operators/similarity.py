@@ -2,7 +2,8 @@
 
 Files are sets of hashed 5-token shingles. Identical sets are collapsed
 first, so copies never multiply bucket sizes. Each distinct set gets a
-MinHash signature of ``bands * rows`` values; two sets become a candidate
+MinHash signature of ``bands * rows`` values (per-set minimum aggregates
+over its exploded shingles, partially aggregated where the file was read); two sets become a candidate
 when all ``rows`` values of some band agree. Candidates are then verified
 with their exact Jaccard similarity, so the reported similarity is exact.
 A pair with Jaccard 0.9 is missed with probability ``(1 - 0.9**rows)**bands``
@@ -28,9 +29,9 @@ def near_duplicate_pairs(files: DataFrame, width: int = 5, bands: int = 20, rows
     sets = keyed.groupBy("set_id").agg(F.first("sh").alias("sh"))
 
     k = bands * rows
-    signature = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                            lambda j: F.array_min(F.transform(F.col("sh"), lambda s: F.xxhash64(s, j))))
-    signed = sets.select("set_id", signature.alias("sig"))
+    exploded = sets.select("set_id", F.explode("sh").alias("s"))
+    mins = exploded.groupBy("set_id").agg(*[F.min(F.xxhash64("s", F.lit(j))).alias(f"m{j}") for j in range(k)])
+    signed = mins.select("set_id", F.array(*[F.col(f"m{j}") for j in range(k)]).alias("sig"))
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
     buckets = signed.select("set_id", F.explode(band_keys).alias("bucket"))

@@ -14,7 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.text import document_tokens, line_count, normalize_line_endings
+from tallyfold.functions.text import (
+    adjacent_pairs,
+    document_tokens,
+    line_count,
+    normalize_line_endings,
+    split_tokens,
+)
 
 
 def with_tokens(files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -121,11 +127,7 @@ def normalized_word_count(files: DataFrame) -> DataFrame:
 def bigram_count(files: DataFrame) -> DataFrame:
     """``first, second, count`` of adjacent token pairs within each file."""
     t = with_tokens(files)
-    n = F.size("tokens")
-    pairs = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
-                                       lambda i: F.struct(F.element_at("tokens", i).alias("first"),
-                                                          F.element_at("tokens", i + 1).alias("second"))))
-    return t.select(F.inline_outer(pairs)).where(F.col("first").isNotNull()).groupBy("first", "second").agg(
+    return t.select(F.inline(adjacent_pairs(F.col("tokens")))).groupBy("first", "second").agg(
         F.count(F.lit(1)).alias("count"))
 
 
@@ -144,17 +146,17 @@ def inverted_index(files: DataFrame) -> DataFrame:
 
 def text_file_stats(files: DataFrame) -> DataFrame:
     """Per file: UTF-8 bytes, code points, lines, tokens and distinct tokens; nulls for null content."""
-    norm = normalize_line_endings(F.col("content"))
-    tokens = document_tokens(F.col("content"))
-    return files.select(
+    prepared = files.select("file_id", "content", normalize_line_endings(F.col("content")).alias("norm"))
+    prepared = prepared.select("file_id", "content", "norm", split_tokens(F.col("norm")).alias("tokens"))
+    present = F.col("content").isNotNull()
+    return prepared.select(
         "file_id",
         F.octet_length("content").cast("bigint").alias("bytes"),
         F.char_length("content").cast("bigint").alias("chars"),
-        line_count(norm).alias("lines"),
-        F.size(tokens).cast("bigint").alias("tokens"),
-        F.size(F.array_distinct(tokens)).cast("bigint").alias("distinct_tokens"),
-    ).select("file_id", "bytes", "chars", "lines",
-             *[F.when(F.col("bytes").isNotNull(), F.col(c)).alias(c) for c in ("tokens", "distinct_tokens")])
+        line_count(F.col("norm")).alias("lines"),
+        F.when(present, F.size("tokens")).cast("bigint").alias("tokens"),
+        F.when(present, F.size(F.array_distinct("tokens"))).cast("bigint").alias("distinct_tokens"),
+    )
 
 
 def word_length_histogram(files: DataFrame) -> DataFrame:
