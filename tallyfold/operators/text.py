@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyfold.functions.text import (
     adjacent_pairs,
@@ -92,7 +93,7 @@ def top_words(files: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "count")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """Unicode NFKC form of each text (Spark has no built-in normaliser)."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t))
