@@ -215,7 +215,8 @@ def gap_fill_minutes(bars: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol", "day").orderBy("bar_time")
     spans = bars.select("symbol", day.alias("day"), "bar_time", "close").withColumn(
         "next_time", F.lead("bar_time").over(w))
-    last_minute = F.coalesce(F.col("next_time") - F.expr("INTERVAL 1 MINUTE"), F.col("bar_time"))
+    last_minute = F.greatest(F.coalesce(F.col("next_time") - F.expr("INTERVAL 1 MINUTE"), F.col("bar_time")),
+                             F.col("bar_time"))
     minutes = F.sequence(F.col("bar_time"), last_minute, F.expr("INTERVAL 1 MINUTE"))
     return spans.select("symbol", F.explode(minutes).alias("minute"), "close", "bar_time").select(
         "symbol", "minute", "close", (F.col("minute") != F.col("bar_time")).alias("filled"))
