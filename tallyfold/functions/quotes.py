@@ -25,7 +25,7 @@ WIDE_COLUMNS = tuple(f"{p}_{f}" for p in PREFIXES for f in BLOCK_FIELDS)
 TEXT_FIELDS = ("date", "time")
 
 # Characters up to U+0020 that numeric parsing ignores at both ends.
-_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 # A decimal literal: optional sign, digits with an optional dot, optional exponent.
 _DECIMAL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN = "^[+-]?NaN$"
@@ -47,7 +47,7 @@ def wide_schema_ddl() -> str:
 
 
 def _edge_trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _EDGE_CONTROL, "")
+    return F.trim(text, F.lit(_EDGE_CHARS))
 
 
 def lenient_number(text: Column, dtype: str = "float") -> Column:
@@ -58,8 +58,8 @@ def lenient_number(text: Column, dtype: str = "float") -> Column:
     """
     t = _edge_trimmed(text)
     return (
-        F.when(t.rlike(_NAN), F.lit(float("nan")).cast(dtype))
-        .when(t.rlike(_DECIMAL), t.try_cast(dtype))
+        F.when(t.rlike(_DECIMAL), t.try_cast(dtype))
+        .when(t.rlike(_NAN), F.lit(float("nan")).cast(dtype))
         .otherwise(F.lit(None).cast(dtype))
     )
 
@@ -69,8 +69,8 @@ def strict_number(text: Column, what: str, dtype: str = "double") -> Column:
     t = _edge_trimmed(text)
     bad = F.concat(F.lit(f"unusable {what}: '"), F.coalesce(text, F.lit("<missing>")), F.lit("'"))
     return (
-        F.when(t.rlike(_NAN), F.lit(float("nan")).cast(dtype))
-        .when(t.rlike(_DECIMAL), t.try_cast(dtype))
+        F.when(t.rlike(_DECIMAL), t.try_cast(dtype))
+        .when(t.rlike(_NAN), F.lit(float("nan")).cast(dtype))
         .otherwise(F.raise_error(bad).cast(dtype))
     )
 

@@ -32,5 +32,9 @@ def hour_start(ts: Column) -> Column:
 
 
 def bar_timestamp(date: Column, time: Column) -> Column:
-    """Zone-less bar time from ``yyyy.MM.dd`` and ``HH:mm`` texts (zero seconds)."""
-    return F.to_timestamp_ntz(F.concat_ws(" ", date, time), F.lit("yyyy.MM.dd HH:mm"))
+    """Zone-less bar time from validated ``yyyy.MM.dd`` and ``HH:mm`` texts (zero seconds)."""
+    def part(c: Column, i: int, n: int) -> Column:
+        return F.substring(c, i, n).cast("int")
+
+    return F.make_timestamp_ntz(part(date, 1, 4), part(date, 6, 2), part(date, 9, 2),
+                                part(time, 1, 2), part(time, 4, 2), F.lit(0))

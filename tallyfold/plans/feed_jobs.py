@@ -16,18 +16,19 @@ from tallyfold.operators import bars as B
 from tallyfold.operators.ordered import segmented_lag
 from tallyfold.plans.quote_jobs import max_price_text
 from tallyfold.plans.workspace import fresh_path
-from tallyfold.sources.quotes import dedupe_lines, valid_line_fields, validate
+from tallyfold.sources.quotes import dedupe_lines, invalid_lines, valid_line_fields, validate
 from tallyfold.sources.sinks import write_key_values
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_raw_table
 
 VERSION = ("source_file", "file_time")
+LINE_COLUMNS = ("source_file", "file_time", "line_no")
 # Lines per segment when ordering lines within one (possibly very large) file version.
 LINE_SEGMENT = 100_000
 
 
 def quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's raw quote lines."""
-    return read_table(spark, tables_dir, "quote_lines")
+    return read_raw_table(spark, tables_dir, "quote_lines")
 
 
 def quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
@@ -36,10 +37,8 @@ def quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> DataF
     Both are written as Parquet; the returned frame reads them back with
     ``valid`` and ``reason``.
     """
-    tagged = validate(lines)
-    tagged.where(~F.col("valid")).select("source_file", "file_time", "line_no", "line", "reason").write.mode(
-        "errorifexists").parquet(quarantine_path)
-    tagged.where(F.col("valid")).select("source_file", "file_time", "line_no", "line").write.mode(
+    invalid_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    valid_line_fields(lines, ("source_file", "file_time", "line_no", "line")).drop("fields").write.mode(
         "errorifexists").parquet(clean_path)
     spark = lines.sparkSession
     bad = spark.read.parquet(quarantine_path).select(*VERSION, "line_no", F.lit(False).alias("valid"), "reason")
@@ -108,7 +107,7 @@ def valid_highs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         recs.append(F.struct(F.lit(symbol).alias("symbol"),
                              F.substring_index(q.field(F.col("fields"), base), ".", 1).alias("year"),
                              q.field(F.col("fields"), base + 3).cast("double").alias("high")))
-    return valid_line_fields(lines).select(*keep, F.inline(F.array(*recs)))
+    return valid_line_fields(lines, keep).select(*keep, F.inline(F.array(*recs)))
 
 
 def yearly_max_high_valid_from_lines(lines: DataFrame) -> DataFrame:
@@ -123,9 +122,7 @@ def yearly_max_high_valid(spark: SparkSession, tables_dir: str, out: str | None
     Writes ``key<TAB>{maxPrice=...}`` lines in key order, replacing ``out``.
     """
     lines = quote_lines(spark, tables_dir)
-    tagged = validate(lines)
-    tagged.where(~F.col("valid")).select(*VERSION, "line_no", "line", "reason").write.mode("errorifexists").parquet(
-        fresh_path(spark, "quarantine"))
+    invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
     result = yearly_max_high_valid_from_lines(lines).orderBy("key")
     out = out or fresh_path(spark, "yearly-max-high-valid")
     write_key_values(result, out, "key", max_price_text())
@@ -147,9 +144,7 @@ def merge_yearly_max_high(spark: SparkSession, tables_dir: str, out: str | None
     quarantined with their reason.
     """
     lines = quote_lines(spark, tables_dir)
-    tagged = validate(lines)
-    tagged.where(~F.col("valid")).select(*VERSION, "line_no", "line", "reason").write.mode("errorifexists").parquet(
-        fresh_path(spark, "quarantine"))
+    invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
     per_version = valid_highs(lines, keep=VERSION).groupBy(*VERSION, "symbol", "year").agg(
         F.max("high").alias("max_price")).select(*VERSION, F.concat_ws("_", "symbol", "year").alias("key"), "max_price")
     out = out or fresh_path(spark, "yearly-max-high-table")
@@ -169,7 +164,7 @@ def bar_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misaligned_blocks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per EURUSD year: valid lines, and how many have EURUSD/EURGBP blocks on other dates or years."""
-    valid = dedupe_lines(valid_line_fields(quote_lines(spark, tables_dir)))
+    valid = dedupe_lines(valid_line_fields(quote_lines(spark, tables_dir), LINE_COLUMNS))
     d0, d7 = q.field(F.col("fields"), 0), q.field(F.col("fields"), 7)
     return valid.select(d0.alias("d0"), d7.alias("d7")).groupBy(F.substring("d0", 1, 4).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -185,21 +180,18 @@ def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     one very large file is spread over many tasks.
     """
     lines = dedupe_lines(quote_lines(spark, tables_dir))
-    tagged = validate(lines)
-    t = F.regexp_replace(F.col("line"), "^[ \t\r]+|[ \t\r]+$", "")
-    fields = F.split(t, ",", -1)
-    with_bt = tagged.select(*VERSION, "line_no", "valid",
-                            F.when(F.col("valid"), bar_timestamp(q.field(fields, 0), q.field(fields, 1))).alias("bt"))
-    valid = with_bt.where(F.col("valid")).select(*VERSION, "line_no", "bt")
+    valid = valid_line_fields(lines, LINE_COLUMNS).select(
+        *LINE_COLUMNS, bar_timestamp(q.field(F.col("fields"), 0), q.field(F.col("fields"), 1)).alias("bt"))
+    counts = lines.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("lines"))
     prev = segmented_lag(valid, list(VERSION), F.floor(F.col("line_no") / LINE_SEGMENT), "line_no", ["bt"])
-    late = prev.groupBy(*VERSION).agg(F.count(F.when(F.col("bt") < F.col("prev_bt"), 1)).alias("out_of_order"))
-    summary = with_bt.groupBy(*VERSION).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
+    late = prev.groupBy(*VERSION).agg(
+        F.count(F.lit(1)).alias("valid_lines"),
         F.min("bt").alias("first_bar"),
         F.max("bt").alias("last_bar"),
+        F.count(F.when(F.col("bt") < F.col("prev_bt"), 1)).alias("out_of_order"),
     )
     lateness = F.floor((ltz_epoch_seconds(F.col("file_time")) - ntz_epoch_seconds(F.col("last_bar"))) / 60)
-    return summary.join(late, list(VERSION), "left").select(
-        *VERSION, "lines", "valid_lines", "first_bar", "last_bar", lateness.cast("bigint").alias("lateness_minutes"),
+    return counts.join(late, list(VERSION), "left").select(
+        *VERSION, "lines", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"), "first_bar",
+        "last_bar", lateness.cast("bigint").alias("lateness_minutes"),
         F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"))

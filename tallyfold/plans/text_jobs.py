@@ -10,12 +10,12 @@ from tallyfold.operators import text as T
 from tallyfold.plans.workspace import fresh_path
 from tallyfold.sources.documents import scan_documents as scan
 from tallyfold.sources.sinks import write_lines
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_raw_table
 
 
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's text files."""
-    return read_table(spark, tables_dir, "text_files")
+    return read_raw_table(spark, tables_dir, "text_files")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def parse_lenient(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Splits at every comma without quoting. A blank line gives all nulls and a
     header line gives its names as dates and times with null numbers.
     """
-    fields = F.split(F.col("line"), ",", -1)
-    return lines.select(*keep, *wide_columns_from_fields(fields))
+    staged = lines.select(*keep, F.split(F.col("line"), ",", -1).alias("_fields"))
+    return staged.select(*keep, *wide_columns_from_fields(F.col("_fields")))
 
 
 def strict_high_records(lines: DataFrame, symbols: Sequence[str] = ("EURUSD", "EURGBP")) -> DataFrame:
@@ -75,44 +75,84 @@ def strict_high_records(lines: DataFrame, symbols: Sequence[str] = ("EURUSD", "E
     return lines.select(F.inline(F.array(*records)))
 
 
-def _block_checks(fields: Column, block: int) -> dict[str, Column]:
-    base = block * q.BLOCK_WIDTH
-    date = q.field(fields, base)
-    date_ok = date.rlike("^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$") & F.try_to_date(date, "yyyy.MM.dd").isNotNull()
-    time_ok = q.field(fields, base + 1).rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$")
-    number_ok = q.field(fields, base + 6).rlike("^[0-9]+$")
-    for i in range(2, 6):
-        number_ok = number_ok & q.field(fields, base + i).rlike("^[0-9]+\\.[0-9]+$")
-    return {"date": date_ok, "time": time_ok, "number": number_ok}
+_DATE = "[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}"
+_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]"
+_PRICE = "[0-9]+\\.[0-9]+"
+_VOLUME = "[0-9]+"
 
 
-def validation_reason(line: Column) -> Column:
-    """Name of the first failing check of a quote line, or null when it is valid.
+def _all_match(values: list[Column], pattern: str) -> Column:
+    """True when every value matches ``pattern``: one regex over the values joined by '|'."""
+    joined = F.concat_ws("|", *values)
+    return joined.rlike("^" + "\\|".join([pattern] * len(values)) + "$")
+
+
+def _real_date(date: Column) -> Column:
+    """A well-formed ``yyyy.MM.dd`` text is a real calendar date (checked arithmetically)."""
+    y, m, d = (F.substring(date, i, n).cast("int") for i, n in ((1, 4), (6, 2), (9, 2)))
+    month_end = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when((m >= 1) & (m <= 12), (d >= 1) & (d <= month_end)).otherwise(F.lit(False))
+
+
+def _reason_from_fields(fields: Column) -> Column:
+    """First failing check of a line split (after trimming spaces, tabs and CRs) into ``fields``.
 
-    ``t`` is the line without leading and trailing spaces, tabs and CRs.
-    'blank': t is empty. 'fields': t has 21 comma-separated fields, or 22 whose
+    'blank': the trimmed line is empty. 'fields': t has 21 comma-separated fields, or 22 whose
     last is empty. 'date': each block's date is ``dddd.dd.dd`` and a real
     calendar date. 'time': each block's time is ``hh:mm`` on a 24-hour clock.
     'number': open, max, min and close are digits, a dot and digits; volume is
-    digits only.
+    digits only. Each check is one regular expression over the joined fields
+    of all three blocks.
     """
-    t = F.regexp_replace(line, "^[ \t\r]+|[ \t\r]+$", "")
-    fields = F.split(t, ",", -1)
     n = F.size(fields)
     fields_ok = (n == q.LINE_FIELDS) | ((n == q.LINE_FIELDS + 1) & (F.element_at(fields, -1) == F.lit("")))
-    blocks = [_block_checks(fields, b) for b in range(3)]
-    reason = F.when(t == F.lit(""), F.lit("blank")).when(~fields_ok, F.lit("fields"))
-    for check in ("date", "time", "number"):
-        ok = blocks[0][check] & blocks[1][check] & blocks[2][check]
-        reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(check))
-    return reason.otherwise(F.lit(None).cast("string"))
+    bases = [b * q.BLOCK_WIDTH for b in range(3)]
+    dates = [q.field(fields, b) for b in bases]
+    date_ok = _all_match(dates, _DATE) & _real_date(dates[0]) & _real_date(dates[1]) & _real_date(dates[2])
+    time_ok = _all_match([q.field(fields, b + 1) for b in bases], _TIME)
+    number_ok = _all_match([q.field(fields, b + i) for b in bases for i in range(2, 6)], _PRICE) & _all_match(
+        [q.field(fields, b + 6) for b in bases], _VOLUME)
+    return (
+        F.when((n == 1) & (F.element_at(fields, 1) == F.lit("")), F.lit("blank"))
+        .when(~fields_ok, F.lit("fields"))
+        .when(~date_ok, F.lit("date"))
+        .when(~time_ok, F.lit("time"))
+        .when(~number_ok, F.lit("number"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+
+
+def validation_reason(line: Column) -> Column:
+    """Name of the first failing check of a quote line, or null when it is valid (see :func:`validate`)."""
+    return _reason_from_fields(F.split(F.trim(line, F.lit(" \t\r")), ",", -1))
+
+
+def _tagged(lines: DataFrame) -> DataFrame:
+    staged = lines.withColumn("_fields", F.split(F.trim(F.col("line"), F.lit(" \t\r")), ",", -1))
+    return staged.withColumn("reason", _reason_from_fields(F.col("_fields")))
 
 
 def validate(lines: DataFrame) -> DataFrame:
-    """Tag each raw line: ``valid`` and ``reason`` (first failing check, null when valid)."""
-    return lines.withColumn("reason", validation_reason(F.col("line"))).withColumn(
-        "valid", F.col("reason").isNull()
-    )
+    """Tag each raw line: ``valid`` and ``reason`` (first failing check, null when valid).
+
+    The split fields are projected once before the checks, so the split is
+    not repeated inside each conditional branch.
+    """
+    return _tagged(lines).withColumn("valid", F.col("reason").isNull()).drop("_fields")
+
+
+def select_lines(lines: DataFrame, valid: bool, columns: Sequence[str]) -> DataFrame:
+    """``columns`` (plus ``fields`` and ``reason``) of the valid, or the invalid, lines.
+
+    Selected with a generator over a conditional one-element array rather
+    than a filter: a filter on the derived validity would be pushed under
+    the projections and re-derive the split inside every branch of the
+    check, below any repartitioning of the scan.
+    """
+    tagged = _tagged(lines)
+    keep = F.col("reason").isNull() if valid else F.col("reason").isNotNull()
+    row = F.struct(*[F.col(c) for c in columns], F.col("_fields").alias("fields"), F.col("reason"))
+    return tagged.select(F.inline(F.when(keep, F.array(row))))
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -125,8 +165,11 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEY))
 
 
-def valid_line_fields(lines: DataFrame) -> DataFrame:
+def valid_line_fields(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Valid lines with their split fields (``fields``), as validation reads them."""
-    tagged = validate(lines).where(F.col("valid"))
-    t = F.regexp_replace(F.col("line"), "^[ \t\r]+|[ \t\r]+$", "")
-    return tagged.withColumn("fields", F.split(t, ",", -1))
+    return select_lines(lines, True, list(columns) if columns is not None else list(lines.columns)).drop("reason")
+
+
+def invalid_lines(lines: DataFrame, columns: Sequence[str] = ("source_file", "file_time", "line_no", "line")) -> DataFrame:
+    """Invalid lines with the name of their first failing check (``reason``)."""
+    return select_lines(lines, False, list(columns)).drop("fields")
