@@ -226,16 +226,18 @@ def moving_average_close(bars: DataFrame, minutes: int = 60) -> DataFrame:
     """Trailing ``minutes``-minute average close (window ``(t - minutes, t]``) for every bar.
 
     Windows run per symbol and day; bars from the last ``minutes`` of a day
-    are copied into the next day's partition as context rows.
+    are also emitted (by the same generator, in one pass) into the next
+    day's partition as context rows.
     """
     secs = ntz_epoch_seconds(F.col("bar_time"))
     base = bars.select("symbol", "bar_time", "close", F.to_date("bar_time").alias("day"), secs.alias("s"))
     day_end = (F.unix_date(F.col("day")).cast("bigint") + 1) * 86400
-    own = base.withColumn("ctx", F.lit(False))
-    spill = base.where(F.col("s") > day_end - minutes * 60).withColumn("day", F.date_add("day", 1)).withColumn(
-        "ctx", F.lit(True))
-    w = Window.partitionBy("symbol", "day").orderBy("s").rangeBetween(-(minutes * 60 - 1), 0)
-    rolled = own.unionByName(spill).select(
+    own = F.struct(F.col("day").alias("part"), F.lit(False).alias("ctx"))
+    spill = F.struct(F.date_add("day", 1).alias("part"), F.lit(True).alias("ctx"))
+    copies = F.when(F.col("s") > day_end - minutes * 60, F.array(own, spill)).otherwise(F.array(own))
+    placed = base.select("symbol", "bar_time", "close", "s", F.inline(copies))
+    w = Window.partitionBy("symbol", "part").orderBy("s").rangeBetween(-(minutes * 60 - 1), 0)
+    rolled = placed.select(
         "symbol", "bar_time", "ctx", F.count(F.lit(1)).over(w).alias("bars"), F.avg("close").over(w).alias("ma_close"))
     return rolled.where(~F.col("ctx")).select("symbol", "bar_time", "bars", "ma_close")
 

@@ -82,24 +82,24 @@ def _paired_stats(x: str, y: str) -> list:
 def return_correlation(returns: DataFrame, symbols: Sequence[str] = SYMBOLS) -> DataFrame:
     """Per year and symbol pair (a < b): days with both returns and their Pearson correlation.
 
-    The day's returns are pivoted side by side first (three known symbols),
-    so no pairs are generated by a join. Correlation is null below 3 days or
-    with a zero variance.
+    The day's returns are pivoted side by side first (three known symbols)
+    and all pairs are summarised in one aggregate, so no pairs are generated
+    by a join. Correlation is null below 3 days or with a zero variance.
     """
     wide = _returns_by_day(returns, symbols).withColumn("year", F.year("day"))
     pairs = [(a, b) for a in sorted(symbols) for b in sorted(symbols) if a < b]
-    parts = []
-    for a, b in pairs:
-        s = wide.groupBy("year").agg(*_paired_stats(a, b))
-        corr = F.when((F.col("days") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0),
-                      F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
-        parts.append(s.where(F.col("days") > 0).select(
-            "year", F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"), "days",
-            F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stats = wide.groupBy("year").agg(*[F.struct(*_paired_stats(a, b)).alias(f"{a}_{b}") for a, b in pairs])
+    rows = F.array(*[F.struct(F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"), F.col(f"{a}_{b}").alias("s"))
+                     for a, b in pairs])
+    long = stats.select("year", F.inline(rows))
+
+    def s(c: str):
+        return F.col("s").getField(c)
+
+    corr = F.when((s("days") >= 3) & (s("vx") > 0) & (s("vy") > 0), s("cxy") / F.sqrt(s("vx") * s("vy")))
+    return long.where(s("days") > 0).select(
+        "year", "symbol_a", "symbol_b", s("days").alias("days"),
+        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
 
 
 def hedge_ratio(returns: DataFrame, x: str = "EURUSD", y: str = "EURGBP") -> DataFrame:

@@ -20,11 +20,17 @@ from tallyfold.operators.text import with_tokens
 
 
 def near_duplicate_pairs(files: DataFrame, width: int = 5, bands: int = 20, rows: int = 5,
-                         threshold: float = 0.8) -> DataFrame:
-    """``file_a, file_b, similarity`` for file pairs (a < b) whose shingle Jaccard is >= threshold."""
+                         threshold: float = 0.8, materialize: bool = True) -> DataFrame:
+    """``file_a, file_b, similarity`` for file pairs (a < b) whose shingle Jaccard is >= threshold.
+
+    With ``materialize`` the shingle sets are checkpointed once to the
+    session's checkpoint folder, since four branches of the plan read them.
+    """
     shingles = with_tokens(files).where(F.size("tokens") >= width).select(
         "file_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("tokens"), width))).alias("sh"))
     keyed = shingles.withColumn("set_id", F.sha2(F.concat_ws(",", F.col("sh").cast("array<string>")), 256))
+    if materialize:
+        keyed = keyed.checkpoint(eager=True)
     members = keyed.select("set_id", "file_id")
     sets = keyed.groupBy("set_id").agg(F.first("sh").alias("sh"))
 

@@ -24,7 +24,7 @@ def approx_distinct_words(files: DataFrame, rsd: float = 0.01) -> DataFrame:
     return est.select("file_id", "tokens", F.least("d", "tokens").alias("distinct_words"))
 
 
-def heavy_hitters(files: DataFrame, support: float = 0.001) -> DataFrame:
+def heavy_hitters(files: DataFrame, support: float = 0.001, materialize: bool = True) -> DataFrame:
     """``word, est_count`` for tokens making up at least ``support`` of all tokens.
 
     Counts come from a partially aggregated word count, so each task ships
@@ -33,6 +33,8 @@ def heavy_hitters(files: DataFrame, support: float = 0.001) -> DataFrame:
     """
     counts = with_tokens(files).select(F.explode("tokens").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("est_count"))
+    if materialize:
+        counts = counts.checkpoint(eager=True)
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(support))
 

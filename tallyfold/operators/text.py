@@ -62,17 +62,22 @@ def document_frequency(files: DataFrame) -> DataFrame:
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("count").cast("bigint").alias("count"))
 
 
-def tf_idf(files: DataFrame) -> DataFrame:
+def tf_idf(files: DataFrame, materialize: bool = True) -> DataFrame:
     """``file_id, word, tf, idf, tfidf`` for every file and distinct token in it.
 
     tf is the token's share of the file's tokens; idf is ``ln(N / df)`` with
-    N the number of files holding at least one token. The file's token count
+    N the number of files holding at least one token, counted from the
+    per-file counts. With ``materialize`` the per-file counts are
+    checkpointed (the session's checkpoint folder must be set), so the text
+    is read and tokenised once for the three uses. The file's token count
     travels with its rows, so tf needs no join; df is joined on the word.
     """
-    tokens = with_tokens(files).where(F.size("tokens") > 0)
+    tokens = with_tokens(files)
     per_file = tokens.select("file_id", F.size("tokens").alias("n"), F.explode("tokens").alias("word")).groupBy(
         "file_id", "word", "n").agg(F.count(F.lit(1)).alias("c"))
-    n_files = tokens.select(F.count(F.lit(1))).scalar()
+    if materialize:
+        per_file = per_file.checkpoint(eager=True)
+    n_files = per_file.select(F.count_distinct("file_id")).scalar()
     df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     joined = per_file.join(df, "word")
     tf = F.col("c") / F.col("n")
@@ -165,7 +170,7 @@ def word_length_histogram(files: DataFrame) -> DataFrame:
     return token_rows(files).groupBy(F.char_length("word").alias("length")).agg(F.count(F.lit(1)).alias("tokens"))
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
+def duplicate_files(files: DataFrame, materialize: bool = True) -> DataFrame:
     """``file_id, group_id, copies`` for files whose normalised text equals another file's.
 
     Texts are keyed by their SHA-256 digest and length, so only 40 bytes per
@@ -173,6 +178,8 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     """
     keyed = files.where(F.col("content").isNotNull()).select(
         "file_id", F.sha2(normalize_line_endings(F.col("content")), 256).alias("digest"))
+    if materialize:
+        keyed = keyed.checkpoint(eager=True)
     groups = keyed.groupBy("digest").agg(F.min("file_id").alias("group_id"), F.count(F.lit(1)).alias("copies")).where(
         F.col("copies") >= 2)
     return keyed.join(groups, "digest").select("file_id", "group_id", "copies")

@@ -15,7 +15,7 @@ from tallyfold.functions.time import bar_timestamp, ltz_epoch_seconds, ntz_epoch
 from tallyfold.operators import bars as B
 from tallyfold.operators.ordered import segmented_lag
 from tallyfold.plans.quote_jobs import max_price_text
-from tallyfold.plans.workspace import fresh_path
+from tallyfold.plans.workspace import fresh_path, materialize
 from tallyfold.sources.quotes import dedupe_lines, invalid_lines, valid_line_fields, validate
 from tallyfold.sources.sinks import write_key_values
 from tallyfold.sources.tables import read_raw_table
@@ -70,8 +70,11 @@ def extract_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current bar per instrument and minute; the latest landed file version wins."""
-    return B.current_bars(quote_lines(spark, tables_dir))
+    """One current bar per instrument and minute; the latest landed file version wins.
+
+    Materialised once, since most bar analytics read it in more than one branch.
+    """
+    return materialize(B.current_bars(quote_lines(spark, tables_dir)))
 
 
 def upsert_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -81,7 +84,7 @@ def upsert_bars(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     by one (:func:`merge_bars_table`) gives the same table in any order.
     """
     out = out or fresh_path(spark, "bars")
-    current_bars(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    B.current_bars(quote_lines(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

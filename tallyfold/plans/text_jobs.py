@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import similarity, sketches
 from tallyfold.operators import text as T
-from tallyfold.plans.workspace import fresh_path
+from tallyfold.plans.workspace import fresh_path, shared_dir
 from tallyfold.sources.documents import scan_documents as scan
 from tallyfold.sources.sinks import write_lines
 from tallyfold.sources.tables import read_raw_table
@@ -53,6 +53,7 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every token in every file."""
+    shared_dir(spark)
     return T.tf_idf(text_files(spark, tables_dir))
 
 
@@ -88,11 +89,13 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose normalised text equals another file's."""
+    shared_dir(spark)
     return T.duplicate_files(text_files(spark, tables_dir))
 
 
 def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File pairs whose 5-token shingle sets largely overlap."""
+    shared_dir(spark)
     return similarity.near_duplicate_pairs(text_files(spark, tables_dir))
 
 
@@ -108,6 +111,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens making up at least a thousandth of all tokens."""
+    shared_dir(spark)
     return sketches.heavy_hitters(text_files(spark, tables_dir), 0.001)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where several branches of a plan read the same intermediate: the
+    branches then scan the checkpoint instead of re-running its lineage, and
+    a lost executor does not send the job back to the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/tallyfold/{name}-{uuid.uuid4().hex[:12]}"
