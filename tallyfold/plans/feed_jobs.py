@@ -126,7 +126,7 @@ def yearly_max_high_valid(spark: SparkSession, tables_dir: str, out: str | None
     """
     lines = quote_lines(spark, tables_dir)
     invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
-    result = yearly_max_high_valid_from_lines(lines).orderBy("key")
+    result = materialize(yearly_max_high_valid_from_lines(lines)).orderBy("key")
     out = out or fresh_path(spark, "yearly-max-high-valid")
     write_key_values(result, out, "key", max_price_text())
     return result

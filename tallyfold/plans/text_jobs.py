@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import similarity, sketches
 from tallyfold.operators import text as T
-from tallyfold.plans.workspace import fresh_path, shared_dir
+from tallyfold.plans.workspace import fresh_path, materialize, shared_dir
 from tallyfold.sources.documents import scan_documents as scan
 from tallyfold.sources.sinks import write_lines
 from tallyfold.sources.tables import read_raw_table
@@ -35,7 +35,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write ``word -> count`` lines in word order, replacing ``out``; return the lines."""
-    lines = T.word_count_report_lines(T.word_count(text_files(spark, tables_dir), ordered=False))
+    lines = materialize(T.word_count_report_lines(T.word_count(text_files(spark, tables_dir), ordered=False)))
     out = out or fresh_path(spark, "word-count-report")
     write_lines(lines, out, replace=True)
     return lines
