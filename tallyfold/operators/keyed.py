@@ -68,6 +68,58 @@ def reduce_by_key(kv: DataFrame, reducer: Callable[[Column], Column], key: str =
     return grouped.select(key, reducer(F.col("values")).alias(result))
 
 
+def ordered_fold(kv: DataFrame, lift: Callable[[Column], Column], combine: Callable[[Column, Column], Column],
+                 zero: Column, key: str = "key", value: str = "value", source: str = "input_id",
+                 position: str = "pos", segment: int = 100_000, result: str = "result") -> DataFrame:
+    """Fold each key's values in (source, position) order with an associative ``combine``.
+
+    ``lift`` turns one value into a summary struct, ``combine(a, b)`` merges
+    the summaries of two consecutive runs (a before b) and ``zero`` is its
+    identity. The fold runs in three levels: within segments of ``segment``
+    consecutive positions of one source, then over the segments of each
+    (key, source), then over the sources of each key. No level holds more
+    than one segment, one source's segment summaries or one key's source
+    summaries, so a key holding a large share of the rows is never gathered
+    into one task.
+    """
+    def fold(items: Column) -> Column:
+        return F.aggregate(F.sort_array(items).getField("s"), zero, combine)
+
+    seg = F.floor(F.col(position) / segment).alias("_seg")
+    lifted = kv.select(key, source, seg, F.struct(F.col(position).alias("o"), lift(F.col(value)).alias("s")).alias("_item"))
+    level1 = lifted.groupBy(key, source, "_seg").agg(fold(F.collect_list("_item")).alias("_sum"))
+    level2 = level1.groupBy(key, source).agg(
+        fold(F.collect_list(F.struct(F.col("_seg").alias("o"), F.col("_sum").alias("s")))).alias("_sum"))
+    level3 = level2.groupBy(key).agg(
+        fold(F.collect_list(F.struct(F.col(source).alias("o"), F.col("_sum").alias("s")))).alias("_sum"))
+    return level3.select(key, F.col("_sum").alias(result))
+
+
+def alternating_sum_monoid() -> tuple[Callable[[Column], Column], Callable[[Column, Column], Column], Column]:
+    """``(lift, combine, zero)`` for ``v1 - v2 + v3 - ...`` with nulls as 0.
+
+    A run is summarised as (n, s): its length and its alternating sum; a run
+    following one of odd length contributes with the opposite sign.
+    """
+    def lift(v: Column) -> Column:
+        return F.struct(F.lit(1).cast("bigint").alias("n"), F.coalesce(v.cast("bigint"), F.lit(0).cast("bigint")).alias("s"))
+
+    def combine(a: Column, b: Column) -> Column:
+        sign = F.when(a.getField("n") % 2 == 0, F.lit(1)).otherwise(F.lit(-1))
+        return F.struct((a.getField("n") + b.getField("n")).alias("n"),
+                        (a.getField("s") + sign * b.getField("s")).alias("s"))
+
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("s"))
+    return lift, combine, zero
+
+
+def alternating_sum_by_key(kv: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """``key, result``: each key's alternating sum in (input_id, pos) order, via :func:`ordered_fold`."""
+    lift, combine, zero = alternating_sum_monoid()
+    folded = ordered_fold(kv, lift, combine, zero, key=key, value=value, result="_r")
+    return folded.select(key, F.col("_r").getField("s").alias("result"))
+
+
 def reduce_groups_in_pandas(kv: DataFrame, fn: Callable[[object, pd.Series], object], schema: str,
                             key: str = "key", value: str = "value",
                             order: Sequence[str] = ("input_id", "pos")) -> DataFrame:

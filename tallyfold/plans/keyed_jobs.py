@@ -20,8 +20,14 @@ def group_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each key's ordered values reduced with an alternating sum."""
-    return K.reduce_by_key(kv_pairs(spark, tables_dir), K.alternating_sum)
+    """Each key's ordered values reduced with an alternating sum.
+
+    The alternating sum is associative over consecutive runs, so it is
+    folded hierarchically (:func:`tallyfold.operators.keyed.ordered_fold`)
+    instead of gathering a hot key's whole group; ``K.reduce_by_key`` is the
+    whole-group path for reducers without that property.
+    """
+    return K.alternating_sum_by_key(kv_pairs(spark, tables_dir))
 
 
 def union_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

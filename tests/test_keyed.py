@@ -52,6 +52,18 @@ def test_reduce_by_key_respects_order(spark):
             assert rev[key] == -got[key]
 
 
+def test_ordered_fold_matches_whole_group_reduction(spark):
+    rows = kv_rows(seed=11, n=3000)
+    df = spark.createDataFrame(rows, KV_SCHEMA)
+    whole = {r.key: r.result for r in K.reduce_by_key(df, K.alternating_sum).collect()}
+    lift, combine, zero = K.alternating_sum_monoid()
+    for segment in (1, 7, 1000):
+        folded = K.ordered_fold(df, lift, combine, zero, segment=segment)
+        got = {r.key: r.result.s for r in folded.collect()}
+        assert got == whole
+    assert {r.key: r.result for r in K.alternating_sum_by_key(df).collect()} == whole
+
+
 def test_reduce_in_pandas_matches_column_reducer(spark):
     df = spark.createDataFrame(kv_rows(seed=9, n=90), KV_SCHEMA).where(F.col("key").isNotNull())
 
