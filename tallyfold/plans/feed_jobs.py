@@ -198,3 +198,16 @@ def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         *VERSION, "lines", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"), "first_bar",
         "last_bar", lateness.cast("bigint").alias("lateness_minutes"),
         F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"))
+
+
+def sink_key_value(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the valid-lines yearly high report twice to one folder and read back its lines.
+
+    The second write replaces the first, so the folder holds one copy of
+    ``key<TAB>{maxPrice=...}`` lines in key order.
+    """
+    out = out or fresh_path(spark, "key-value-report")
+    result = materialize(yearly_max_high_valid_from_lines(quote_lines(spark, tables_dir))).orderBy("key")
+    write_key_values(result, out, "key", max_price_text())
+    write_key_values(result, out, "key", max_price_text())
+    return spark.read.text(out).withColumnRenamed("value", "line")
