@@ -31,25 +31,24 @@ def quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_table(spark, tables_dir, "quote_lines")
 
 
-def quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
-    """Split lines into a quarantine table (invalid, with reason) and a clean lines table.
+def quarantine(lines: DataFrame, root: str) -> DataFrame:
+    """Validate once and write a quarantine table and a clean lines table under ``root``.
 
-    Both are written as Parquet; the returned frame reads them back with
-    ``valid`` and ``reason``.
+    One pass writes Parquet partitioned by status: ``root/status=quarantine``
+    holds invalid lines with their reason, ``root/status=clean`` the valid
+    lines. The returned frame reads them back with ``valid`` and ``reason``.
     """
-    invalid_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    valid_line_fields(lines, ("source_file", "file_time", "line_no", "line")).drop("fields").write.mode(
-        "errorifexists").parquet(clean_path)
-    spark = lines.sparkSession
-    bad = spark.read.parquet(quarantine_path).select(*VERSION, "line_no", F.lit(False).alias("valid"), "reason")
-    good = spark.read.parquet(clean_path).select(*VERSION, "line_no", F.lit(True).alias("valid"),
-                                                 F.lit(None).cast("string").alias("reason"))
-    return bad.unionByName(good)
+    tagged = validate(lines)
+    status = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status")
+    tagged.select(*VERSION, "line_no", "line", "reason", status).write.mode("errorifexists").partitionBy(
+        "status").parquet(root)
+    stored = lines.sparkSession.read.parquet(root)
+    return stored.select(*VERSION, "line_no", (F.col("status") == F.lit("clean")).alias("valid"), "reason")
 
 
 def validate_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag every raw line valid or with its first failing check; quarantine the invalid ones."""
-    return quarantine(quote_lines(spark, tables_dir), fresh_path(spark, "quarantine"), fresh_path(spark, "clean-lines"))
+    return quarantine(quote_lines(spark, tables_dir), fresh_path(spark, "validated-lines"))
 
 
 def quote_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

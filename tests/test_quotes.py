@@ -155,3 +155,12 @@ def test_key_value_sink_refuses_to_overwrite_its_input(spark, scratch):
     df = spark.read.parquet(src)
     with pytest.raises(ValueError):
         write_key_values(df, src, "key", F.col("v").cast("string"))
+
+
+def test_lenient_yearly_open_entry_point_over_files(spark, scratch):
+    out = os.path.join(scratch, "open-report")
+    result = quote_jobs.run_yearly_max_open(spark, write_input(scratch), out)
+    lines = sorted(l for f in os.listdir(out) if f.startswith("part-") for l in open(os.path.join(out, f)).read().split())
+    import numpy as np
+    assert lines == sorted(f"{r.year},{np.float32(r.max_open)}" for r in result.collect())
+    assert len(lines) == 6

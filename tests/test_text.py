@@ -217,3 +217,18 @@ def test_approx_distinct_words_and_heavy_hitters(spark):
 
 def test_document_tokens_null_content(spark):
     assert spark.createDataFrame([(None,)], "c string").select(document_tokens(F.col("c")).alias("t")).first().t is None
+
+
+def test_whole_file_scan_reads_one_text_per_file(spark, scratch):
+    import os
+    from tallyfold.sources.documents import read_text_files
+    os.makedirs(os.path.join(scratch, "docs"))
+    contents = {"a.txt": b"bus\r\ncar\r\nplane\r\ncar", "b.txt": b"car\nship\nplane\nplane\n", "c.txt": b"x\ry"}
+    for name, data in contents.items():
+        with open(os.path.join(scratch, "docs", name), "wb") as fh:
+            fh.write(data)
+    files = read_text_files(spark, os.path.join(scratch, "docs"))
+    docs = {os.path.basename(r.path): r.text for r in scan_documents(files).collect()}
+    assert docs == {"a.txt": "bus\ncar\nplane\ncar", "b.txt": "car\nship\nplane\nplane", "c.txt": "x\ny"}
+    counts = {r.word: r["count"] for r in T.word_count(files).collect()}
+    assert counts == {"bus": 1, "car": 3, "plane": 3, "ship": 1, "x": 1, "y": 1}
