@@ -162,5 +162,5 @@ def test_lenient_yearly_open_entry_point_over_files(spark, scratch):
     result = quote_jobs.run_yearly_max_open(spark, write_input(scratch), out)
     lines = sorted(l for f in os.listdir(out) if f.startswith("part-") for l in open(os.path.join(out, f)).read().split())
     import numpy as np
-    assert lines == sorted(f"{r.year},{np.float32(r.max_open)}" for r in result.collect())
+    assert lines == sorted(r.year + "," + str(np.float32(r.max_open)) for r in result.collect())
     assert len(lines) == 6
