@@ -41,3 +41,56 @@ def segmented_lag(df: DataFrame, partition: Sequence[str], segment: Column | str
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.when(first_in_seg, F.col("_carry").getField(c)).otherwise(F.col(f"_lag_{c}")))
     return out.drop("_seg", "_carry", *[f"_lag_{c}" for c in cols])
+
+
+def global_index(df: DataFrame, partition: Sequence[str], segment: Column, order: str,
+                 name: str = "_idx") -> DataFrame:
+    """Add ``name``: each row's 0-based position in its partition by ``order``.
+
+    Positions are numbered within segments in parallel and offset by the row
+    counts of earlier segments, taken from a one-row-per-segment summary.
+    """
+    part = list(partition)
+    base = df.withColumn("_seg", segment)
+    local = base.withColumn("_local", F.row_number().over(Window.partitionBy(*part, "_seg").orderBy(order)) - 1)
+    counts = base.groupBy(*part, "_seg").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*part).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, "_seg", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    indexed = local.join(offsets, [*part, "_seg"])
+    return indexed.withColumn(name, F.col("_off") + F.col("_local")).drop("_local", "_off", "_seg")
+
+
+def lookback_rows(df: DataFrame, partition: Sequence[str], segment: Column, order: str, lookback: int,
+                  columns: dict) -> DataFrame:
+    """Add window columns that look back at most ``lookback`` rows, without a whole-partition window.
+
+    Rows are numbered (:func:`global_index`) and cut into buckets of
+    ``lookback + 1`` rows; each row is also copied into the next bucket as a
+    context row, so every window ``rowsBetween(-lookback, 0)`` finds its rows
+    inside one small partition. ``columns`` maps a name to a function of the
+    window spec (ordered by position) returning a Column.
+    """
+    part = list(partition)
+    indexed = global_index(df, part, segment, order)
+    size = lookback + 1
+    bucket = F.floor(F.col("_idx") / size)
+    copies = F.array(F.struct(bucket.alias("_b"), F.lit(False).alias("_ctx")),
+                     F.struct((bucket + 1).alias("_b"), F.lit(True).alias("_ctx")))
+    placed = indexed.select("*", F.inline(copies))
+    w = Window.partitionBy(*part, "_b").orderBy("_idx")
+    out = placed.select("*", *[fn(w).alias(name) for name, fn in columns.items()])
+    return out.where(~F.col("_ctx")).drop("_b", "_ctx", "_idx")
+
+
+def running_max(df: DataFrame, partition: Sequence[str], segment: Column, order: str, value: str,
+                name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` up to and including each row, carried across segments."""
+    part = list(partition)
+    base = df.withColumn("_seg", segment)
+    upto = Window.partitionBy(*part, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumn("_run", F.max(value).over(upto))
+    seg_max = base.groupBy(*part, "_seg").agg(F.max(value).alias("_m"))
+    before = Window.partitionBy(*part).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = seg_max.select(*part, "_seg", F.max("_m").over(before).alias("_prev"))
+    joined = local.join(carry, [*part, "_seg"])
+    return joined.withColumn(name, F.greatest("_run", "_prev")).drop("_run", "_prev", "_seg")

@@ -1,29 +1,31 @@
 """Daily series analytics: returns, volatility, EMA, drawdown, correlation and regression.
 
-Inputs are daily bars ``(symbol, day, close, ...)``. A daily series has at
-most one row per symbol and calendar day, so its length is bounded by the
-calendar (about 260 trading days a year) whatever the size of the raw
-feed; windows over one symbol's daily series are therefore small.
+Inputs are daily bars ``(symbol, day, close, ...)``. Series are processed
+in yearly blocks: windows are partitioned by symbol and year (or by small
+row buckets), and what crosses a year boundary (the previous close, the
+peak so far, the EMA state, the last 19 returns) is carried through
+one-row-per-block summaries. No task holds a symbol's whole series.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.quotes import SYMBOLS
+from tallyfold.operators.ordered import lookback_rows, running_max, segmented_lag
+
+
+def _year_block(day: str = "day"):
+    return F.year(day)
 
 
 def daily_returns(daily: DataFrame) -> DataFrame:
     """``symbol, day, prev_day, log_return``: close-to-close log returns; gaps are skipped."""
-    w = Window.partitionBy("symbol").orderBy("day")
-    lagged = daily.select("symbol", "day", "close", F.lag("day").over(w).alias("prev_day"),
-                          F.lag("close").over(w).alias("prev_close"))
-    return lagged.where(F.col("prev_day").isNotNull()).select(
+    prev = segmented_lag(daily.select("symbol", "day", "close"), ["symbol"], _year_block(), "day", ["close"])
+    return prev.where(F.col("prev_day").isNotNull()).select(
         "symbol", "day", "prev_day", F.log(F.col("close") / F.col("prev_close")).alias("log_return"))
 
 
@@ -32,38 +34,52 @@ def rolling_volatility(returns: DataFrame, n: int = 20) -> DataFrame:
 
     Days with fewer than ``n - 1`` earlier returns are absent.
     """
-    w = Window.partitionBy("symbol").orderBy("day").rowsBetween(-(n - 1), 0)
-    rolled = returns.select("symbol", "day", F.count(F.lit(1)).over(w).alias("k"),
-                            F.stddev_samp("log_return").over(w).alias("volatility"))
+    cols = {
+        "k": lambda w: F.count(F.lit(1)).over(w.rowsBetween(-(n - 1), 0)),
+        "volatility": lambda w: F.stddev_samp("log_return").over(w.rowsBetween(-(n - 1), 0)),
+    }
+    rolled = lookback_rows(returns.select("symbol", "day", "log_return"), ["symbol"], _year_block(), "day", n - 1, cols)
     return rolled.where(F.col("k") == n).select("symbol", "day", "volatility")
 
 
 def ema(daily: DataFrame, alpha: float = 2 / 21, value: str = "close") -> DataFrame:
     """``symbol, day, ema``: exponential moving average seeded with the first day's value.
 
-    The recurrence ``ema_t = a * x_t + (1 - a) * ema_{t-1}`` is sequential, so
-    each symbol's daily series (calendar-bounded) is folded in one pandas
-    group.
+    ``ema_t = a * x_t + (1 - a) * ema_{t-1}``. Within a yearly block, with
+    ``k`` the row's position in the block and ``S`` the EMA entering the
+    block, ``ema = r^(k+1) * S + r^k * sum_{i<=k} a * r^(-i) * x_i`` where
+    ``r = 1 - a`` (``k`` stays below 366, so the powers stay in range). The
+    block states ``S`` come from folding the per-block summaries of each
+    symbol in order, the first block starting from the first value.
     """
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
-        x = pdf[value].to_numpy(dtype="float64")
-        out = np.empty_like(x)
-        acc = x[0] if len(x) else 0.0
-        for i, v in enumerate(x):
-            acc = v if i == 0 else alpha * v + (1 - alpha) * acc
-            out[i] = acc
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "day": pdf["day"].to_numpy(), "ema": out})
-
-    return daily.select("symbol", "day", value).groupBy("symbol").applyInPandas(
-        fold, "symbol string, day date, ema double")
+    r = 1.0 - alpha
+    x = daily.select("symbol", "day", F.col(value).alias("_x"), _year_block().alias("_blk"))
+    w = Window.partitionBy("symbol", "_blk").orderBy("day")
+    x = x.withColumn("_k", F.row_number().over(w) - 1)
+    x = x.withColumn("_local", F.pow(F.lit(r), F.col("_k")) * F.sum(
+        F.lit(alpha) * F.pow(F.lit(r), -F.col("_k")) * F.col("_x")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = x.groupBy("symbol", "_blk").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("_local", "day").alias("last"), F.min_by("_x", "day").alias("first"))
+    ordered = blocks.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("_blk").alias("blk"), "n", "last", "first"))).alias("bs"))
+    start = F.struct(F.lit(None).cast("double").alias("s"),
+                     F.array().cast("array<struct<blk:int,s_in:double>>").alias("out"))
+
+    def step(acc, b):
+        s_in = F.coalesce(acc.getField("s"), b.getField("first"))
+        s_out = F.pow(F.lit(r), b.getField("n")) * s_in + b.getField("last")
+        entry = F.struct(b.getField("blk").alias("blk"), s_in.alias("s_in"))
+        return F.struct(s_out.alias("s"), F.concat(acc.getField("out"), F.array(entry)).alias("out"))
+
+    states = ordered.select("symbol", F.inline(F.aggregate("bs", start, step).getField("out")))
+    joined = x.join(states.withColumnRenamed("blk", "_blk"), ["symbol", "_blk"])
+    out = F.pow(F.lit(r), F.col("_k") + 1) * F.col("s_in") + F.col("_local")
+    return joined.select("symbol", "day", out.alias("ema"))
 
 
 def drawdown(daily: DataFrame) -> DataFrame:
     """``symbol, day, peak, drawdown``: running peak close and close / peak - 1."""
-    w = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    peaked = daily.select("symbol", "day", "close", F.max("close").over(w).alias("peak"))
+    peaked = running_max(daily.select("symbol", "day", "close"), ["symbol"], _year_block(), "day", "close", "peak")
     return peaked.select("symbol", "day", "peak", (F.col("close") / F.col("peak") - 1).alias("drawdown"))
 
 

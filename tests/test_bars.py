@@ -149,17 +149,18 @@ def test_consistency_and_cross_rate(spark, bars, pdf):
 def test_daily_series(bars):
     daily = B.daily_bars(bars)
     d = daily.toPandas().sort_values(["symbol", "day"])
-    ret = series.daily_returns(daily).toPandas().set_index(["symbol", "day"])
-    vol = series.rolling_volatility(series.daily_returns(daily), 20).toPandas().set_index(["symbol", "day"])
-    ema = series.ema(daily).toPandas().set_index(["symbol", "day"])
-    dd = series.drawdown(daily).toPandas().set_index(["symbol", "day"])
+    ret = series.daily_returns(daily).toPandas().set_index(["symbol", "day"]).sort_index()
+    vol = series.rolling_volatility(series.daily_returns(daily), 20).toPandas().set_index(["symbol", "day"]).sort_index()
+    ema = series.ema(daily).toPandas().set_index(["symbol", "day"]).sort_index()
+    dd = series.drawdown(daily).toPandas().set_index(["symbol", "day"]).sort_index()
     for sym, g in d.groupby("symbol"):
         lr = np.log(g.close.values[1:] / g.close.values[:-1])
         assert np.allclose(ret.loc[sym].log_return.values, lr)
-        if len(lr) >= 20:
-            assert abs(vol.loc[(sym, g.day.values[20]), "volatility"] - np.std(lr[:20], ddof=1)) < 1e-12
+        for end in range(19, len(lr)):
+            assert abs(vol.loc[(sym, g.day.values[end + 1]), "volatility"] - np.std(lr[end - 19:end + 1], ddof=1)) < 1e-12
+        assert len(vol.loc[sym]) == max(0, len(lr) - 19)
         e = g.close.ewm(alpha=2 / 21, adjust=False).mean().values
-        assert np.allclose(ema.loc[sym].ema.values, e)
+        assert np.allclose(ema.loc[sym].ema.values, e, rtol=1e-12, atol=0)
         peak = np.maximum.accumulate(g.close.values)
         assert np.allclose(dd.loc[sym].drawdown.values, g.close.values / peak - 1)
     corr = series.return_correlation(series.daily_returns(daily)).toPandas()
@@ -199,3 +200,29 @@ def test_learning_jobs_run_and_hold_out(spark, bars):
     pred = direction_classifier(daily).toPandas()
     test = pred[pred.split == "test"]
     assert len(test) > 50 and (test.label == test.prediction).mean() > 0.6
+
+
+def test_daily_series_across_several_sparse_years(spark):
+    # Made-up daily closes over five years; 2017 has only five trading days, so windows span blocks.
+    rnd = random.Random(2)
+    rows, price = [], 1.0
+    day = dt.date(2015, 3, 1)
+    while day < dt.date(2019, 6, 1):
+        keep = rnd.random() < (0.02 if day.year == 2017 else 0.7)
+        if keep:
+            price *= math.exp(rnd.gauss(0, 0.01))
+            rows.append(("EURUSD", day, price))
+        day += dt.timedelta(days=1)
+    daily = spark.createDataFrame(rows, "symbol string, day date, close double")
+    closes = np.array([r[2] for r in rows])
+    lr = np.log(closes[1:] / closes[:-1])
+    ret = series.daily_returns(daily).toPandas().sort_values("day")
+    assert np.allclose(ret.log_return.values, lr, rtol=1e-12, atol=0)
+    vol = series.rolling_volatility(series.daily_returns(daily), 20).toPandas().sort_values("day")
+    exp = [np.std(lr[i - 19:i + 1], ddof=1) for i in range(19, len(lr))]
+    assert np.allclose(vol.volatility.values, exp, rtol=1e-9, atol=0)
+    e = pd.Series(closes).ewm(alpha=2 / 21, adjust=False).mean().values
+    got = series.ema(daily).toPandas().sort_values("day").ema.values
+    assert np.allclose(got, e, rtol=1e-12, atol=0)
+    dd = series.drawdown(daily).toPandas().sort_values("day")
+    assert np.allclose(dd.peak.values, np.maximum.accumulate(closes))
