@@ -146,6 +146,24 @@ def yearly_ohlc(bars: DataFrame) -> DataFrame:
     return resample(bars, F.year("bar_time"), "year")
 
 
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """Monthly OHLCV per symbol; ``month`` is the first day of the bar's calendar month."""
+    return resample(bars, F.trunc("bar_time", "month"), "month")
+
+
+def intraday_volume_profile(bars: DataFrame) -> DataFrame:
+    """Per symbol and hour of day (0-23): trading days seen, bars, total and mean volume per bar.
+
+    Shows when in the day each pair trades; computed from one partial
+    aggregate per (symbol, day, hour), then per (symbol, hour).
+    """
+    per_day = bars.groupBy("symbol", F.to_date("bar_time").alias("day"), F.hour("bar_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"))
+    return per_day.groupBy("symbol", "hour").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("n").cast("bigint").alias("bars"),
+        F.sum("v").cast("bigint").alias("volume"), (F.sum("v") / F.sum("n")).alias("mean_volume"))
+
+
 def vwap_daily(bars: DataFrame) -> DataFrame:
     """``symbol, day, volume, vwap``; vwap is null when the day's volume is 0."""
     grouped = bars.groupBy("symbol", F.to_date("bar_time").alias("day")).agg(

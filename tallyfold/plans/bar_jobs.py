@@ -24,6 +24,16 @@ def yearly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.yearly_ohlc(current_bars(spark, tables_dir))
 
 
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly OHLCV bars per instrument."""
+    return B.monthly_bars(current_bars(spark, tables_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars and volume per instrument and hour of day."""
+    return B.intraday_volume_profile(current_bars(spark, tables_dir))
+
+
 def vwap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume-weighted average close per instrument and day."""
     return B.vwap_daily(current_bars(spark, tables_dir))
