@@ -17,7 +17,7 @@ from tallyfold.operators.ordered import segmented_lag
 from tallyfold.plans.quote_jobs import max_price_text
 from tallyfold.plans.workspace import fresh_path, materialize
 from tallyfold.sources.quotes import dedupe_lines, invalid_lines, valid_line_fields, validate
-from tallyfold.sources.sinks import write_key_values
+from tallyfold.sources.sinks import read_report, write_key_values
 from tallyfold.sources.tables import read_raw_table
 
 VERSION = ("source_file", "file_time")
@@ -121,7 +121,8 @@ def yearly_max_high_valid_from_lines(lines: DataFrame) -> DataFrame:
 def yearly_max_high_valid(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Strict yearly maximum high made to run on dirty feeds: invalid lines are quarantined.
 
-    Writes ``key<TAB>{maxPrice=...}`` lines in key order, replacing ``out``.
+    Writes ``key<TAB>{maxPrice=...}`` lines in key order as the current
+    version of the report at ``out``.
     """
     lines = quote_lines(spark, tables_dir)
     invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
@@ -200,13 +201,13 @@ def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_key_value(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the valid-lines yearly high report twice to one folder and read back its lines.
+    """Write the valid-lines yearly high report twice to one location and read back its lines.
 
-    The second write replaces the first, so the folder holds one copy of
-    ``key<TAB>{maxPrice=...}`` lines in key order.
+    The second write supersedes the first, so the current report holds one
+    copy of ``key<TAB>{maxPrice=...}`` lines in key order.
     """
     out = out or fresh_path(spark, "key-value-report")
     result = materialize(yearly_max_high_valid_from_lines(quote_lines(spark, tables_dir))).orderBy("key")
     write_key_values(result, out, "key", max_price_text())
     write_key_values(result, out, "key", max_price_text())
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return read_report(spark, out)

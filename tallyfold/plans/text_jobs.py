@@ -34,7 +34,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write ``word -> count`` lines in word order, replacing ``out``; return the lines."""
+    """Write ``word -> count`` lines in word order as the current report at ``out``; return the lines."""
     lines = materialize(T.word_count_report_lines(T.word_count(text_files(spark, tables_dir), ordered=False)))
     out = out or fresh_path(spark, "word-count-report")
     write_lines(lines, out, replace=True)

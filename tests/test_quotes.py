@@ -70,13 +70,17 @@ def test_strict_job_accepts_lines_it_can_read(spark, variant):
 
 
 def test_strict_report_bytes_and_replacement(spark, scratch):
+    from tallyfold.sources.sinks import latest_version, read_report
     out = os.path.join(scratch, "report")
-    os.makedirs(out)
-    open(os.path.join(out, "stale.txt"), "w").write("old")
     quote_jobs.run_yearly_max_high(spark, write_input(scratch), out)
-    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    first = latest_version(spark, out)
+    quote_jobs.run_yearly_max_high(spark, write_input(scratch), out)
+    second = latest_version(spark, out)
+    assert first != second and os.path.exists(first)
+    text = "".join(open(os.path.join(second, f)).read() for f in sorted(os.listdir(second)) if f.startswith("part-"))
     assert text.splitlines()[0] == "EURGBP_2018\t{maxPrice=0.8995}"
-    assert len(text.splitlines()) == 6 and not os.path.exists(os.path.join(out, "stale.txt"))
+    assert len(text.splitlines()) == 6
+    assert [r.line for r in read_report(spark, out).collect()] == text.splitlines()
 
 
 def write_input(scratch):
