@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions import quotes as q
-from tallyfold.functions.time import bar_timestamp, hour_start, ltz_epoch_seconds, ntz_epoch_minutes, ntz_epoch_seconds
+from tallyfold.functions.time import bar_timestamp, hour_start, ntz_epoch_minutes, ntz_epoch_seconds
 from tallyfold.operators.ordered import segmented_lag
-from tallyfold.sources.quotes import LINE_KEY, dedupe_lines, valid_line_fields
+from tallyfold.sources.quotes import dedupe_lines, valid_line_fields
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 LINEAGE = ("source_file", "file_time", "line_no")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections import Counter
 
 import pytest
@@ -21,7 +20,7 @@ def files_df(spark, contents):
     return spark.createDataFrame([(i, f"f{i}.txt", c) for i, c in enumerate(contents)], FILES_SCHEMA)
 
 
-def reference_tokens(text: str) -> list[str]:
+def expected_tokens(text: str) -> list[str]:
     """Split at single space/LF/tab, dropping trailing empty pieces (empty text gives one)."""
     if text == "":
         return [""]
@@ -31,7 +30,7 @@ def reference_tokens(text: str) -> list[str]:
     return parts
 
 
-def reference_normalize(text: str) -> str:
+def expected_normalize(text: str) -> str:
     t = re.sub("\r\n?", "\n", text)
     return t[:-1] if t.endswith("\n") else t
 
@@ -58,10 +57,10 @@ ODD_CONTENTS = [
 ]
 
 
-def test_word_count_matches_reference_rule_and_order(spark):
+def test_word_count_matches_the_token_rule_and_order(spark):
     df = T.word_count(files_df(spark, ODD_CONTENTS))
     rows = df.collect()
-    expected = Counter(t for c in ODD_CONTENTS if c is not None for t in reference_tokens(reference_normalize(c)))
+    expected = Counter(t for c in ODD_CONTENTS if c is not None for t in expected_tokens(expected_normalize(c)))
     assert {r.word: r["count"] for r in rows} == dict(expected)
     words = [r.word for r in rows]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
@@ -80,7 +79,7 @@ def test_tokenize_positions_and_grouping(spark):
     for i, c in enumerate(ODD_CONTENTS):
         if c is None:
             continue
-        for p, w in enumerate(reference_tokens(reference_normalize(c))):
+        for p, w in enumerate(expected_tokens(expected_normalize(c))):
             expected[(i, p)] = w
     assert got == expected
     assert tok.where(F.col("value") != 1).count() == 0
@@ -88,7 +87,7 @@ def test_tokenize_positions_and_grouping(spark):
 
 def test_scan_documents_normalises_line_endings_only(spark):
     rows = {r.file_id: r.text for r in scan_documents(files_df(spark, ODD_CONTENTS)).collect()}
-    assert rows == {i: reference_normalize(c) for i, c in enumerate(ODD_CONTENTS) if c is not None}
+    assert rows == {i: expected_normalize(c) for i, c in enumerate(ODD_CONTENTS) if c is not None}
 
 
 def test_report_lines(spark):
@@ -124,17 +123,6 @@ def test_top_words_order_and_ties(spark):
     assert [(r["rank"], r.word, r["count"]) for r in rows] == [(1, "a", 2), (2, "b", 2), (3, "c", 2)]
 
 
-def reference_normalized(text):
-    t = unicodedata.normalize("NFKC", text)
-    out = []
-    for piece in re.split(r"[\s\u0085   -     　]+", t):
-        w = piece.lower()
-        w = re.sub(r"^[^\w]+|[^\w]+$", "", w)
-        if w:
-            out.append(w)
-    return out
-
-
 def test_normalized_word_count_laws(spark):
     contents = ["Tas, tas TAS tas!", "café café Ｔas", "Straße strasse", "　x　"]
     got = {r.word: r["count"] for r in T.normalized_word_count(files_df(spark, contents)).collect()}
@@ -189,13 +177,13 @@ def test_near_duplicates_against_exact_jaccard(spark):
     got = {(r.file_a, r.file_b): r.similarity for r in similarity.near_duplicate_pairs(files_df(spark, contents)).collect()}
 
     def shingles(t):
-        toks = reference_tokens(t)
+        toks = expected_tokens(t)
         return {tuple(toks[i:i + 5]) for i in range(len(toks) - 4)}
 
     for a in range(len(contents)):
         for b in range(a + 1, len(contents)):
             sa, sb = shingles(contents[a]), shingles(contents[b])
-            if len(reference_tokens(contents[a])) < 5 or len(reference_tokens(contents[b])) < 5:
+            if len(expected_tokens(contents[a])) < 5 or len(expected_tokens(contents[b])) < 5:
                 assert (a, b) not in got
                 continue
             j = len(sa & sb) / len(sa | sb)
