@@ -20,10 +20,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parquet splits at row groups, so a few large row groups of raw text give
     a handful of tasks for CPU-heavy parsing. Such a scan is repartitioned
-    round-robin; a scan that already has enough splits is left untouched.
+    round-robin; a scan that already has enough splits is left untouched, as
+    is any scan on a session without access to partition counts.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
