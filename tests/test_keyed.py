@@ -102,3 +102,13 @@ def test_approx_distinct_keys_within_bound(spark):
         n, est = got[input_id]
         assert n == sum(1 for r in rows if r[0] == input_id)
         assert abs(est - exact) <= max(2, 0.05 * exact)
+
+
+def test_grouping_does_not_depend_on_partitioning(spark):
+    df = spark.createDataFrame(kv_rows(seed=4, n=600), KV_SCHEMA)
+    one = sorted(map(tuple, K.group_values(df.repartition(1)).collect()), key=repr)
+    many = sorted(map(tuple, K.group_values(df.repartition(9, "pos")).collect()), key=repr)
+    assert one == many
+    a = sorted(map(tuple, K.alternating_sum_by_key(df.repartition(1)).collect()), key=repr)
+    b = sorted(map(tuple, K.alternating_sum_by_key(df.repartition(5, "key")).collect()), key=repr)
+    assert a == b

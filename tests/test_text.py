@@ -220,3 +220,19 @@ def test_whole_file_scan_reads_one_text_per_file(spark, scratch):
     assert docs == {"a.txt": "bus\ncar\nplane\ncar", "b.txt": "car\nship\nplane\nplane", "c.txt": "x\ny"}
     counts = {r.word: r["count"] for r in T.word_count(files).collect()}
     assert counts == {"bus": 1, "car": 3, "plane": 3, "ship": 1, "x": 1, "y": 1}
+
+
+def test_tokenizer_property_against_the_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.text(alphabet="ab \n\t\r", max_size=12), min_size=50, max_size=50)
+
+    @settings(max_examples=4, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+        got = {r.i: r.x for r in df.select("i", document_tokens(F.col("t")).alias("x")).collect()}
+        assert got == {i: expected_tokens(expected_normalize(t)) for i, t in enumerate(batch)}
+
+    check()
