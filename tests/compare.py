@@ -30,6 +30,8 @@ def _canon(v, digits: int = 9):
         if math.isnan(v):
             return ("nan",)
         return ("num", float(f"{v:.{digits}g}"))
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_canon(x, digits) for x in v))
     if isinstance(v, datetime.datetime):
