@@ -168,3 +168,15 @@ def test_lenient_yearly_open_entry_point_over_files(spark, scratch):
     import numpy as np
     assert lines == sorted(r.year + "," + str(np.float32(r.max_open)) for r in result.collect())
     assert len(lines) == 6
+
+
+def test_materialised_bags_agree_with_group_bags(spark, scratch):
+    forex = load_forex_lines(spark.createDataFrame(
+        [("f", i, l, None) for i, l in enumerate(ROWS + ["", ",".join(WIDE_COLUMNS)])],
+        "source_file string, line_no bigint, line string, file_time timestamp"), spark, "market.forex_bags",
+        os.path.join(scratch, "forex-bags"))
+    bags = wide.collect_bags(forex).select("symbol", "year", F.size("bag").alias("n"),
+                                           wide.bag_max(F.col("bag"), "open").alias("m"))
+    got = {(r.symbol, r.year): (r.n, r.m) for r in bags.collect()}
+    expected = {(r.symbol, r.year): (r.bag_size, r.max_open) for r in wide.group_bags(forex).collect()}
+    assert got == expected and got[("EURUSD", None)] == (1, None)
