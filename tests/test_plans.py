@@ -46,3 +46,12 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     assert one == many
     total = T.word_count(files, ordered=False).agg(F.sum("count")).first()[0]
     assert total == T.tokenize(files).count()
+
+
+def test_spread_only_widens_scans_with_too_few_splits(spark, tables_dir):
+    from tallyfold.sources.tables import read_table, spread
+    narrow = read_table(spark, tables_dir, "quote_lines")
+    assert narrow.rdd.getNumPartitions() == 1
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide_enough = narrow.repartition(spark.sparkContext.defaultParallelism + 1)
+    assert spread(wide_enough) is wide_enough
