@@ -180,3 +180,27 @@ def test_materialised_bags_agree_with_group_bags(spark, scratch):
     got = {(r.symbol, r.year): (r.n, r.m) for r in bags.collect()}
     expected = {(r.symbol, r.year): (r.bag_size, r.max_open) for r in wide.group_bags(forex).collect()}
     assert got == expected and got[("EURUSD", None)] == (1, None)
+
+
+def test_merging_file_versions_in_any_order_and_twice(spark, scratch):
+    import datetime as dt
+    from tallyfold.operators.bars import current_bars
+    from tallyfold.plans.feed_jobs import merge_bars_table, merge_yearly_maxima
+    t0 = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    t1 = dt.datetime(2019, 1, 2, tzinfo=dt.timezone.utc)
+    schema = "source_file string, line_no bigint, line string, file_time timestamp"
+    v0 = spark.createDataFrame([("a.csv", i, l, t0) for i, l in enumerate(ROWS)], schema)
+    v1 = spark.createDataFrame([("a_rev1.csv", 0, ROWS[0].replace("1.1460", "1.1465", 1), t1)], schema)
+    everything = current_bars(v0.unionByName(v1))
+    merge_bars_table(spark, None, v0, os.path.join(scratch, "a1"))
+    order_a = merge_bars_table(spark, os.path.join(scratch, "a1"), v1, os.path.join(scratch, "a2"))
+    merge_bars_table(spark, None, v1, os.path.join(scratch, "b1"))
+    order_b = merge_bars_table(spark, os.path.join(scratch, "b1"), v0, os.path.join(scratch, "b2"))
+    again = merge_bars_table(spark, os.path.join(scratch, "b2"), v0, os.path.join(scratch, "b3"))
+    for table in (order_a, order_b, again):
+        assert sorted(table.collect()) == sorted(everything.collect())
+    m = spark.createDataFrame([("EURUSD_2019", 1.1), ("EURGBP_2019", 0.9)], "key string, max_price double")
+    n = spark.createDataFrame([("EURUSD_2019", 1.2), ("EURUSD_2020", 1.0)], "key string, max_price double")
+    once = sorted(map(tuple, merge_yearly_maxima(m, n).collect()))
+    twice = sorted(map(tuple, merge_yearly_maxima(merge_yearly_maxima(m, n), n).collect()))
+    assert once == twice == [("EURGBP_2019", 0.9), ("EURUSD_2019", 1.2), ("EURUSD_2020", 1.0)]
