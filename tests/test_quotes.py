@@ -204,3 +204,20 @@ def test_merging_file_versions_in_any_order_and_twice(spark, scratch):
     once = sorted(map(tuple, merge_yearly_maxima(m, n).collect()))
     twice = sorted(map(tuple, merge_yearly_maxima(merge_yearly_maxima(m, n), n).collect()))
     assert once == twice == [("EURGBP_2019", 0.9), ("EURUSD_2019", 1.2), ("EURUSD_2020", 1.0)]
+
+
+def test_delimited_export_formats_floats_like_the_shortest_round_trip(spark):
+    values = [1.0905, 24.0, float("nan"), None, 1.0e7, 0.0005, 0.001, 9999999.0]
+    row = ["2019.01.01", "00:00"] + values[:5] + ["2019.01.01", None] + values[5:] + [None, None] + [None] * 7
+    df = spark.createDataFrame([tuple(row[:21])], quote_schema())
+    line = wide.delimited_lines(df).first().line
+    fields = line.split(",")
+    assert line.count(",") == 20
+    assert fields[2:7] == ["1.0905", "24.0", "NaN", "", "1.0E7"]
+    assert fields[9:13] == ["5.0E-4", "0.001", "9999999.0", ""]
+    assert fields[7] == "2019.01.01" and fields[8] == ""
+
+
+def quote_schema():
+    from tallyfold.functions.quotes import wide_schema_ddl
+    return wide_schema_ddl()
