@@ -42,3 +42,14 @@ def materialize(df: DataFrame) -> DataFrame:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/tallyfold/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared folder and continue from there.
+
+    Like :func:`materialize`, but compressed and read by column: the better
+    choice for large intermediates of which later steps need a part.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
