@@ -15,9 +15,10 @@ cut with it:
 
 Equal sets are collapsed first and compared once. Within a group of texts that
 share a fragment, each is first compared with one centre only. Just where that
-leaves a group in several classes, the rest of it is compared block by block,
-so that no link is lost, and links are reported as a spanning forest, never as
-all pairs.
+leaves a group in several classes, its other pairs are considered too, so that
+no link is lost: block by block on outlines of a few hundred bytes, which show
+how many fragments differ at least, and then exactly where these leave a link
+possible.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ from tallyfold.llm.words import mix, shingle_set, text_bytes
 from tallyfold.plans.workspace import stored
 from tallyfold.sources.tables import read_table
 
-import xxhash
-
-# N-grams that one side of a compared block holds at most (more only where one text has more).
+# N-grams that the texts of one compared unit have at most (more only where one text has more).
 BLOCK_SHINGLES = 400_000
+# Signatures carry their size level in this many low bits.
+LEVEL_BITS = 7
 # Columns of the incidence matrices that are multiplied for one fragment.
 FRAGMENT_SHINGLES = 4_096
 
@@ -60,6 +62,10 @@ class Similarity:
             bounds.append(int(bounds[-1] * growth) + 1)
         return np.array(bounds)
 
+    def most_apart(self, sizes: int) -> int:
+        """Size of the symmetric difference of two linked sets, at most, given the sum of their sizes."""
+        return (self.den - self.num) * sizes // (self.den + self.num)
+
 
 class Fragments:
     """Cuts n-gram sets into fragments so that linked sets agree on at least one of them."""
@@ -68,40 +74,54 @@ class Fragments:
         self.rule = rule
         self.bounds = rule.level_bounds()
 
+    def levels(self, size: int) -> list[int]:
+        """The set's own level, and the next one if it can link with a set there."""
+        level = int(np.searchsorted(self.bounds, size, side="right")) - 1
+        near_next = self.rule.den * size >= self.rule.num * int(self.bounds[level + 1])
+        return [level, level + 1] if near_next else [level]
+
+    def differ(self, level: int) -> int:
+        """How many n-grams two linked sets that share this level can have apart from each other."""
+        return self.rule.most_apart(2 * (int(self.bounds[level + 1]) - 1))
+
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """Keys of which linked sets share at least one; ``shingles`` are sorted and distinct."""
-        size = len(shingles)
-        if not size:
-            return np.empty(0, np.uint64)
-        level = int(np.searchsorted(self.bounds, size, side="right")) - 1
-        keys = [self._level(shingles, level)]
-        if self.rule.den * size >= self.rule.num * int(self.bounds[level + 1]):
-            keys.append(self._level(shingles, level + 1))
-        return np.concatenate(keys)
+        keys = [self._level_keys(shingles, level) for level in self.levels(len(shingles))] if len(shingles) else []
+        return np.concatenate([np.empty(0, np.uint64), *keys])
 
-    def _level(self, shingles: np.ndarray, level: int) -> np.ndarray:
+    def _level_keys(self, shingles: np.ndarray, level: int) -> np.ndarray:
         """Keys at one size level.
 
-        Two linked sets of this level differ in at most ``differ`` n-grams,
+        Two linked sets of this level are at most ``differ`` n-grams apart,
         so of ``differ + 1 + spare`` fragments at least ``1 + spare`` are the
         same in both. A set with more than ``spare`` empty fragments could
         agree with another on empty ones only; such sets also get the keys
         of a prefix filter, which linked sets share in any case.
         """
         num, den = self.rule.num, self.rule.den
-        low, high = int(self.bounds[max(level - 1, 0)]), int(self.bounds[level + 1]) - 1
-        differ = (den - num) * 2 * high // (den + num)
-        spare = int(np.ceil(2 * (differ + 1) * np.exp(-low / (differ + 1)))) if differ else 0
-        count = differ + 1 + min(spare, 2 + differ // 4)
-        spare = count - differ - 1
-        fragment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, fragment[1:] != fragment[:-1]])
-        tag = np.uint64(2 * level)
-        keys = mix(np.add.reduceat(mix(shingles), starts) + mix(fragment[starts] + (tag << np.uint64(40))))
+        differ, low = self.differ(level), int(self.bounds[max(level - 1, 0)])
+        spare = min(int(np.ceil(2 * (differ + 1) * np.exp(-low / (differ + 1)))), 2 + differ // 4) if differ else 0
+        count = differ + 1 + spare
+        fragment, starts = _cut(shingles, count)
+        keys = mix(np.add.reduceat(mix(shingles), starts) + mix(fragment[starts]))
         if count - len(starts) > spare:
             prefix = len(shingles) - -(-num * len(shingles) // den) + 1
-            keys = np.r_[keys, mix(shingles[:prefix] ^ mix(np.array([tag + np.uint64(1)], np.uint64)))]
-        return keys
+            keys = np.r_[keys, mix(~shingles[:prefix])]
+        return (keys << np.uint64(LEVEL_BITS)) | np.uint64(level)
+
+    def outline(self, shingles: np.ndarray, level: int) -> bytes:
+        """One byte for each of many small fragments; sets whose bytes differ there differ in that fragment."""
+        count = 4 * self.differ(level) + 1
+        fragment, starts = _cut(shingles, count)
+        out = np.zeros(count, np.uint8)
+        out[fragment[starts].astype(np.int64)] = mix(np.add.reduceat(mix(shingles), starts)) >> np.uint64(56)
+        return out.tobytes()
+
+
+def _cut(shingles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's fragment, of ``count`` equal ranges of the hash order, and where fragments start."""
+    fragment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    return fragment, np.flatnonzero(np.r_[True, fragment[1:] != fragment[:-1]])
 
 
 def shingle_sketches(docs: DataFrame, rule: Similarity, doc_id: str, text: str) -> DataFrame:
@@ -133,17 +153,26 @@ def shingle_sketches(docs: DataFrame, rule: Similarity, doc_id: str, text: str)
 
 
 def shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``doc, shingles`` (sorted hashes) for each row of ``doc, text``."""
+    """``doc, shingles`` (sorted hashes) and ``outlines`` by level for each row of ``doc, text``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fragments = Fragments(rule)
         for batch in batches:
-            values = [shingle_set(value, rule.ngram).view(np.int64) for value in text_bytes(batch.column(1))]
+            values = [shingle_set(value, rule.ngram) for value in text_bytes(batch.column(1))]
+            outlines = [[(level, fragments.outline(v, level)) for level in fragments.levels(len(v))] for v in values]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(values, pa.list_(pa.int64()))], names=["doc", "shingles"]
+                [
+                    batch.column(0),
+                    pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
+                    pa.array(outlines, pa.map_(pa.int64(), pa.binary())),
+                ],
+                names=["doc", "shingles", "outlines"],
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text").mapInArrow(sets, f"doc {kind}, shingles array<bigint>")
+    return docs.select("doc", "text").mapInArrow(
+        sets, f"doc {kind}, shingles array<bigint>, outlines map<bigint, binary>"
+    )
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -169,40 +198,28 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _find(parent: dict, node: int) -> int:
-    while parent.setdefault(node, node) != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
+def linked_pairs(pairs: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+    """``a, b`` for those of the pairs ``centre, doc`` that link.
 
-
-def linked_pairs(units: DataFrame, keys: list[str], rule: Similarity) -> DataFrame:
-    """Compare the left with the right texts of each unit; the links found, as a spanning forest.
-
-    ``units`` has ``left`` (boolean), ``doc``, ``class_id`` and ``shingles``
-    beside the ``keys`` that name a unit. Texts whose classes are known to be
-    the same count as linked already.
+    A centre is compared with its partners in units of bounded size.
     """
+    sizes = shingles.select("doc", F.size("shingles").alias("n"))
+    parts = pairs.join(sizes, "doc").groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    partners = pairs.join(parts, "centre").select("centre", F.expr("pmod(xxhash64(doc), parts)").alias("part"), "doc")
+    centres = partners.select("centre", "part", F.col("centre").alias("doc")).distinct()
+    kind = shingles.schema["doc"].dataType.simpleString()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sides = [rows[rows["left"]], rows[~rows["left"]]]
-        sets = [[np.asarray(x) for x in side["shingles"]] for side in sides]
-        found: list[tuple[int, int]] = []
-        if all(sets):
-            common = overlaps(*sets)
-            sizes = [np.array([len(x) for x in s]) for s in sets]
-            union = sizes[0][:, None] + sizes[1][None, :] - common
-            parent: dict = {}
-            docs, classes = ([side[c].tolist() for side in sides] for c in ("doc", "class_id"))
-            for i, j in np.argwhere(rule.den * common >= rule.num * union):
-                one, other = _find(parent, classes[0][i]), _find(parent, classes[1][j])
-                if one != other:
-                    parent[one] = other
-                    found.append((docs[0][i], docs[1][j]))
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    kind = units.schema["doc"].dataType.simpleString()
-    return units.groupBy(*keys).applyInPandas(compare, f"a {kind}, b {kind}")
+        central = (rows["doc"] == rows["centre"]).to_numpy()
+        sets = [np.asarray(x) for x in rows["shingles"]]
+        centre, others = sets[int(np.argmax(central))], [s for s, c in zip(sets, central) if not c]
+        common = overlaps([centre], others)[0]
+        union = len(centre) + np.array([len(s) for s in others]) - common
+        linked = rows[~central][rule.den * common >= rule.num * union]
+        return linked[["centre", "doc"]].set_axis(["a", "b"], axis=1)
+
+    units = centres.unionByName(partners).join(shingles.select("doc", "shingles"), "doc")
+    return units.groupBy("centre", "part").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicate_classes(
@@ -228,12 +245,10 @@ def near_duplicate_classes(
     involved = members.select("doc").distinct()
     shingles = stored(shingle_sets(texts.join(involved, "doc", "left_semi"), rule), "shingles")
 
-    found = stored(linked_pairs(_stars(members, rule).join(shingles, "doc"), ["unit", "part"], rule), "star-links")
-    classes = connected_components(found)
-    rest = linked_pairs(
-        _blocks(members, classes).join(shingles, "doc"), ["unit", "part", "other_part"], rule
-    )
-    classes = connected_components(stored(found.unionByName(rest), "links"))
+    to_centre = members.where("doc != centre").select("centre", "doc").distinct()
+    found = stored(linked_pairs(to_centre, shingles, rule), "centre-links")
+    others = stored(_other_pairs(members, connected_components(found), shingles, rule), "other-pairs")
+    classes = connected_components(stored(found.unionByName(linked_pairs(others, shingles, rule)), "links"))
 
     roots = sets.select("set_key", "doc").join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     roots = roots.select("set_key", F.coalesce("component", "doc").alias("component_id"))
@@ -249,53 +264,63 @@ def _groups(sets: DataFrame) -> DataFrame:
     return keyed.join(shared.where("centre != last").select("signature", "centre"), "signature")
 
 
-def _stars(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Units that compare each centre with the other texts of its groups, each pair once."""
-    sizes = members.select(F.col("doc").alias("centre"), F.col("n").alias("centre_n")).distinct()
-    pairs = members.where("doc != centre").select("centre", "doc", "n").distinct().join(sizes, "centre")
-    pairs = pairs.where(rule.den * F.least("n", "centre_n") >= rule.num * F.greatest("n", "centre_n"))
-    parts = pairs.groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    pairs = pairs.join(parts, "centre").select(
-        F.col("centre").alias("unit"), F.expr("pmod(xxhash64(doc), parts)").alias("part"), "doc"
-    )
-    centres = pairs.select("unit", "part", F.col("unit").alias("doc"), F.lit(True).alias("left")).distinct()
-    return centres.unionByName(pairs.withColumn("left", F.lit(False))).withColumn("class_id", F.col("doc"))
-
+def _other_pairs(members: DataFrame, classes: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs ``centre, doc`` that may link, from groups that are still in several classes.
 
-def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Units that compare the texts of groups whose members, the centre aside, are in several classes.
-
-    Groups with the same members are compared once. A large group is cut into
-    parts, and each unit holds two of them.
+    A group's centre has been compared with all others. Groups with the same
+    members are treated once. A large group is cut into parts, and each unit
+    holds two of them.
     """
-    placed = members.join(classes.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "signature", "doc", "n", F.col("doc").eqNullSafe(F.col("centre")).alias("central"), F.coalesce("component", "doc").alias("class_id")
-    )
-    others = F.when(~F.col("central"), F.col("class_id"))
+    placed = members.join(classes.withColumnRenamed("node", "doc"), "doc", "left").where("doc != centre")
+    placed = placed.select("signature", "doc", "n", F.coalesce("component", "doc").alias("class_id"))
     groups = placed.groupBy("signature").agg(
-        F.min(others).alias("low"),
-        F.max(others).alias("high"),
+        F.min("class_id").alias("low"),
+        F.max("class_id").alias("high"),
         F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"),
         F.count("*").alias("docs"),
         F.bit_xor(F.xxhash64("doc")).alias("same"),
-        F.sum(F.col("doc").cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(F.xxhash64("doc", "n")).alias("same_too"),
     )
-    groups = groups.where("low != high").groupBy("docs", "same", "total").agg(
-        F.min("signature").alias("signature"), F.first("parts").alias("parts")
+    groups = groups.where("low != high").groupBy("docs", "same", "same_too").agg(
+        F.min("signature").alias("signature"), F.min_by("parts", "signature").alias("parts")
     )
-    cut = placed.where("not central").join(groups.select("signature", "parts"), "signature").withColumn(
-        "own", F.expr("pmod(xxhash64(doc), parts)")
-    )
-    spread = cut.withColumn("partner", F.explode(F.expr("sequence(0, parts - 1)")))
-    unit = [
+    cut = placed.join(groups.select("signature", "parts"), "signature").select(
+        "doc",
+        "n",
+        "class_id",
         F.col("signature").alias("unit"),
-        F.least("own", "partner").alias("part"),
-        F.greatest("own", "partner").alias("other_part"),
+        F.expr("pmod(xxhash64(doc), parts)").alias("own"),
+        F.explode(F.expr("sequence(0, parts - 1)")).alias("partner"),
+    )
+    level = F.col("unit").bitwiseAND(F.lit(2**LEVEL_BITS - 1))
+    units = cut.join(shingles.select("doc", "outlines"), "doc").select(
+        "unit",
+        F.least("own", "partner").alias("low"),
+        F.greatest("own", "partner").alias("high"),
+        "own",
         "doc",
+        "n",
         "class_id",
-    ]
-    left = spread.where("own <= partner").select(*unit, F.lit(True).alias("left"))
-    return left.unionByName(spread.where("own >= partner").select(*unit, F.lit(False).alias("left")))
+        F.col("outlines")[level].alias("outline"),
+    )
+    kind = shingles.schema["doc"].dataType.simpleString()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = rows["low"].iloc[0] == rows["high"].iloc[0]
+        left = rows if whole else rows[rows["own"] == rows["low"]]
+        right = rows if whole else rows[rows["own"] == rows["high"]]
+        outlines = np.stack([np.frombuffer(x, np.uint8) for x in right["outline"]]) if len(right) else None
+        docs, sizes, placed_in = (right[c].to_numpy() for c in ("doc", "n", "class_id"))
+        found = []
+        for doc, size, class_id, outline in zip(left["doc"], left["n"], left["class_id"], left["outline"]):
+            if outlines is None:
+                break
+            apart = (outlines != np.frombuffer(outline, np.uint8)).sum(axis=1)
+            near = (apart <= rule.most_apart(size + sizes)) & (placed_in != class_id)
+            found += [(min(doc, other), max(doc, other)) for other in docs[near]]
+        return pd.DataFrame(found, columns=["centre", "doc"]).drop_duplicates()
+
+    return units.groupBy("unit", "low", "high").applyInPandas(compare, f"centre {kind}, doc {kind}").distinct()
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
