@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from tallyfold.llm.words import text_bytes
 from tallyfold.plans.workspace import stored
@@ -193,7 +194,7 @@ def _merge_open(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.groupBy("merge").applyInPandas(join, pieces.drop("open").schema)
 
 
-@pandas_udf("bigint")
+@pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
     return ids.map(lambda piece: zlib.crc32(np.asarray(piece, "<u4").tobytes())).astype("int64")
