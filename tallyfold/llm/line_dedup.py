@@ -23,7 +23,7 @@ from tallyfold.plans.workspace import stored
 from tallyfold.sources.tables import read_table
 
 # Shingle positions that one row of the signature step covers.
-POSITIONS_PER_ROW = 8
+POSITIONS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     sets = (
         lines.join(involved, "key", "left_semi")
         .select("key", F.encode("line", "UTF-32").alias("chars"))
-        .select("key", F.expr(f"array_distinct(transform({positions}, i -> {_shingle('i', rule.shingle)}))").alias("set"))
+        .select("key", F.expr(f"array_distinct(transform({positions}, i -> xxhash64({_shingle('i', rule.shingle)})))").alias("set"))
     )
     sets = stored(sets, "line-shingles")
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a").join(
