@@ -5,9 +5,9 @@ shingles, grouped into bands, bring similar lines together; the Jaccard
 similarity of a pair's shingles is then computed exactly, and a distributed
 union-find keeps the first line of each class of similar lines.
 
-Everything runs as DataFrame operations. Lines that equal each other are
-collapsed before they are compared, and a band that many lines share links
-them to one of them, never to each other.
+Everything runs as DataFrame operations. Equal lines have one signature, and a
+band that many lines share links them to one of them, never to each other.
+Texts are read again where lines are needed, so that mostly hashes are moved.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from tallyfold.sources.tables import read_table
 
 # Shingle positions that one row of the signature step covers.
 POSITIONS_PER_ROW = 4
+# MinHash values of which eight bits each go into a line's sketch, and how many must agree in a candidate pair.
+# Of lines that are similar enough, about one in a hundred agrees on fewer.
+SKETCHED = 8
+LEAST_AGREEING = 4
 
 
 @dataclass(frozen=True)
@@ -37,23 +41,20 @@ class LineRule:
     least_chars: int = 16
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc, line_no, line`` of every line that isn't blank, lower-cased and without outer spaces."""
+def _lines(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> DataFrame:
+    """``doc, line_no, line, key`` of every line that is long enough, without outer spaces."""
     split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
-    return split.select("doc", "line_no", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("line")).where("line != ''")
-
-
-def _line_key(line: Column) -> Column:
-    return F.unhex(F.md5(line))
+    lines = split.select("doc", "line_no", F.trim("raw", F.lit(" \t\r")).alias("line"))
+    return lines.where(F.length("line") >= rule.least_chars).withColumn("key", F.unhex(F.md5("line")))
 
 
 def _shingle(position: str, length: int) -> str:
-    """SQL for the shingle at a position of ``chars``, which holds four bytes for each character."""
-    return f"substring(chars, 4 * ({position}) + 1, {4 * length})"
+    """SQL for the shingle's hash at a position of ``chars``, which holds four bytes for each character."""
+    return f"xxhash64(substring(chars, 4 * ({position}) + 1, {4 * length}))"
 
 
 def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """``key`` and the MinHash values ``m0, m1, ...`` of each line.
+    """``key`` and the MinHash values ``m0, m1, ...`` of each different line.
 
     Shingles are hashed once. Each MinHash value is the smallest hash after
     flipping a fixed random set of bits, which orders the hashes anew.
@@ -66,7 +67,7 @@ def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
     hashes = starts.select(
         "key",
         *(
-            F.expr(f"if(at + {i} <= last, xxhash64({_shingle(f'at + {i}', rule.shingle)}), null)").alias(f"h{i}")
+            F.expr(f"if(at + {i} <= last, {_shingle(f'at + {i}', rule.shingle)}, null)").alias(f"h{i}")
             for i in range(POSITIONS_PER_ROW)
         ),
     )
@@ -77,33 +78,55 @@ def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
     return hashes.groupBy("key").agg(*lowest)
 
 
+def _agreeing(one: Column, other: Column) -> Column:
+    """How many of the sketches' bytes are equal."""
+    apart = one.bitwiseXOR(other)
+    bytes_apart = (F.shiftrightunsigned(apart, 8 * i).bitwiseAND(F.lit(255)) for i in range(SKETCHED))
+    return sum((F.when(b == 0, 1).otherwise(0) for b in bytes_apart), F.lit(0))
+
+
 def _candidates(signatures: DataFrame, rule: LineRule) -> DataFrame:
-    """Pairs ``a, b`` of line keys that share a band; each band links its lines to its smallest key."""
+    """Pairs ``a, b`` of line numbers (hashed keys) that share a band and agree on enough MinHash values.
+
+    Each band links its lines to the one with the smallest number.
+    """
     bands = F.array(
         *(F.xxhash64(F.lit(b), *(f"m{b * rule.rows + r}" for r in range(rule.rows))) for b in range(rule.bands))
     )
-    keyed = signatures.select("key", F.explode(bands).alias("band"))
-    shared = keyed.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last")
-    return keyed.join(shared.select("band", "a"), "band").where("key != a").select("a", F.col("key").alias("b")).distinct()
+    parts = [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(255)), 8 * i) for i in range(SKETCHED)]
+    sketch = parts[0]
+    for part in parts[1:]:
+        sketch = sketch.bitwiseOR(part)
+    keyed = signatures.select(F.xxhash64("key").alias("b"), sketch.alias("sketch"), F.explode(bands).alias("band"))
+    shared = keyed.groupBy("band").agg(
+        F.min("b").alias("a"), F.max("b").alias("last"), F.min_by("sketch", "b").alias("sketch_a")
+    )
+    pairs = keyed.join(shared.where("a != last").drop("last"), "band").where("a != b")
+    return pairs.where(_agreeing(F.col("sketch"), F.col("sketch_a")) >= LEAST_AGREEING).select("a", "b").distinct()
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
-    """The pairs whose shingle sets reach the similarity, computed exactly."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    positions = f"sequence(0, greatest(0, cast(length(chars) / 4 as int) - {rule.shingle}))"
-    sets = (
-        lines.join(involved, "key", "left_semi")
-        .select("key", F.encode("line", "UTF-32").alias("chars"))
-        .select("key", F.expr(f"array_distinct(transform({positions}, i -> xxhash64({_shingle('i', rule.shingle)})))").alias("set"))
-    )
-    sets = stored(sets, "line-shingles")
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"
+    """Keys ``a, b`` of the pairs whose shingle sets reach the similarity, computed exactly."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+    texts = lines.select(F.xxhash64("key").alias("number"), "key", "line").join(involved, "number", "left_semi")
+    texts = stored(texts.dropDuplicates(["key"]), "candidate-lines")
+
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("number").alias(name), F.col("key").alias(f"key_{name}"), F.col("line").alias(f"line_{name}"))
+
+    def shingles(name: str) -> Column:
+        chars = f"encode(line_{name}, 'UTF-32')"
+        last = f"greatest(0, length(line_{name}) - {rule.shingle})"
+        each = _shingle("i", rule.shingle)
+        return F.expr(f"array_distinct(flatten(transform(array({chars}), chars -> transform(sequence(0, {last}), i -> {each}))))")
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "key_a", "key_b", shingles("a").alias("set_a"), shingles("b").alias("set_b")
     )
-    sized = both.select(
-        "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), (F.size("set_a") + F.size("set_b")).alias("sum")
-    )
-    return sized.where(F.col("common") >= rule.similarity * (F.col("sum") - F.col("common"))).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    sized = both.select("key_a", "key_b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
+    similar = F.col("common") >= rule.similarity * (F.col("sizes") - F.col("common"))
+    return sized.where(similar).select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,23 +134,18 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "
 
     Earlier means a smaller document id, then a smaller line number (from 0).
     Shorter lines than ``rule.least_chars`` and blank ones never count as
-    repeats. Letter case and outer white space make no difference.
+    repeats. Outer white space makes no difference.
     """
-    lines = _lines(docs, doc_id, text).where(F.length("line") >= rule.least_chars).withColumn("key", _line_key(F.col("line")))
-    first = F.min(F.struct("doc", "line_no")).alias("first")
-    distinct = stored(lines.groupBy("key").agg(first, F.min("line").alias("line")), "lines")
-    pairs = stored(_candidates(_signatures(distinct, rule), rule), "line-pairs")
-    classes = stored(connected_components(stored(_similar(pairs, distinct, rule), "line-links")), "line-classes")
-    placed = distinct.select("key", "first").join(classes.withColumnRenamed("node", "key"), "key", "left")
-    placed = placed.select("key", "first", F.coalesce("component", "key").alias("component"))
-    kept = placed.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
-    keeper = placed.join(kept, "component").select("key", "kept")
-    return (
-        lines.select("key", "doc", "line_no")
-        .join(keeper, "key")
-        .where("doc != kept.doc or line_no != kept.line_no")
-        .select("doc", "line_no")
-    )
+    lines = _lines(docs, doc_id, text, rule)
+    pairs = stored(_candidates(_signatures(lines, rule), rule), "line-pairs")
+    classes = connected_components(stored(_similar(pairs, lines, rule), "line-links"))
+    places = stored(lines.select("key", "doc", "line_no"), "line-places")
+    classed = places.join(classes.withColumnRenamed("node", "key"), "key", "left")
+    classed = classed.select(F.coalesce("component", "key").alias("component"), "doc", "line_no")
+    first = classed.groupBy("component").agg(F.min("doc").alias("first_doc"), F.count("*").alias("lines"))
+    repeats = classed.join(first.where("lines > 1"), "component")
+    own = repeats.where("doc = first_doc").groupBy("component").agg(F.min("line_no").alias("first_line"))
+    return repeats.join(own, "component").where("doc != first_doc or line_no != first_line").select("doc", "line_no")
 
 
 def drop_repeated_lines(
@@ -143,8 +161,9 @@ def drop_repeated_lines(
     dropped = repeats.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line_no").alias("__dropped"))
     kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (line, i) -> not array_contains(__dropped, i)), '\\n')")
     joined = docs.join(dropped, F.col(doc_id) == F.col("__doc"), "left")
+    cut = F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(kept)
     return joined.select(
-        *(F.when(F.col("__dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns),
+        *(cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns),
         F.coalesce(F.size("__dropped"), F.lit(0)).alias("lines_dropped"),
     )
 

@@ -144,7 +144,7 @@ def nearest(
     k: int = 20,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    rows_per_part: int = 2_000,
+    rows_per_part: int = 4_000,
     sample_rows: int = 8_000,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` vectors found nearest to each query.
