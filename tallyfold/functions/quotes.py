@@ -27,9 +27,9 @@ TEXT_FIELDS = ("date", "time")
 # Characters up to U+0020 that numeric parsing ignores at both ends.
 _EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 # A decimal literal: optional sign, digits with an optional dot, optional exponent.
-_DECIMAL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = "^[+-]?NaN$"
-_INTEGER = "^[+-]?[0-9]+$"
+_DECIMAL = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+_NAN = "^[+-]?NaN\\z"
+_INTEGER = "^[+-]?[0-9]+\\z"
 
 
 def field(fields: Column, index: int) -> Column:
@@ -90,7 +90,7 @@ def year_prefix(date: Column) -> Column:
 def month_key(date: Column) -> Column:
     """``yyyy.MM`` from either ``yyyy.MM.dd`` or ``yyyy-MM-dd``; null if malformed."""
     m = F.regexp_replace(F.substring(date, 1, 7), "-", ".")
-    return F.when(m.rlike("^[0-9]{4}\\.[0-9]{2}$"), m)
+    return F.when(m.rlike("^[0-9]{4}\\.[0-9]{2}\\z"), m)
 
 
 def java_split(line: Column, sep: str = ",") -> Column:

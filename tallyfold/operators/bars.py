@@ -39,7 +39,7 @@ def _bar_structs(fields) -> list:
             f(3).cast("double").alias("high"),
             f(4).cast("double").alias("low"),
             f(5).cast("double").alias("close"),
-            f(6).cast("bigint").alias("volume"),
+            f(6).try_cast("bigint").alias("volume"),
         ))
     return structs
 
@@ -47,18 +47,20 @@ def _bar_structs(fields) -> list:
 def extract_bars(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Three long bars per valid quote line, each block on its own clock, with lineage.
 
-    Invalid lines contribute nothing. With ``dedupe`` repeated listings of one
-    line of a file version count once; the upsert does not need that, since
-    identical candidates collapse in its aggregate anyway.
+    Invalid lines contribute nothing. A volume beyond 64 bits is null. With
+    ``dedupe`` repeated listings of one line of a file version count once; the
+    upsert does not need that, since identical candidates collapse in its
+    aggregate anyway. The typed bars are what is shuffled, not the text.
     """
-    valid = valid_line_fields(lines)
+    valid = valid_line_fields(lines, LINEAGE)
+    typed = valid.select(*LINEAGE, F.array(*_bar_structs(F.col("fields"))).alias("bars"))
     if dedupe:
-        valid = dedupe_lines(valid)
-    return valid.select(*LINEAGE, F.inline(F.array(*_bar_structs(F.col("fields"))))).select(
+        typed = dedupe_lines(typed)
+    return typed.select(*LINEAGE, F.inline("bars")).select(
         "symbol", "bar_time", *BAR_VALUES, *LINEAGE)
 
 
-def upsert_bars(bars: DataFrame) -> DataFrame:
+def winning_bars(bars: DataFrame) -> DataFrame:
     """One current bar per (symbol, bar_time): latest file_time, then source_file, then line_no.
 
     A single aggregate over a struct whose leading fields are the precedence
@@ -68,7 +70,12 @@ def upsert_bars(bars: DataFrame) -> DataFrame:
     pick = F.max(F.struct("file_time", "source_file", "line_no", *BAR_VALUES)).alias("w")
     return bars.groupBy("symbol", "bar_time").agg(pick).select(
         "symbol", "bar_time", *[F.col(f"w.{c}").alias(c) for c in BAR_VALUES],
-        F.col("w.source_file").alias("source_file"), F.col("w.file_time").alias("file_time"))
+        *[F.col(f"w.{c}").alias(c) for c in LINEAGE])
+
+
+def upsert_bars(bars: DataFrame) -> DataFrame:
+    """The current bars (see :func:`winning_bars`) without their line numbers."""
+    return winning_bars(bars).drop("line_no")
 
 
 def current_bars(lines: DataFrame) -> DataFrame:
@@ -79,14 +86,11 @@ def current_bars(lines: DataFrame) -> DataFrame:
 def merge_bars(table: DataFrame, new_bars: DataFrame) -> DataFrame:
     """Merge extracted bars into an existing current-bars table with the upsert rule.
 
-    Existing rows keep their precedence through their file version; a stored
-    row has no line number, so it is given the smallest one. Repeating a
-    merge yields the same table.
+    Existing rows keep their precedence through their file version and line
+    number, so merging any part of a version again changes nothing.
     """
-    stored = table.select("symbol", "bar_time", *BAR_VALUES, "source_file", "file_time",
-                          F.lit(-1).cast("bigint").alias("line_no"))
-    incoming = new_bars.select("symbol", "bar_time", *BAR_VALUES, "source_file", "file_time", "line_no")
-    return upsert_bars(stored.unionByName(incoming))
+    columns = ["symbol", "bar_time", *BAR_VALUES, *LINEAGE]
+    return winning_bars(table.select(*columns).unionByName(new_bars.select(*columns)))
 
 
 def bar_conflicts(bars: DataFrame) -> DataFrame:
@@ -268,7 +272,7 @@ def price_jump_alerts(bars: DataFrame, threshold: float = 0.003) -> DataFrame:
     """
     prev = segmented_lag(bars.select("symbol", "bar_time", "close"), ["symbol"], F.to_date("bar_time"),
                          "bar_time", ["close"])
-    r = F.log(F.col("close") / F.col("prev_close"))
+    r = F.log(F.try_divide(F.col("close"), F.col("prev_close")))
     return prev.where(F.col("prev_bar_time").isNotNull()).select(
         "symbol", "bar_time", F.col("prev_bar_time").alias("prev_time"), "prev_close", "close",
         r.alias("log_return")).where(F.abs("log_return") > threshold)
@@ -286,4 +290,4 @@ def cross_rate(bars: DataFrame, numerator: str = "EURUSD", denominator: str = "E
     )
     name = f"{b[3:]}{a[3:]}"
     return pair.where(F.col(f"{a}_close").isNotNull() & F.col(f"{b}_close").isNotNull()).select(
-        "bar_time", f"{a}_close", f"{b}_close", (F.col(f"{a}_close") / F.col(f"{b}_close")).alias(name))
+        "bar_time", f"{a}_close", f"{b}_close", F.try_divide(F.col(f"{a}_close"), F.col(f"{b}_close")).alias(name))

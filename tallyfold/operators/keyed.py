@@ -120,21 +120,33 @@ def alternating_sum_by_key(kv: DataFrame, key: str = "key", value: str = "value"
     return folded.select(key, F.col("_r").getField("s").alias("result"))
 
 
-def reduce_groups_in_pandas(kv: DataFrame, fn: Callable[[object, pd.Series], object], schema: str,
+def reduce_to_pairs(kv: DataFrame, reducer: Callable[[Column, Column], tuple[Column, Column]], key: str = "key",
+                    value: str = "value", order: Sequence[str] = ("input_id", "pos")) -> DataFrame:
+    """``key, value`` as ``reducer(key, ordered values)`` returns them, one row per group.
+
+    The reducer may return another key; rows are not grouped again if
+    returned keys coincide.
+    """
+    grouped = group_values(kv, key, value, order)
+    new_key, result = reducer(F.col(key), F.col("values"))
+    return grouped.select(new_key.alias("key"), result.alias("value"))
+
+
+def reduce_groups_in_pandas(kv: DataFrame, fn: Callable[[object, pd.Series], tuple[object, object]], schema: str,
                             key: str = "key", value: str = "value",
                             order: Sequence[str] = ("input_id", "pos")) -> DataFrame:
     """Reduce each key's ordered values with an arbitrary Python function.
 
     ``fn(key, values)`` gets the values as a pandas Series in order and
-    returns one result. Each group is handed to one Python worker, so use it
+    returns a key, the same or another one, and a result; ``schema`` names
+    these two columns. Each group is handed to one Python worker, so use it
     only when the reducer cannot be written as a column expression.
     """
     order = list(order)
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        k = pdf[key].iloc[0]
-        return pd.DataFrame({key: [k], "result": [fn(k, pdf[value].reset_index(drop=True))]})
+        return pd.DataFrame([fn(pdf[key].iloc[0], pdf[value].reset_index(drop=True))])
 
     return kv.groupBy(key).applyInPandas(per_group, schema)
 

@@ -26,7 +26,7 @@ def daily_returns(daily: DataFrame) -> DataFrame:
     """``symbol, day, prev_day, log_return``: close-to-close log returns; gaps are skipped."""
     prev = segmented_lag(daily.select("symbol", "day", "close"), ["symbol"], _year_block(), "day", ["close"])
     return prev.where(F.col("prev_day").isNotNull()).select(
-        "symbol", "day", "prev_day", F.log(F.col("close") / F.col("prev_close")).alias("log_return"))
+        "symbol", "day", "prev_day", F.log(F.try_divide(F.col("close"), F.col("prev_close"))).alias("log_return"))
 
 
 def rolling_volatility(returns: DataFrame, n: int = 20) -> DataFrame:
@@ -112,10 +112,10 @@ def return_correlation(returns: DataFrame, symbols: Sequence[str] = SYMBOLS) ->
     def s(c: str):
         return F.col("s").getField(c)
 
-    corr = F.when((s("days") >= 3) & (s("vx") > 0) & (s("vy") > 0), s("cxy") / F.sqrt(s("vx") * s("vy")))
+    corr = F.when((s("days") >= 3) & (s("vx") > 0) & (s("vy") > 0), F.least(F.greatest(s("cxy") / F.sqrt(s("vx") * s("vy")), F.lit(-1.0)), F.lit(1.0)))
     return long.where(s("days") > 0).select(
         "year", "symbol_a", "symbol_b", s("days").alias("days"),
-        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"))
+        corr.alias("correlation"))
 
 
 def hedge_ratio(returns: DataFrame, x: str = "EURUSD", y: str = "EURGBP") -> DataFrame:

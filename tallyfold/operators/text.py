@@ -192,3 +192,30 @@ def repeated_lines(files: DataFrame) -> DataFrame:
     per_file = lines.where(F.col("line") != F.lit("")).groupBy("line", "file_id").agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy("line").agg(F.count(F.lit(1)).alias("files"),
                                         F.sum("n").cast("bigint").alias("occurrences")).where(F.col("files") >= 2)
+
+
+def collocations(pairs: DataFrame, least_count: int = 5, least_score: float = 10.83) -> DataFrame:
+    """``first, second, count, score`` of the pairs that stand together more often than by chance.
+
+    ``pairs`` has ``first, second, count``; pairs with an empty word are left
+    out. The score is the log-likelihood ratio of the pair's two-by-two table;
+    the default limit is its 0.1 percent point.
+    """
+    pairs = pairs.where("first != '' and second != ''").select("first", "second", F.col("count").alias("n"))
+    total = pairs.agg(F.sum("n").cast("double").alias("total"))
+    firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("r"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("c"))
+    frequent = pairs.where(F.col("n") >= least_count).join(firsts, "first").join(seconds, "second").join(total)
+    n, r, c, all_pairs = (F.col(x) for x in ("n", "r", "c", "total"))
+
+    def part(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(F.try_divide(observed, expected))).otherwise(0.0)
+
+    score = 2 * (
+        part(n, r * c / all_pairs)
+        + part(r - n, r * (all_pairs - c) / all_pairs)
+        + part(c - n, (all_pairs - r) * c / all_pairs)
+        + part(all_pairs - r - c + n, (all_pairs - r) * (all_pairs - c) / all_pairs)
+    )
+    scored = frequent.where(n > r * c / all_pairs).select("first", "second", n.alias("count"), score.alias("score"))
+    return scored.where(F.col("score") >= least_score)

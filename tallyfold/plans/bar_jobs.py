@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators import bars as B
 from tallyfold.operators import learn, series, sketches
-from tallyfold.plans.feed_jobs import current_bars
+from tallyfold.plans.feed_jobs import current_bars, stored_current_bars
+from tallyfold.plans.workspace import stored
 
 
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def vwap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_max_high_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly high per instrument and the earliest minute that reached it."""
-    return B.yearly_max_high_time(current_bars(spark, tables_dir))
+    return B.yearly_max_high_time(stored_current_bars(spark, tables_dir))
 
 
 def trading_days_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,12 +67,12 @@ def gap_fill_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_average_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixty-minute trailing average close for every current bar."""
-    return B.moving_average_close(current_bars(spark, tables_dir))
+    return B.moving_average_close(stored_current_bars(spark, tables_dir))
 
 
 def price_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose close moves more than 0.3 percent (log) from the previous bar."""
-    return B.price_jump_alerts(current_bars(spark, tables_dir))
+    return B.price_jump_alerts(stored_current_bars(spark, tables_dir))
 
 
 def cross_rate_gbpusd(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def cross_rate_gbpusd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.daily_bars(current_bars(spark, tables_dir))
+    return stored(B.daily_bars(current_bars(spark, tables_dir)), "daily-bars")
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def close_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_daily_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster trading days by the shape of their intraday path."""
-    return learn.kmeans_day_profiles(current_bars(spark, tables_dir))
+    return learn.kmeans_day_profiles(stored_current_bars(spark, tables_dir))
 
 
 def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,4 +131,4 @@ def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each current bar's range, return and volume are for its instrument."""
-    return learn.bar_anomaly_scores(current_bars(spark, tables_dir))
+    return learn.bar_anomaly_scores(stored_current_bars(spark, tables_dir))

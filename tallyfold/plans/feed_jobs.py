@@ -15,10 +15,10 @@ from tallyfold.functions.time import bar_timestamp, ltz_epoch_seconds, ntz_epoch
 from tallyfold.operators import bars as B
 from tallyfold.operators.ordered import segmented_lag
 from tallyfold.plans.quote_jobs import max_price_text
-from tallyfold.plans.workspace import fresh_path, materialize
-from tallyfold.sources.quotes import dedupe_lines, invalid_lines, valid_line_fields, validate
-from tallyfold.sources.sinks import read_report, write_key_values
-from tallyfold.sources.tables import read_raw_table
+from tallyfold.plans.workspace import fresh_path, materialize, stored
+from tallyfold.sources.quotes import dedupe_lines, invalid_lines, tagged_lines, valid_line_fields, validate
+from tallyfold.sources.sinks import read_lines, write_key_values
+from tallyfold.sources.tables import read_table
 
 VERSION = ("source_file", "file_time")
 LINE_COLUMNS = ("source_file", "file_time", "line_no")
@@ -28,7 +28,7 @@ LINE_SEGMENT = 100_000
 
 def quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's raw quote lines."""
-    return read_raw_table(spark, tables_dir, "quote_lines")
+    return read_table(spark, tables_dir, "quote_lines")
 
 
 def quarantine(lines: DataFrame, root: str) -> DataFrame:
@@ -42,8 +42,7 @@ def quarantine(lines: DataFrame, root: str) -> DataFrame:
     status = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("status")
     tagged.select(*VERSION, "line_no", "line", "reason", status).write.mode("errorifexists").partitionBy(
         "status").parquet(root)
-    stored = lines.sparkSession.read.parquet(root)
-    return stored.select(*VERSION, "line_no", (F.col("status") == F.lit("clean")).alias("valid"), "reason")
+    return lines.sparkSession.read.parquet(root).select(*VERSION, "line_no", (F.col("status") == F.lit("clean")).alias("valid"), "reason")
 
 
 def validate_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,35 +68,44 @@ def extract_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current bar per instrument and minute; the latest landed file version wins.
+    """One current bar per instrument and minute; the latest landed file version wins."""
+    return B.current_bars(quote_lines(spark, tables_dir))
 
-    Materialised once, since most bar analytics read it in more than one branch.
-    """
-    return materialize(B.current_bars(quote_lines(spark, tables_dir)))
-
-
-def upsert_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Merge all extracted bars into a stored current-bars table and return it.
 
-    The upsert is one aggregate over all file versions; merging versions one
-    by one (:func:`merge_bars_table`) gives the same table in any order.
-    """
-    out = out or fresh_path(spark, "bars")
-    B.current_bars(quote_lines(spark, tables_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def stored_current_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current bars, computed once, for jobs that read them in more than one branch."""
+    return stored(current_bars(spark, tables_dir), "current-bars")
 
 
 def merge_bars_table(spark: SparkSession, table_path: str | None, lines: DataFrame, out: str) -> DataFrame:
-    """Merge the bars of ``lines`` into the bars table at ``table_path`` (or an empty one), writing ``out``."""
+    """Merge the bars of ``lines``, one or many file versions, into the bars table at ``table_path``.
+
+    The merged table is written to ``out``, a new folder, so readers of the
+    old one aren't disturbed. ``None`` stands for an empty table.
+    """
     new = B.extract_bars(lines, dedupe=False)
-    if table_path is None:
-        merged = B.upsert_bars(new)
-    else:
-        merged = B.merge_bars(spark.read.parquet(table_path), new)
+    merged = B.winning_bars(new) if table_path is None else B.merge_bars(spark.read.parquet(table_path), new)
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
+def _in_two_deliveries(lines: DataFrame) -> list[DataFrame]:
+    """About half of the file versions, then all of them: the second delivery repeats the first."""
+    return [lines.where(F.pmod(F.xxhash64(*VERSION), F.lit(2)) == 0), lines]
+
+
+def upsert_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Keep a stored table of current bars up to date by merging file versions as they are delivered.
+
+    Half of the file versions arrive first, then all of them, so many are
+    merged twice, which changes nothing.
+    """
+    first, every = _in_two_deliveries(quote_lines(spark, tables_dir))
+    before = fresh_path(spark, "bars")
+    merge_bars_table(spark, None, first, before)
+    return merge_bars_table(spark, before, every, out or fresh_path(spark, "bars")).drop("line_no")
+
+
 def valid_highs(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``symbol, year, high`` of EURUSD and EURGBP from valid lines, each block on its own date.
 
@@ -121,14 +129,12 @@ def yearly_max_high_valid_from_lines(lines: DataFrame) -> DataFrame:
 def yearly_max_high_valid(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Strict yearly maximum high made to run on dirty feeds: invalid lines are quarantined.
 
-    Writes ``key<TAB>{maxPrice=...}`` lines in key order as the current
-    version of the report at ``out``.
+    Writes ``key<TAB>{maxPrice=...}`` lines in key order to ``out``.
     """
     lines = quote_lines(spark, tables_dir)
     invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
     result = materialize(yearly_max_high_valid_from_lines(lines)).orderBy("key")
-    out = out or fresh_path(spark, "yearly-max-high-valid")
-    write_key_values(result, out, "key", max_price_text())
+    write_key_values(result, out or fresh_path(spark, "yearly-max-high-valid"), "key", max_price_text())
     return result
 
 
@@ -139,20 +145,19 @@ def merge_yearly_maxima(stored: DataFrame | None, incoming: DataFrame) -> DataFr
 
 
 def merge_yearly_max_high(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """A stored table of yearly maximum highs, kept current by merging file versions.
+    """Keep a stored table of yearly maximum highs up to date by merging file versions as they are delivered.
 
-    The maxima of every file version are computed in one job (grouped by
-    version and key), then merged into the stored table; merging is a
+    Half of the file versions arrive first, then all of them; merging is a
     per-key maximum, so order and repeats do not matter. Invalid lines are
     quarantined with their reason.
     """
-    lines = quote_lines(spark, tables_dir)
-    invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
-    per_version = valid_highs(lines, keep=VERSION).groupBy(*VERSION, "symbol", "year").agg(
-        F.max("high").alias("max_price")).select(*VERSION, F.concat_ws("_", "symbol", "year").alias("key"), "max_price")
-    out = out or fresh_path(spark, "yearly-max-high-table")
-    merge_yearly_maxima(None, per_version.select("key", "max_price")).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    table = None
+    for delivery in _in_two_deliveries(quote_lines(spark, tables_dir)):
+        target = fresh_path(spark, "yearly-max-high-table") if table is None or out is None else out
+        merge_yearly_maxima(table, yearly_max_high_valid_from_lines(delivery)).write.mode("errorifexists").parquet(target)
+        table = spark.read.parquet(target)
+    invalid_lines(delivery).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
+    return table
 
 
 def bar_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +172,10 @@ def bar_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misaligned_blocks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per EURUSD year: valid lines, and how many have EURUSD/EURGBP blocks on other dates or years."""
-    valid = dedupe_lines(valid_line_fields(quote_lines(spark, tables_dir), LINE_COLUMNS))
+    valid = valid_line_fields(quote_lines(spark, tables_dir), LINE_COLUMNS)
     d0, d7 = q.field(F.col("fields"), 0), q.field(F.col("fields"), 7)
-    return valid.select(d0.alias("d0"), d7.alias("d7")).groupBy(F.substring("d0", 1, 4).cast("int").alias("year")).agg(
+    dates = dedupe_lines(valid.select(*LINE_COLUMNS, d0.alias("d0"), d7.alias("d7")))
+    return dates.groupBy(F.substring("d0", 1, 4).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("d0") != F.col("d7"), 1)).alias("date_mismatch"),
         F.count(F.when(F.substring("d0", 1, 4) != F.substring("d7", 1, 4), 1)).alias("year_mismatch"),
@@ -179,12 +185,15 @@ def misaligned_blocks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file version: lines, valid lines, bar span, landing delay and out-of-order lines.
 
-    Line order within a version is followed in segments of line numbers, so
-    one very large file is spread over many tasks.
+    Each line is reduced to its key and bar time in the only scan. Line order
+    within a version is followed in segments of line numbers, so one very
+    large file is spread over many tasks.
     """
-    lines = dedupe_lines(quote_lines(spark, tables_dir))
-    valid = valid_line_fields(lines, LINE_COLUMNS).select(
-        *LINE_COLUMNS, bar_timestamp(q.field(F.col("fields"), 0), q.field(F.col("fields"), 1)).alias("bt"))
+    fields = F.col("_fields")
+    time = F.when(F.col("reason").isNull(), bar_timestamp(q.field(fields, 0), q.field(fields, 1)))
+    lines = tagged_lines(quote_lines(spark, tables_dir)).select(*LINE_COLUMNS, time.alias("bt"))
+    lines = stored(dedupe_lines(lines), "bar-times")
+    valid = lines.where("bt is not null")
     counts = lines.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("lines"))
     prev = segmented_lag(valid, list(VERSION), F.floor(F.col("line_no") / LINE_SEGMENT), "line_no", ["bt"])
     late = prev.groupBy(*VERSION).agg(
@@ -201,13 +210,8 @@ def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_key_value(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the valid-lines yearly high report twice to one location and read back its lines.
-
-    The second write supersedes the first, so the current report holds one
-    copy of ``key<TAB>{maxPrice=...}`` lines in key order.
-    """
+    """Write the valid-lines yearly high report and read back its lines, ``key<TAB>{maxPrice=...}``."""
     out = out or fresh_path(spark, "key-value-report")
     result = materialize(yearly_max_high_valid_from_lines(quote_lines(spark, tables_dir))).orderBy("key")
     write_key_values(result, out, "key", max_price_text())
-    write_key_values(result, out, "key", max_price_text())
-    return read_report(spark, out)
+    return read_lines(spark, out)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.operators import keyed as K
 from tallyfold.plans.text_jobs import token_pairs
@@ -49,3 +50,16 @@ def key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input: row count and estimated distinct keys."""
     return K.approx_distinct_keys(kv_pairs(spark, tables_dir))
+
+
+def reduce_to_new_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum each exact key's values under its normalised name: A-Z lower-cased, trailing spaces removed.
+
+    Keys that become equal stay separate rows.
+    """
+    def total(key: Column, values: Column) -> tuple[Column, Column]:
+        upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        add = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, v: so_far + F.coalesce(v, F.lit(0)))
+        return F.rtrim(F.translate(key, upper, upper.lower()), F.lit(" ")), add
+
+    return K.reduce_to_pairs(kv_pairs(spark, tables_dir), total)

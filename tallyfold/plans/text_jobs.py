@@ -10,12 +10,12 @@ from tallyfold.operators import text as T
 from tallyfold.plans.workspace import fresh_path, materialize, shared_dir
 from tallyfold.sources.documents import scan_documents as scan
 from tallyfold.sources.sinks import write_lines
-from tallyfold.sources.tables import read_raw_table
+from tallyfold.sources.tables import read_table
 
 
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder's text files."""
-    return read_raw_table(spark, tables_dir, "text_files")
+    return read_table(spark, tables_dir, "text_files")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def word_count_report(spark: SparkSession, tables_dir: str, out: str | None = No
     """Write ``word -> count`` lines in word order as the current report at ``out``; return the lines."""
     lines = materialize(T.word_count_report_lines(T.word_count(text_files(spark, tables_dir), ordered=False)))
     out = out or fresh_path(spark, "word-count-report")
-    write_lines(lines, out, replace=True)
+    write_lines(lines, out)
     return lines
 
 
@@ -118,3 +118,8 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token rows as key/value pairs (key = word, value = 1)."""
     return T.tokenize(text_files(spark, tables_dir)).select(F.col("word").alias("key"), "value")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent word pairs that occur far more often than chance would have it, by log-likelihood ratio."""
+    return T.collocations(bigram_count(spark, tables_dir))

@@ -84,7 +84,7 @@ _VOLUME = "[0-9]+"
 def _all_match(values: list[Column], pattern: str) -> Column:
     """True when every value matches ``pattern``: one regex over the values joined by '|'."""
     joined = F.concat_ws("|", *values)
-    return joined.rlike("^" + "\\|".join([pattern] * len(values)) + "$")
+    return joined.rlike("^" + "\\|".join([pattern] * len(values)) + "\\z")
 
 
 def _real_date(date: Column) -> Column:
@@ -127,7 +127,8 @@ def validation_reason(line: Column) -> Column:
     return _reason_from_fields(F.split(F.trim(line, F.lit(" \t\r")), ",", -1))
 
 
-def _tagged(lines: DataFrame) -> DataFrame:
+def tagged_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their split ``_fields`` and ``reason``, null for a valid line."""
     staged = lines.withColumn("_fields", F.split(F.trim(F.col("line"), F.lit(" \t\r")), ",", -1))
     return staged.withColumn("reason", _reason_from_fields(F.col("_fields")))
 
@@ -138,7 +139,7 @@ def validate(lines: DataFrame) -> DataFrame:
     The split fields are projected once before the checks, so the split is
     not repeated inside each conditional branch.
     """
-    return _tagged(lines).withColumn("valid", F.col("reason").isNull()).drop("_fields")
+    return tagged_lines(lines).withColumn("valid", F.col("reason").isNull()).drop("_fields")
 
 
 def select_lines(lines: DataFrame, valid: bool, columns: Sequence[str]) -> DataFrame:
@@ -149,7 +150,7 @@ def select_lines(lines: DataFrame, valid: bool, columns: Sequence[str]) -> DataF
     the projections and re-derive the split inside every branch of the
     check, below any repartitioning of the scan.
     """
-    tagged = _tagged(lines)
+    tagged = tagged_lines(lines)
     keep = F.col("reason").isNull() if valid else F.col("reason").isNotNull()
     row = F.struct(*[F.col(c) for c in columns], F.col("_fields").alias("fields"), F.col("reason"))
     return tagged.select(F.inline(F.when(keep, F.array(row))))

@@ -13,24 +13,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one delivered table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrived in fewer splits than there are cores.
-
-    Parquet splits at row groups, so a few large row groups of raw text give
-    a handful of tasks for CPU-heavy parsing. Such a scan is repartitioned
-    round-robin; a scan that already has enough splits is left untouched, as
-    is any scan on a session without access to partition counts.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
-
-
-def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text rows (quote lines, file contents) spread for parsing."""
-    return spread(read_table(spark, tables_dir, name))
