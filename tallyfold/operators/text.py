@@ -202,10 +202,10 @@ def collocations(pairs: DataFrame, least_count: int = 5, least_score: float = 10
     the default limit is its 0.1 percent point.
     """
     pairs = pairs.where("first != '' and second != ''").select("first", "second", F.col("count").alias("n"))
-    total = pairs.agg(F.sum("n").cast("double").alias("total"))
+    total = pairs.select(F.sum("n").cast("double")).scalar()
     firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("r"))
     seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("c"))
-    frequent = pairs.where(F.col("n") >= least_count).join(firsts, "first").join(seconds, "second").join(total)
+    frequent = pairs.where(F.col("n") >= least_count).join(firsts, "first").join(seconds, "second").withColumn("total", total)
     n, r, c, all_pairs = (F.col(x) for x in ("n", "r", "c", "total"))
 
     def part(observed: Column, expected: Column) -> Column:

@@ -60,10 +60,11 @@ def test_upsert_precedence_is_order_independent(spark):
     for order in (cands, cands[::-1]):
         row = B.upsert_bars(spark.createDataFrame(order, BARS_SCHEMA)).first()
         assert (row.close, row.source_file) == (4.0, "b")
-    table = B.upsert_bars(spark.createDataFrame(cands[:2], BARS_SCHEMA))
+    table = B.winning_bars(spark.createDataFrame(cands[:2], BARS_SCHEMA))
     merged = B.merge_bars(table, spark.createDataFrame(cands[2:], BARS_SCHEMA))
     again = B.merge_bars(merged, spark.createDataFrame(cands[2:], BARS_SCHEMA))
-    assert merged.first().close == 4.0 and again.collect() == merged.collect()
+    earlier_line = B.merge_bars(merged, spark.createDataFrame(cands[2:3], BARS_SCHEMA))
+    assert merged.first().close == 4.0 and again.collect() == merged.collect() == earlier_line.collect()
     conf = B.bar_conflicts(spark.createDataFrame(cands + cands[:1], BARS_SCHEMA)).first()
     assert (conf.candidates, conf.versions, conf.close_spread, conf.winner_file) == (5, 4, 3.0, "b")
 
@@ -200,6 +201,59 @@ def test_learning_jobs_run_and_hold_out(spark, bars):
     pred = direction_classifier(daily).toPandas()
     test = pred[pred.split == "test"]
     assert len(test) > 50 and (test.label == test.prediction).mean() > 0.6
+    newest = pred[pred.split == "next"]
+    assert list(newest.day) == [rows[-1][1]] and newest.label.isna().all() and newest.prediction.notna().all()
+
+
+def test_one_extreme_bar_ranks_first(spark):
+    rows = made_up_bars()
+    place = 900
+    odd = list(rows[place])
+    odd[3], odd[6] = odd[3] * 1.5, 10**6
+    rows[place] = tuple(odd)
+    scores = bar_anomaly_scores(spark.createDataFrame(rows, BARS_SCHEMA))
+    top = scores.orderBy(F.desc("score")).first()
+    assert (top.symbol, top.bar_time) == tuple(odd[:2])
+
+
+def test_day_shapes_are_told_apart(spark):
+    # Made-up days that rise steadily, or fall steadily.
+    rows, landed = [], dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    for d in range(30):
+        for h in range(24):
+            price = 1.0 + (0.01 if d % 2 else -0.01) * h
+            time = dt.datetime(2020, 1, 1) + dt.timedelta(days=d, hours=h)
+            rows.append(("EURUSD", time, price, price, price, price, 1, "f", landed, len(rows)))
+    shapes = kmeans_day_profiles(spark.createDataFrame(rows, BARS_SCHEMA), k=2).collect()
+    by_day = {r.day: r.cluster for r in shapes}
+    rising = {by_day[dt.date(2020, 1, 1) + dt.timedelta(days=d)] for d in range(1, 30, 2)}
+    falling = {by_day[dt.date(2020, 1, 1) + dt.timedelta(days=d)] for d in range(0, 30, 2)}
+    assert len(rising) == len(falling) == 1 and rising != falling
+
+
+@pytest.mark.parametrize("closes", [[1.0, 1.1, 1.3], [1.0, 1.0, 1.0, 1.0, 1.0]])
+def test_correlation_of_too_few_or_constant_returns_is_null(spark, closes):
+    other = [1.0, 1.2, 1.1, 1.3, 1.2]
+    rows = [(s, dt.date(2020, 1, 1) + dt.timedelta(days=i), c) for s, v in (("EURUSD", closes), ("EURGBP", other))
+            for i, c in enumerate(v[: len(closes)])]
+    daily = spark.createDataFrame(rows, "symbol string, day date, close double")
+    found = series.return_correlation(series.daily_returns(daily)).collect()
+    assert found and all(r.correlation is None for r in found)
+
+
+def test_oversized_volumes_and_zero_prices_do_not_stop_a_job(spark):
+    # Made-up lines: a volume of 20 digits, and prices of zero.
+    block = "2019.01.01,00:0{},{},{},{},{},{}"
+    lines = [",".join(block.format(m, *[price] * 4, volume) for _ in range(3))
+             for m, price, volume in ((0, "1.1000", "9" * 20), (1, "0.0000", "1"), (2, "1.1000", "1"))]
+    landed = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    bars = B.current_bars(spark.createDataFrame([("a", i, line, landed) for i, line in enumerate(lines)],
+                                                "source_file string, line_no bigint, line string, file_time timestamp"))
+    volumes = {r.bar_time.minute: r.volume for r in bars.where("symbol = 'EURUSD'").collect()}
+    assert volumes == {0: None, 1: 1, 2: 1}
+    rates = B.cross_rate(bars)
+    assert rates.where(F.col(rates.columns[-1]).isNull()).count() == 1
+    assert bar_anomaly_scores(bars).count() == 9
 
 
 def test_daily_series_across_several_sparse_years(spark):

@@ -68,9 +68,9 @@ def test_reduce_in_pandas_matches_column_reducer(spark):
     df = spark.createDataFrame(kv_rows(seed=9, n=90), KV_SCHEMA).where(F.col("key").isNotNull())
 
     def alt(key, values):
-        return int(sum((0 if v != v or v is None else int(v)) * (1 if i % 2 == 0 else -1) for i, v in enumerate(values)))
+        return f"{key}!", int(sum((0 if v != v or v is None else int(v)) * (1 if i % 2 == 0 else -1) for i, v in enumerate(values)))
 
-    py = {r.key: r.result for r in K.reduce_groups_in_pandas(df, alt, "key string, result bigint").collect()}
+    py = {r.key.removesuffix("!"): r.result for r in K.reduce_groups_in_pandas(df, alt, "key string, result bigint").collect()}
     jvm = {r.key: r.result for r in K.reduce_by_key(df, K.alternating_sum).collect()}
     assert py == jvm
 

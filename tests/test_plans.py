@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import text as T
 from tallyfold.operators import wide
+from tallyfold.plans import bar_jobs, catalog_jobs
 from tallyfold.sources.quotes import parse_lenient
 
 
@@ -48,10 +49,12 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
     assert total == T.tokenize(files).count()
 
 
-def test_spread_only_widens_scans_with_too_few_splits(spark, tables_dir):
-    from tallyfold.sources.tables import read_table, spread
-    narrow = read_table(spark, tables_dir, "quote_lines")
-    assert narrow.rdd.getNumPartitions() == 1
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide_enough = narrow.repartition(spark.sparkContext.defaultParallelism + 1)
-    assert spread(wide_enough) is wide_enough
+def test_jobs_on_current_bars_scan_the_lines_once(spark, tables_dir):
+    for job in (bar_jobs.daily_bars, bar_jobs.vwap_daily, bar_jobs.top_volume_minutes):
+        assert plan_text(job(spark, tables_dir)).count("FileScan parquet") == 1
+
+
+def test_price_jobs_leave_the_catalog_alone(spark, tables_dir):
+    before = spark.catalog.tableExists("market.forex") and spark.table("market.forex").count()
+    catalog_jobs.yearly_max_close(spark, tables_dir).collect()
+    assert before == (spark.catalog.tableExists("market.forex") and spark.table("market.forex").count())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyfold.functions.quotes import WIDE_COLUMNS
@@ -69,18 +71,34 @@ def test_strict_job_accepts_lines_it_can_read(spark, variant):
     assert {r.key: r.max_price for r in rows} == {f"{s}_{y}": v[0] for (s, y), v in EXPECTED.items()}
 
 
-def test_strict_report_bytes_and_replacement(spark, scratch):
-    from tallyfold.sources.sinks import latest_version, read_report
-    out = os.path.join(scratch, "report")
-    quote_jobs.run_yearly_max_high(spark, write_input(scratch), out)
-    first = latest_version(spark, out)
-    quote_jobs.run_yearly_max_high(spark, write_input(scratch), out)
-    second = latest_version(spark, out)
-    assert first != second and os.path.exists(first)
-    text = "".join(open(os.path.join(second, f)).read() for f in sorted(os.listdir(second)) if f.startswith("part-"))
-    assert text.splitlines()[0] == "EURGBP_2018\t{maxPrice=0.8995}"
-    assert len(text.splitlines()) == 6
-    assert [r.line for r in read_report(spark, out).collect()] == text.splitlines()
+def test_strict_report_is_written_where_asked_and_never_over_something(spark, scratch):
+    out, source = os.path.join(scratch, "report"), write_input(scratch)
+    quote_jobs.run_yearly_max_high(spark, source, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines[0] == "EURGBP_2018\t{maxPrice=0.8995}" and len(lines) == 6
+    for taken in (out, source[0]):
+        with pytest.raises(AnalysisException):
+            quote_jobs.run_yearly_max_high(spark, source, taken)
+    assert [r.value for r in spark.read.text(out).collect()] == lines
+    assert spark.read.text(source[0]).count() == len(ROWS)
+
+
+def test_line_terminators_after_a_number_are_not_part_of_it(spark):
+    # Made-up damage: a Unicode line end after the last or the strict field. One carriage return ends the line.
+    assert validate(quote_rows(spark, [ROWS[0] + "\r"])).first().valid
+    for end in ("\u2028", "\u0085"):
+        assert not validate(quote_rows(spark, [ROWS[0] + end])).first().valid
+    with pytest.raises(quote_jobs.UnusableQuoteField):
+        damaged = ROWS[0].replace("1.1470", "1.1470\u2028", 1)
+        quote_jobs.write_yearly_max_report(quote_jobs.yearly_max_high_from_lines(lines_df(spark, [damaged])), "unused")
+
+
+def quote_rows(spark, lines):
+    landed = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame(
+        [("a.csv", i, line, landed) for i, line in enumerate(lines)],
+        "source_file string, line_no bigint, line string, file_time timestamp",
+    )
 
 
 def write_input(scratch):
@@ -157,7 +175,7 @@ def test_key_value_sink_refuses_to_overwrite_its_input(spark, scratch):
     src = os.path.join(scratch, "kv")
     spark.createDataFrame([("a", 1)], "key string, v int").write.parquet(src)
     df = spark.read.parquet(src)
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         write_key_values(df, src, "key", F.col("v").cast("string"))
 
 
@@ -198,7 +216,7 @@ def test_merging_file_versions_in_any_order_and_twice(spark, scratch):
     order_b = merge_bars_table(spark, os.path.join(scratch, "b1"), v0, os.path.join(scratch, "b2"))
     again = merge_bars_table(spark, os.path.join(scratch, "b2"), v0, os.path.join(scratch, "b3"))
     for table in (order_a, order_b, again):
-        assert sorted(table.collect()) == sorted(everything.collect())
+        assert sorted(table.drop("line_no").collect()) == sorted(everything.collect())
     m = spark.createDataFrame([("EURUSD_2019", 1.1), ("EURGBP_2019", 0.9)], "key string, max_price double")
     n = spark.createDataFrame([("EURUSD_2019", 1.2), ("EURUSD_2020", 1.0)], "key string, max_price double")
     once = sorted(map(tuple, merge_yearly_maxima(m, n).collect()))
