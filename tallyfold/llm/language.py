@@ -99,14 +99,15 @@ def fit(texts: DataFrame, sample_rows: int = 3_000, dimensions: int = 16, epochs
                     [pa.array([lang]), pa.array([used.astype(np.int32)]), pa.array([share])], names=["lang", "used", "share"]
                 )
 
-    data = rows.orderBy("doc").select("lang", "text").mapInArrow(count, "lang string, used array<int>, share array<float>").collect()
-    if not data:
+    data = rows.orderBy("doc").select("lang", "text").mapInArrow(count, "lang string, used array<int>, share array<float>").toArrow()
+    if not data.num_rows:
         raise ValueError("no text with a language to learn from")
-    languages = tuple(sorted({r["lang"] for r in data}))
-    inputs = [(np.array(r["used"], np.int64), np.array(r["share"], np.float32)) for r in data]
-    wanted = np.array([languages.index(r["lang"]) for r in data])
+    known = data["lang"].to_pylist()
+    languages = tuple(sorted(set(known)))
+    inputs = [(used.values.to_numpy(), share.values.to_numpy()) for used, share in zip(data["used"], data["share"])]
+    wanted = np.array([languages.index(lang) for lang in known])
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(data))
+    order = rng.permutation(len(inputs))
     held, trained = order[: len(order) // 5], order[len(order) // 5 :]
     embedding = rng.normal(0, 0.1, (1 << BUCKET_BITS, dimensions)).astype(np.float32)
     layer, bias = np.zeros((dimensions, len(languages)), np.float32), np.zeros(len(languages), np.float32)
