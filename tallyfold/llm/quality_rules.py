@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule compares one measure of a text with a cutoff. The strictest useful
-cutoff is chosen for every stratum (here: language) from labelled texts, such
-that the share of good texts it rejects is limited: the exact binomial upper
-bound of that share must stay within the rule's part of the allowed risk. The
-bounds are taken at a confidence divided by the number of cutoffs, rules and
-strata tried, so all of them hold together. A stratum with too few labels to
-prove anything rejects nothing.
+Each rule compares one measure of a text with a cutoff. Labelled texts decide
+for every stratum (here: language) which rules apply, such that the share of
+good texts they reject together is limited: its exact binomial upper bound
+must stay within the allowed share.
+
+Many tests are made, and all must hold together. The bad texts alone decide
+which rules and cutoffs are tried and in which order. So each stratum's tests
+on its good texts are a sequence fixed beforehand, which ends at the first
+failure and needs no correction of its own; the risk is divided by the number
+of strata. A stratum with too few labels to prove anything rejects nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.words import hash_words, text_bytes, windows
@@ -108,30 +111,49 @@ def upper_bound(rejected: int, total: int, risk: float) -> float:
     return high
 
 
+def _sequence(bad: Row, rules: tuple[Rule, ...], least_caught: float) -> list[tuple[str, float]]:
+    """The rules worth trying on a stratum with a cutoff for each, those that catch most bad texts first."""
+    found = []
+    for n, rule in enumerate(rules):
+        caught = [bad[f"r{n}_{i}"] for i in range(len(rule.cutoffs))]
+        if max(caught) >= max(1, least_caught * bad["total"]):
+            enough = [i for i, c in enumerate(caught) if c >= 0.9 * max(caught)]
+            mildest = max(enough, key=lambda i: rule.cutoffs[i])
+            found.append((caught[mildest], rule.name, rule.cutoffs[mildest]))
+    return [(name, cutoff) for _, name, cutoff in sorted(found, key=lambda f: (-f[0], f[1]))]
+
+
 def choose_cutoffs(
-    labelled: DataFrame, rules: tuple[Rule, ...] = RULES, most_rejected: float = 0.01, risk: float = 0.05
+    labelled: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    most_rejected: float = 0.01,
+    risk: float = 0.05,
+    least_caught: float = 0.05,
 ) -> dict[str, dict[str, float]]:
     """Cutoffs by stratum and rule from rows ``stratum, good`` (boolean) with the measures.
 
     All rules together reject at most ``most_rejected`` of the good texts of
-    each stratum, with probability ``1 - risk`` for all strata at once. Of the
-    cutoffs that are proven, the one that rejects most bad texts is taken, and
-    of equal ones the mildest. Only counts leave the cluster.
+    each stratum, with probability ``1 - risk`` for all strata at once. A rule
+    is tried where it catches at least ``least_caught`` of the bad texts, with
+    the mildest cutoff that catches nearly as many as the strictest. Only
+    counts leave the cluster.
     """
-    tries = [(rule, cutoff) for rule in rules for cutoff in rule.cutoffs]
-    over = [F.count_if(F.expr(f"({rule.value}) > {cutoff}D")).alias(f"c{i}") for i, (rule, cutoff) in enumerate(tries)]
-    counts = labelled.groupBy("stratum", "good").agg(F.count("*").alias("total"), *over).collect()
-    good = {r["stratum"]: r for r in counts if r["good"]}
-    bad = {r["stratum"]: r for r in counts if not r["good"]}
-    chosen: dict[str, dict[str, float]] = {}
-    for stratum, row in good.items():
-        best: dict[str, tuple[int, float]] = {}
-        for i, (rule, cutoff) in enumerate(tries):
-            caught = bad[stratum][f"c{i}"] if stratum in bad else 0
-            bound = upper_bound(row[f"c{i}"], row["total"], risk / len(tries) / len(good))
-            if caught and bound <= most_rejected / len(rules):
-                best[rule.name] = max(best.get(rule.name, (0, 0.0)), (caught, cutoff))
-        chosen[stratum] = {name: cutoff for name, (_, cutoff) in best.items()}
+    over = [
+        F.count_if(F.expr(f"({rule.value}) > {cutoff}D")).alias(f"r{n}_{i}")
+        for n, rule in enumerate(rules)
+        for i, cutoff in enumerate(rule.cutoffs)
+    ]
+    bad = labelled.where("not good").groupBy("stratum").agg(F.count("*").alias("total"), *over).collect()
+    sequences = {row["stratum"]: _sequence(row, rules, least_caught) for row in bad}
+    steps = [{s: dict(tried[: n + 1]) for s, tried in sequences.items()} for n in range(len(rules))]
+    rejected = [F.count_if(rejected_by(step, "stratum", rules)).alias(f"s{n}") for n, step in enumerate(steps)]
+    good = labelled.where("good").groupBy("stratum").agg(F.count("*").alias("total"), *rejected).collect()
+    chosen: dict[str, dict[str, float]] = {row["stratum"]: {} for row in good}
+    for row in good:
+        for n, (name, cutoff) in enumerate(sequences.get(row["stratum"], [])):
+            if upper_bound(row[f"s{n}"], row["total"], risk / len(good)) > most_rejected:
+                break
+            chosen[row["stratum"]][name] = cutoff
     return chosen
 
 

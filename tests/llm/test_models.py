@@ -76,6 +76,16 @@ def test_cutoffs_need_proof(spark):
     assert quality_rules.choose_cutoffs(labelled) == {"many": {"symbols": 0.16}, "few": {}}
 
 
+def test_rules_that_reject_good_texts_are_left_out(spark):
+    measures = lambda good, i: (100, 500, 0 if good else 100, 0, 15 if i % 10 < 2 else 0, 10, 5)
+    rows = [("en", good, *measures(good, i)) for i in range(2000) for good in (True, False)]
+    labelled = spark.createDataFrame(rows, ["stratum", "good", *quality_rules.MEASURES])
+    assert quality_rules.choose_cutoffs(labelled) == {"en": {"symbols": 0.16}}
+    assert quality_rules.choose_cutoffs(labelled, most_rejected=0.3) == {"en": {"symbols": 0.16, "repeated_words": 0.1}}
+    assert quality_rules.choose_cutoffs(labelled.where("good")) == {"en": {}}
+    assert quality_rules.choose_cutoffs(labelled.limit(0)) == {}
+
+
 def test_sparse_sites_stay_near_the_prior(spark):
     rows = [("good", "p", True)] * 200 + [("bad", "p", False)] * 200 + [("new", "p", False)] + [(None, None, True)] * 3
     hosts, paths, overall = site_quality.site_posteriors(spark.createDataFrame(rows, "host string, path string, good boolean"), "host", "path")
