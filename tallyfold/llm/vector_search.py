@@ -4,7 +4,9 @@ On a bounded sample of the vectors a graph of nearest neighbours is built and
 cut into parts of equal size with few edges between them. A small classifier
 learns which parts a vector's neighbours are in. It puts every vector into its
 most probable part, and sends every query to the several most probable ones,
-where all vectors are compared with it exactly.
+where all vectors are compared with it exactly. Parts that are too large for
+that are cut again in the same way, each on a sample of its own, so that the
+work for a query doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tallyfold.sources.tables import read_table
 # Vectors, and queries, that one comparing task holds.
 ROWS_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 2_048
+# Sampled vectors that a part is learnt from at least.
+SAMPLE_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -129,6 +133,31 @@ def fit_router(vectors: np.ndarray, parts: int, wanted_recall: float = 0.97, nea
     return Router(layer, bias, min(parts, probes))
 
 
+def fit_inner_routers(placed: DataFrame, rows_per_part: int, sample_rows: int) -> dict[int, Router]:
+    """A router for each ``part`` of ``part, vec, v`` that is worth cutting again.
+
+    Each is learnt in a task of its own, on about ``sample_rows`` vectors of the part.
+    """
+    sizes = placed.groupBy("part").agg(F.count("*").alias("size")).where(f"size >= {2 * rows_per_part}")
+    chosen = F.pmod(F.xxhash64(F.lit("inner"), "vec"), F.lit(1_000_000)) < F.lit(1e6 * sample_rows) / F.col("size")
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(rows.sort_values("vec")["v"].to_numpy())
+        parts = min(int(rows["size"].iloc[0]) // rows_per_part, len(vectors) // SAMPLE_PER_PART)
+        if parts < 2:
+            return pd.DataFrame({"part": [], "layer": [], "bias": [], "probes": []})
+        router = fit_router(vectors, parts)
+        return pd.DataFrame(
+            {"part": rows["part"].iloc[:1], "layer": [router.layer.ravel()], "bias": [router.bias], "probes": [router.probes]}
+        )
+
+    sampled = placed.join(sizes, "part").where(chosen)
+    found = sampled.groupBy("part").applyInPandas(fit, "part int, layer array<double>, bias array<double>, probes int")
+    return {
+        r["part"]: Router(np.reshape(r["layer"], (-1, len(r["bias"]))), np.array(r["bias"]), r["probes"]) for r in found.collect()
+    }
+
+
 def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """``vec, v`` of the vectors that can be compared: filled, finite, not zero, and of the usual length."""
     rows = vectors.select(F.col(vec_id).alias("vec"), F.col(vector).cast("array<double>").alias("v"))
@@ -153,13 +182,15 @@ def nearest(
     id isn't a candidate for it. The score is the inner product in double
     precision; equal scores go to the smaller id. Vectors that are null, zero,
     of another length than most or hold a null or non-finite component take no
-    part. The partitions are learnt on about ``sample_rows`` vectors; a table
-    small enough for one part is searched whole. A part that very many vectors
-    fall into is compared in blocks.
+    part. The partitions are learnt on about ``sample_rows`` vectors, and those
+    inside a large part on as many of its own; a table small enough for one
+    part is searched whole. A part that very many vectors fall into is
+    compared in blocks.
     """
     rows = stored(usable(vectors, vec_id, vector), "vectors")
     wanted = usable(queries, vec_id, vector).where(F.size("v") == F.lit(rows.agg(F.max(F.size("v"))).first()[0]))
-    parts = min(max(1, rows.count() // rows_per_part), sample_rows // 64)
+    count = rows.count()
+    parts = min(max(1, count // rows_per_part), sample_rows // SAMPLE_PER_PART)
     router = None
     if parts > 1:
         sample = bounded_sample(rows, "vec", sample_rows).orderBy("vec").select("v").toPandas()["v"]
@@ -173,6 +204,25 @@ def nearest(
 
     placed = stored(rows.withColumn("part", F.get(ranked("v"), F.lit(0))), "placed-vectors")
     sent = stored(wanted.withColumn("part", F.explode(ranked("v"))), "sent-queries")
+    if count >= 2 * parts * rows_per_part:
+        inner = fit_inner_routers(placed, rows_per_part, sample_rows)
+
+        @F.pandas_udf(ArrayType(IntegerType()))
+        def ranked_inside(part: pd.Series, v: pd.Series) -> pd.Series:
+            places: list = [[0]] * len(v)
+            for number, at in part.groupby(part.to_numpy()).indices.items():
+                if number in inner:
+                    for i, found in zip(at, inner[number].ranked(np.stack(v.iloc[at].to_numpy()))):
+                        places[i] = found
+            return pd.Series(places)
+
+        most = sample_rows // SAMPLE_PER_PART + 1
+        placed = placed.withColumn("inner", F.get(ranked_inside("part", "v"), F.lit(0)))
+        sent = sent.withColumn("inner", F.explode(ranked_inside("part", "v")))
+        placed, sent = (
+            stored(rows.withColumn("part", F.col("part") * most + F.col("inner")).drop("inner"), name)
+            for rows, name in ((placed, "vectors-placed-inside"), (sent, "queries-sent-inside"))
+        )
     blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("row_blocks"))
     blocks = blocks.join(sent.groupBy("part").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("query_blocks")), "part")
     row_block, query_block = F.expr("pmod(xxhash64(vec), row_blocks)"), F.expr("pmod(xxhash64(vec), query_blocks)")

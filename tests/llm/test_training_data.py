@@ -161,12 +161,14 @@ def test_nearest_in_a_small_table(spark):
     assert {q: [x[i] for i in sorted(x)] for q, x in found.items()} == plain_nearest(rows, {0, 20, 40, 60, 80}, 20)
 
 
-def test_learned_partitions_find_nine_in_ten(spark):
+# The second case has more vectors than its parts should hold, so parts are cut again.
+@pytest.mark.parametrize("rows_per_part, sample_rows", [(250, 1500), (100, 640)])
+def test_learned_partitions_find_nine_in_ten(spark, rows_per_part, sample_rows):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
     rows = [(i, [float(x) for x in centres[i % 12] + 0.5 * rng.normal(size=16)]) for i in range(3000)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    found = vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=10, rows_per_part=250, sample_rows=1500).collect()
+    found = vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=10, rows_per_part=rows_per_part, sample_rows=sample_rows).collect()
     exact = plain_nearest(rows, {r["query_id"] for r in found}, 10)
     assert len(exact) == 60
     assert sum(r["vec_id"] in exact[r["query_id"]] for r in found) >= 0.9 * 600
