@@ -51,8 +51,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _neighbours(vectors: np.ndarray, count: int) -> np.ndarray:
     """Row numbers of the ``count`` other vectors with the largest inner product."""
     found = []
-    for start in range(0, len(vectors), 512):
-        scores = vectors[start : start + 512] @ vectors.T
+    for start in range(0, len(vectors), 128):
+        scores = vectors[start : start + 128] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
@@ -193,8 +193,8 @@ def nearest(
     parts = min(max(1, count // rows_per_part), sample_rows // SAMPLE_PER_PART)
     router = None
     if parts > 1:
-        sample = bounded_sample(rows, "vec", sample_rows).orderBy("vec").select("v").toPandas()["v"]
-        router = fit_router(np.stack(sample.to_numpy()), parts)
+        sample = bounded_sample(rows, "vec", sample_rows).orderBy("vec").select("v").toArrow()["v"].combine_chunks()
+        router = fit_router(sample.flatten().to_numpy().reshape(len(sample), -1), parts)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def ranked(v: pd.Series) -> pd.Series:
