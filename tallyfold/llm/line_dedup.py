@@ -5,15 +5,20 @@ shingles, grouped into bands, bring similar lines together; the Jaccard
 similarity of a pair's shingles is then computed exactly, and a distributed
 union-find keeps the first line of each class of similar lines.
 
-Everything runs as DataFrame operations. Equal lines have one signature, and a
-band that many lines share links them to one of them, never to each other.
-Texts are read again where lines are needed, so that mostly hashes are moved.
+Everything runs as DataFrame operations. Equal lines have one signature. The
+lines that share a band are first compared with one of them only. Just where
+that leaves them in several classes, as with lines that have a long common part
+and differ in the rest, they are compared with a few more, and then all lines
+across the classes that still remain, in blocks of bounded size. Texts are read again where lines are needed, so that mostly
+hashes are moved.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +33,10 @@ POSITIONS_PER_ROW = 4
 # Of lines that are similar enough, about one in a hundred agrees on fewer.
 SKETCHED = 8
 LEAST_AGREEING = 4
+# Shingle positions that the lines of one compared block have together (more only where one line has more).
+BLOCK_POSITIONS = 50_000
+# Further lines of a band that its others are compared with before all are. They join most of what belongs together.
+MORE_CENTRES = 4
 
 
 @dataclass(frozen=True)
@@ -54,7 +63,7 @@ def _shingle(position: str, length: int) -> str:
 
 
 def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """``key`` and the MinHash values ``m0, m1, ...`` of each different line.
+    """``key``, the number of shingle ``positions`` and the MinHash values ``m0, m1, ...`` of each different line.
 
     Shingles are hashed once. Each MinHash value is the smallest hash after
     flipping a fixed random set of bits, which orders the hashes anew.
@@ -66,6 +75,7 @@ def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
     starts = chars.select("key", "chars", "last", F.explode(F.expr(f"sequence(0, last, {POSITIONS_PER_ROW})")).alias("at"))
     hashes = starts.select(
         "key",
+        "last",
         *(
             F.expr(f"if(at + {i} <= last, {_shingle(f'at + {i}', rule.shingle)}, null)").alias(f"h{i}")
             for i in range(POSITIONS_PER_ROW)
@@ -75,7 +85,7 @@ def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
         F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(flip)) for i in range(POSITIONS_PER_ROW)))).alias(f"m{n}")
         for n, flip in enumerate(flips)
     ]
-    return hashes.groupBy("key").agg(*lowest)
+    return hashes.groupBy("key").agg((F.max("last") + 1).alias("positions"), *lowest)
 
 
 def _agreeing(one: Column, other: Column) -> Column:
@@ -85,10 +95,13 @@ def _agreeing(one: Column, other: Column) -> Column:
     return sum((F.when(b == 0, 1).otherwise(0) for b in bytes_apart), F.lit(0))
 
 
-def _candidates(signatures: DataFrame, rule: LineRule) -> DataFrame:
-    """Pairs ``a, b`` of line numbers (hashed keys) that share a band and agree on enough MinHash values.
+def _members(signatures: DataFrame, rule: LineRule) -> DataFrame:
+    """``band, centre, number, near_centre, sketch, positions`` of the lines that share a band with others.
 
-    Each band links its lines to the one with the smallest number.
+    Lines are numbered by their hashed keys. A band's centre is the line with
+    the smallest number, and has no row of its own. ``near_centre`` tells
+    whether the two agree on enough MinHash values to be compared. Where a
+    band has only two lines, these are left out if they don't.
     """
     bands = F.array(
         *(F.xxhash64(F.lit(b), *(f"m{b * rule.rows + r}" for r in range(rule.rows))) for b in range(rule.bands))
@@ -97,36 +110,128 @@ def _candidates(signatures: DataFrame, rule: LineRule) -> DataFrame:
     sketch = parts[0]
     for part in parts[1:]:
         sketch = sketch.bitwiseOR(part)
-    keyed = signatures.select(F.xxhash64("key").alias("b"), sketch.alias("sketch"), F.explode(bands).alias("band"))
+    keyed = signatures.select(
+        F.xxhash64("key").alias("number"), sketch.alias("sketch"), "positions", F.explode(bands).alias("band")
+    )
     shared = keyed.groupBy("band").agg(
-        F.min("b").alias("a"), F.max("b").alias("last"), F.min_by("sketch", "b").alias("sketch_a")
+        F.min("number").alias("centre"), F.count("*").alias("lines"), F.min_by("sketch", "number").alias("central_sketch")
     )
-    pairs = keyed.join(shared.where("a != last").drop("last"), "band").where("a != b")
-    return pairs.where(_agreeing(F.col("sketch"), F.col("sketch_a")) >= LEAST_AGREEING).select("a", "b").distinct()
+    near = _agreeing(F.col("sketch"), F.col("central_sketch")) >= LEAST_AGREEING
+    members = keyed.join(shared.where("lines > 1"), "band").where("number != centre").withColumn("near_centre", near)
+    return members.where("near_centre or lines > 2").select("band", "centre", "number", "near_centre", "sketch", "positions")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Keys ``a, b`` of the pairs whose shingle sets reach the similarity, computed exactly."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-    texts = lines.select(F.xxhash64("key").alias("number"), "key", "line").join(involved, "number", "left_semi")
-    texts = stored(texts.dropDuplicates(["key"]), "candidate-lines")
+def _shingles(line: str, rule: LineRule) -> Column:
+    """The set of a line's shingles, as hashes."""
+    last = f"greatest(0, length({line}) - {rule.shingle})"
+    each = _shingle("i", rule.shingle)
+    chars = f"array(encode({line}, 'UTF-32'))"
+    return F.expr(f"array_distinct(flatten(transform({chars}, chars -> transform(sequence(0, {last}), i -> {each}))))")
+
+
+def _similar(one: str, other: str, rule: LineRule) -> Column:
+    """Whether two sets of shingles reach the similarity, computed exactly."""
+    common = F.size(F.array_intersect(one, other))
+    return common >= rule.similarity * (F.size(one) + F.size(other) - common)
+
+
+def _links(pairs: DataFrame, texts: DataFrame, held: str, shingles: Callable[[str], Column], rule: LineRule) -> DataFrame:
+    """Keys ``a, b`` of the similar lines among pairs ``centre, number``; ``shingles`` makes a set of the column ``held``."""
 
     def side(name: str) -> DataFrame:
-        return texts.select(F.col("number").alias(name), F.col("key").alias(f"key_{name}"), F.col("line").alias(f"line_{name}"))
+        return texts.select(F.col("number").alias(name), F.col("key").alias(f"key_{name}"), F.col(held).alias(f"held_{name}"))
+
+    both = pairs.distinct().join(side("centre"), "centre").join(side("number"), "number").select(
+        F.col("key_centre").alias("a"),
+        F.col("key_number").alias("b"),
+        shingles("held_centre").alias("set_a"),
+        shingles("held_number").alias("set_b"),
+    )
+    return both.where(_similar("set_a", "set_b", rule)).select("a", "b")
 
-    def shingles(name: str) -> Column:
-        chars = f"encode(line_{name}, 'UTF-32')"
-        last = f"greatest(0, length(line_{name}) - {rule.shingle})"
-        each = _shingle("i", rule.shingle)
-        return F.expr(f"array_distinct(flatten(transform(array({chars}), chars -> transform(sequence(0, {last}), i -> {each}))))")
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "key_a", "key_b", shingles("a").alias("set_a"), shingles("b").alias("set_b")
+def _unsettled(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``band, number, sketch, positions, class`` of the lines in bands that hold several classes.
+
+    Bands with the same lines are treated once.
+    """
+    known = texts.select("number", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
+    known = known.select("number", F.coalesce("component", "key").alias("class"))
+    placed = members.select("band", "number", "sketch", "positions").join(known, "number")
+    bands = placed.withColumn("class_no", F.xxhash64("class")).groupBy("band").agg(
+        F.min("class_no").alias("low"),
+        F.max("class_no").alias("high"),
+        F.count("*").alias("lines"),
+        F.bit_xor("number").alias("same"),
+        F.bit_xor(F.xxhash64("number")).alias("same_too"),
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    sized = both.select("key_a", "key_b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
-    similar = F.col("common") >= rule.similarity * (F.col("sizes") - F.col("common"))
-    return sized.where(similar).select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+    bands = bands.where("low != high").groupBy("lines", "same", "same_too").agg(F.min("band").alias("band"))
+    return stored(placed.join(bands.select("band"), "band", "left_semi"), "unsettled-lines")
+
+
+def _further_pairs(unsettled: DataFrame) -> DataFrame:
+    """Pairs ``centre, number`` of each line and a few others of its band that are in other classes."""
+    picks = [F.min_by("number", F.xxhash64(F.lit(i), "number")) for i in range(MORE_CENTRES)]
+    centres = unsettled.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centres"))
+    centres = centres.select("band", F.explode("centres").alias("number")).join(unsettled, ["band", "number"])
+    centres = centres.select("band", *(F.col(c).alias(f"central_{c}") for c in ("number", "sketch", "class")))
+    near = _agreeing(F.col("sketch"), F.col("central_sketch")) >= LEAST_AGREEING
+    pairs = unsettled.join(centres, "band").where(near & (F.col("class") != F.col("central_class")))
+    return pairs.select(F.col("central_number").alias("centre"), "number")
+
+
+def _links_across(unsettled: DataFrame, sets: DataFrame, rule: LineRule) -> DataFrame:
+    """Pairs ``a, b`` of classes that hold similar lines of one band.
+
+    A large band is cut into parts, and each unit holds two of them. Only
+    lines that agree with one of another class in their unit on enough
+    MinHash values are compared exactly.
+    """
+    parts = unsettled.groupBy("band").agg(F.ceil(F.sum("positions") / BLOCK_POSITIONS).alias("parts"))
+    cut = unsettled.join(parts, "band").select(
+        "band",
+        "number",
+        "sketch",
+        "class",
+        F.expr("pmod(xxhash64(number), parts)").alias("own"),
+        F.explode(F.expr("sequence(0, parts - 1)")).alias("partner"),
+    )
+    unit = F.xxhash64("band", F.least("own", "partner"), F.greatest("own", "partner")).alias("unit")
+    units = cut.select(unit, (F.col("own") == F.col("partner")).alias("whole"), "own", "number", "class", "sketch")
+    units = stored(units, "line-units")
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(c).alias(f"other_{c}") for c in rows.columns))
+
+    near = F.expr("unit = other_unit and class != other_class and (whole or own != other_own)") & (
+        _agreeing(F.col("sketch"), F.col("other_sketch")) >= LEAST_AGREEING
+    )
+    left = stored(units.join(others(units), near, "left_semi"), "near-lines")
+    compared = left.join(sets.select("number", "shingles"), "number")
+    similar = near & F.expr("number < other_number") & _similar("shingles", "other_shingles", rule)
+    links = compared.join(others(compared), similar)
+    return links.select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct()
+
+
+def _classes(members: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """``node, component``: the class of every line (key) that is similar to another one."""
+    involved = members.select(F.explode(F.array("centre", "number")).alias("number")).distinct()
+    texts = lines.select(F.xxhash64("key").alias("number"), "key", "line").join(involved, "number", "left_semi")
+    texts = stored(texts.dropDuplicates(["key"]), "candidate-lines")
+
+    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return classes
+        return connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+    central = members.where("near_centre").select("centre", "number")
+    classes = connected_components(stored(_links(central, texts, "line", partial(_shingles, rule=rule), rule), "line-links"))
+    unsettled = _unsettled(members, classes, texts)
+    sets = texts.join(unsettled.select("number").distinct(), "number", "left_semi")
+    sets = stored(sets.select("number", "key", _shingles("line", rule).alias("shingles")), "line-shingles")
+    further = _links(_further_pairs(unsettled), sets, "shingles", F.col, rule)
+    classes = joined(classes, stored(further, "further-links"))
+    return joined(classes, stored(_links_across(_unsettled(unsettled, classes, sets), sets, rule), "class-links"))
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,8 +242,8 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "
     repeats. Outer white space makes no difference.
     """
     lines = _lines(docs, doc_id, text, rule)
-    pairs = stored(_candidates(_signatures(lines, rule), rule), "line-pairs")
-    classes = connected_components(stored(_similar(pairs, lines, rule), "line-links"))
+    members = stored(_members(_signatures(lines, rule), rule), "line-bands")
+    classes = _classes(members, lines, rule)
     places = stored(lines.select("key", "doc", "line_no"), "line-places")
     classed = places.join(classes.withColumnRenamed("node", "key"), "key", "left")
     classed = classed.select(F.coalesce("component", "key").alias("component"), "doc", "line_no")

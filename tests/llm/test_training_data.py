@@ -74,6 +74,25 @@ def test_repeated_lines(spark):
     }
 
 
+def framed_lines(lines: int, pairs: int) -> list[str]:
+    """Made-up footer lines with one long common part, about 0.75 similar; the first ``pairs`` have a near copy at the end."""
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    frame = word(130)
+    found = [f"{frame}{word(20)}" for _ in range(lines)]
+    return found + [f"{line[:-3]}{word(3)}" for line in found[:pairs]]
+
+
+def test_similar_lines_among_many_with_a_common_part(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_POSITIONS", 2_000)
+    texts = framed_lines(120, 30)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = [{t[i : i + 8] for i in range(len(t) - 7)} for t in texts]
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert [(a, b) for b in range(150) for a in range(b) if alike(a, b)] == [(i, 120 + i) for i in range(30)]
+    assert {r["doc"] for r in line_dedup.repeated_lines(docs).collect()} == set(range(120, 150))
+
+
 def test_line_deduplication_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(docs).collect() == []
