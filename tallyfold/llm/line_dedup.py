@@ -51,9 +51,9 @@ class LineRule:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> DataFrame:
-    """``doc, line_no, line, key`` of every line that is long enough, without outer spaces."""
+    """``doc, line_no, line, key`` of every line that is long enough, in lower case and without outer spaces."""
     split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
-    lines = split.select("doc", "line_no", F.trim("raw", F.lit(" \t\r")).alias("line"))
+    lines = split.select("doc", "line_no", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("line"))
     return lines.where(F.length("line") >= rule.least_chars).withColumn("key", F.unhex(F.md5("line")))
 
 
@@ -239,7 +239,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "
 
     Earlier means a smaller document id, then a smaller line number (from 0).
     Shorter lines than ``rule.least_chars`` and blank ones never count as
-    repeats. Outer white space makes no difference.
+    repeats. Letter case and outer white space make no difference.
     """
     lines = _lines(docs, doc_id, text, rule)
     members = stored(_members(_signatures(lines, rule), rule), "line-bands")

@@ -93,6 +93,11 @@ def test_similar_lines_among_many_with_a_common_part(spark, monkeypatch):
     assert {r["doc"] for r in line_dedup.repeated_lines(docs).collect()} == set(range(120, 150))
 
 
+def test_letter_case_makes_no_difference_to_repeated_lines(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved, école."), (2, "ALL RIGHTS RESERVED, ÉCOLE.")], "doc_id bigint, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]
+
+
 def test_line_deduplication_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(docs).collect() == []
