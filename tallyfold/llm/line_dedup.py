@@ -41,20 +41,25 @@ MORE_CENTRES = 4
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines of at least ``least_chars`` characters repeat if their shingles' similarity reaches ``similarity``."""
+    """Lines of at least ``least_chars`` characters repeat if their shingles' similarity reaches ``similarity``.
+
+    Shorter ones repeat only if they are equal, from ``least_bytes`` bytes of
+    UTF-8 on: scripts with more bytes a character say more in each.
+    """
 
     shingle: int = 8
     similarity: float = 0.8
     bands: int = 5
     rows: int = 3
     least_chars: int = 16
+    least_bytes: int = 12
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> DataFrame:
     """``doc, line_no, line, key`` of every line that is long enough, in lower case and without outer spaces."""
     split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
     lines = split.select("doc", "line_no", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("line"))
-    return lines.where(F.length("line") >= rule.least_chars).withColumn("key", F.unhex(F.md5("line")))
+    return lines.where(F.octet_length("line") >= rule.least_bytes).withColumn("key", F.unhex(F.md5("line")))
 
 
 def _shingle(position: str, length: int) -> str:
@@ -238,11 +243,11 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "
     """``doc, line_no`` of every line that repeats an earlier one, exactly or nearly.
 
     Earlier means a smaller document id, then a smaller line number (from 0).
-    Shorter lines than ``rule.least_chars`` and blank ones never count as
-    repeats. Letter case and outer white space make no difference.
+    Lines of fewer than ``rule.least_chars`` characters count only if they are
+    equal, those of fewer than ``rule.least_bytes`` bytes and blank ones never. Letter case and outer white space make no difference.
     """
     lines = _lines(docs, doc_id, text, rule)
-    members = stored(_members(_signatures(lines, rule), rule), "line-bands")
+    members = stored(_members(_signatures(lines.where(F.length("line") >= rule.least_chars), rule), rule), "line-bands")
     classes = _classes(members, lines, rule)
     places = stored(lines.select("key", "doc", "line_no"), "line-places")
     classed = places.join(classes.withColumnRenamed("node", "key"), "key", "left")

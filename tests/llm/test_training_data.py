@@ -98,6 +98,12 @@ def test_letter_case_makes_no_difference_to_repeated_lines(spark):
     assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(2, 0)]
 
 
+def test_short_lines_repeat_only_if_they_are_equal(spark):
+    text = "Subscribe now\n版权所有，违者必究\nitem number 1{}\nreturn"
+    docs = spark.createDataFrame([(1, text.format("")), (2, text.format("2"))], "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in line_dedup.repeated_lines(docs).collect()) == [(2, 0), (2, 1)]
+
+
 def test_line_deduplication_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert line_dedup.drop_repeated_lines(docs).collect() == []
