@@ -30,9 +30,9 @@ from tallyfold.sources.tables import read_table
 # Shingle positions that one row of the signature step covers.
 POSITIONS_PER_ROW = 4
 # MinHash values of which eight bits each go into a line's sketch, and how many must agree in a candidate pair.
-# Of lines that are similar enough, about one in a hundred agrees on fewer.
+# Of lines that are similar enough, about one in ten thousand agrees on fewer.
 SKETCHED = 8
-LEAST_AGREEING = 4
+LEAST_AGREEING = 2
 # Shingle positions that the lines of one compared block have together (more only where one line has more).
 BLOCK_POSITIONS = 50_000
 # Further lines of a band that its others are compared with before all are. They join most of what belongs together.
