@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.samples import bounded_sample, crc_fold
+from tallyfold.llm.samples import crc_fold, sample_by_label
 from tallyfold.llm.words import text_bytes
 from tallyfold.sources.tables import read_table
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
 LENGTHS = (2, 3, 4)
+# Rows of each language that the training sample has at least, or all if there are fewer.
+LEAST_ROWS = 50
 # Characters that are turned into subwords at once, which bounds memory for very long texts.
 PIECE_CHARS = 1 << 19
 _LETTER = re.compile(r"[^\W\d_]")
@@ -82,10 +84,12 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def fit(texts: DataFrame, sample_rows: int = 3_000, dimensions: int = 16, epochs: int = 12, seed: int = 7) -> LanguageModel:
     """Train on about ``sample_rows`` of the rows ``doc, text, lang``; null texts and languages are left out.
 
+    Rare languages add up to ``LEAST_ROWS`` rows each, so that they are learnt too.
+
     What reaches the session's own process is bounded: a table of bucket
     counts for each sampled text, never larger than the number of buckets.
     """
-    rows = bounded_sample(texts.where("lang is not null and text is not null"), "doc", sample_rows)
+    rows = sample_by_label(texts.where("lang is not null and text is not null"), "doc", "lang", sample_rows, LEAST_ROWS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -99,3 +99,12 @@ def test_quality_separates_labelled_documents(spark, larger_dir):
     found = site_quality.document_quality(spark, larger_dir).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
     means = {r["label"]: r["mean"] for r in found.groupBy("label").agg(F.avg("quality").alias("mean")).collect()}
     assert means[1] > 0.9 and means[0] < 0.6
+
+
+def test_a_rare_language_is_learnt_from_a_large_table(spark):
+    """The texts are made up."""
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(4_000)]
+    rows += [(4_000 + i, f"кошка и собака номер {i}", "ru") for i in range(10)]
+    model = language.fit(spark.createDataFrame(rows, "doc bigint, text string, lang string"), sample_rows=60)
+    assert model.languages == ("en", "ru")
+    assert model.predict("собака и кошка")[0] == "ru"
