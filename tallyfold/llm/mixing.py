@@ -154,19 +154,32 @@ def mix_documents(
     return sized.select("doc", "size", "source_size", "target"), pieces
 
 
-def mixed_texts(docs: DataFrame, mix: Mix = Mix(), seed: int = 1, doc_id: str = "doc_id", **columns: str) -> DataFrame:
+def first_words(text: Column, words: Column) -> Column:
+    """The text up to the end of its ``words``-th word, with its white space."""
+    each = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.array_join(F.slice(each, F.lit(1), words.cast("int")), "")
+
+
+def mixed_texts(
+    docs: DataFrame, mix: Mix = Mix(), seed: int = 1, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
     """The rows of ``docs`` in the order of the mix, once for each pass that takes a document.
 
-    A document that the end of its source's target cuts is kept whole if at
-    least half of it is taken, and left out of that pass otherwise.
+    Where the end of its source's target cuts a document, its text ends there
+    too in that pass.
     """
-    sizes, pieces = mix_documents(docs, mix, seed, doc_id, **columns)
+    sizes, pieces = mix_documents(docs, mix, seed, doc_id, text, source)
     uses = pieces.groupBy("doc", "pass").agg(F.min(F.struct("slot", "start")).alias("place"), F.sum("words").alias("taken"))
-    uses = uses.join(sizes.select("doc", "size"), "doc").where("2 * taken >= size")
-    uses = uses.select(F.col("doc").alias("mixed_doc"), F.col("place.slot").alias("mix_slot"))
+    uses = uses.join(sizes.select("doc", "size"), "doc")
+    uses = uses.select(
+        F.col("doc").alias("mixed_doc"),
+        F.col("place.slot").alias("mix_slot"),
+        F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("mix_words"),
+    )
     mixed = docs.join(uses, F.col(doc_id) == F.col("mixed_doc"))
     ordered = mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mixed_doc")
-    return ordered.select(*(docs[c] for c in docs.columns))
+    cut = F.when(F.col("mix_words").isNull(), docs[text]).otherwise(first_words(docs[text], F.col("mix_words")))
+    return ordered.select(*(cut.alias(c) if c == text else docs[c] for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -202,3 +202,18 @@ def test_learned_partitions_find_nine_in_ten(spark, rows_per_part, sample_rows):
     exact = plain_nearest(rows, {r["query_id"] for r in found}, 10)
     assert len(exact) == 60
     assert sum(r["vec_id"] in exact[r["query_id"]] for r in found) >= 0.9 * 600
+
+
+def test_mixed_texts_reach_their_targets_with_long_documents(spark):
+    long = " \n" + " ".join(f"w{i}" for i in range(9_000)) + " "
+    rows = [(1, long, "a"), (2, "only few\twords ", "a"), (3, long, "b"), (4, long, "c"), (5, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = mixing.Mix(weights=(5, 2, 3), total=0.4, most_passes=2)
+    sizes, _ = mixing.mix_documents(docs, mix)
+    targets = {r["doc"]: round(r["target"]) for r in sizes.collect()}
+    mixed = mixing.mixed_texts(docs, mix).collect()
+    taken = defaultdict(int)
+    for row in mixed:
+        assert dict((d, t) for d, t, _ in rows)[row["doc_id"]].startswith(row["text"])
+        taken[row["source"]] += len(row["text"].split())
+    assert taken == {"a": targets[1], "b": targets[3], "c": targets[4]}
