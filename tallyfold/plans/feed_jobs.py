@@ -18,7 +18,7 @@ from tallyfold.plans.quote_jobs import max_price_text
 from tallyfold.plans.workspace import fresh_path, materialize, stored
 from tallyfold.sources.quotes import dedupe_lines, invalid_lines, tagged_lines, valid_line_fields, validate
 from tallyfold.sources.sinks import read_lines, write_key_values
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_table, table_path
 
 VERSION = ("source_file", "file_time")
 LINE_COLUMNS = ("source_file", "file_time", "line_no")
@@ -129,12 +129,18 @@ def yearly_max_high_valid_from_lines(lines: DataFrame) -> DataFrame:
 def yearly_max_high_valid(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Strict yearly maximum high made to run on dirty feeds: invalid lines are quarantined.
 
-    Writes ``key<TAB>{maxPrice=...}`` lines in key order to ``out``.
+    Writes ``key<TAB>{maxPrice=...}`` lines in key order to ``out``, replacing
+    an earlier report there.
     """
     lines = quote_lines(spark, tables_dir)
     invalid_lines(lines).write.mode("errorifexists").parquet(fresh_path(spark, "quarantine"))
-    result = materialize(yearly_max_high_valid_from_lines(lines)).orderBy("key")
-    write_key_values(result, out or fresh_path(spark, "yearly-max-high-valid"), "key", max_price_text())
+    return _write_high_report(yearly_max_high_valid_from_lines(lines), out or fresh_path(spark, "yearly-max-high-valid"), tables_dir)
+
+
+def _write_high_report(result: DataFrame, out: str, tables_dir: str) -> DataFrame:
+    """Write ``key, max_price`` rows computed from the folder's quote lines as a report in key order; return them."""
+    result = materialize(result).orderBy("key")
+    write_key_values(result, out, "key", max_price_text(), inputs=[table_path(tables_dir, "quote_lines")])
     return result
 
 
@@ -212,6 +218,5 @@ def quote_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_key_value(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the valid-lines yearly high report and read back its lines, ``key<TAB>{maxPrice=...}``."""
     out = out or fresh_path(spark, "key-value-report")
-    result = materialize(yearly_max_high_valid_from_lines(quote_lines(spark, tables_dir))).orderBy("key")
-    write_key_values(result, out, "key", max_price_text())
+    _write_high_report(yearly_max_high_valid_from_lines(quote_lines(spark, tables_dir)), out, tables_dir)
     return read_lines(spark, out)

@@ -9,8 +9,8 @@ from tallyfold.operators import similarity, sketches
 from tallyfold.operators import text as T
 from tallyfold.plans.workspace import fresh_path, materialize, shared_dir
 from tallyfold.sources.documents import scan_documents as scan
-from tallyfold.sources.sinks import write_lines
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.reports import replace_report
+from tallyfold.sources.tables import read_table, table_path
 
 
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +34,10 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write ``word -> count`` lines in word order as the current report at ``out``; return the lines."""
+    """Write ``word -> count`` lines in word order to ``out``, replacing an earlier report there; return the lines."""
     lines = materialize(T.word_count_report_lines(T.word_count(text_files(spark, tables_dir), ordered=False)))
     out = out or fresh_path(spark, "word-count-report")
-    write_lines(lines, out)
+    replace_report(lines, out, [table_path(tables_dir, "text_files")])
     return lines
 
 

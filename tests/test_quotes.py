@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyfold.functions.quotes import WIDE_COLUMNS
@@ -16,6 +15,7 @@ from tallyfold.plans.catalog_jobs import load_forex_lines
 from tallyfold.plans.feed_jobs import yearly_max_high_valid_from_lines
 from tallyfold.sources import catalog
 from tallyfold.sources.quotes import parse_lenient, validate
+from tallyfold.sources.reports import NotAReport
 from tallyfold.sources.sinks import write_delimited, write_key_values
 
 # Made-up quote lines spanning year ends; the blocks of row 2 fall in different years,
@@ -71,13 +71,14 @@ def test_strict_job_accepts_lines_it_can_read(spark, variant):
     assert {r.key: r.max_price for r in rows} == {f"{s}_{y}": v[0] for (s, y), v in EXPECTED.items()}
 
 
-def test_strict_report_is_written_where_asked_and_never_over_something(spark, scratch):
+def test_strict_report_is_written_where_asked_and_replaces_only_reports(spark, scratch):
     out, source = os.path.join(scratch, "report"), write_input(scratch)
     quote_jobs.run_yearly_max_high(spark, source, out)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines[0] == "EURGBP_2018\t{maxPrice=0.8995}" and len(lines) == 6
-    for taken in (out, source[0]):
-        with pytest.raises(AnalysisException):
+    quote_jobs.run_yearly_max_high(spark, source, out)
+    for taken in (scratch, source[0]):
+        with pytest.raises(NotAReport):
             quote_jobs.run_yearly_max_high(spark, source, taken)
     assert [r.value for r in spark.read.text(out).collect()] == lines
     assert spark.read.text(source[0]).count() == len(ROWS)
@@ -175,7 +176,7 @@ def test_key_value_sink_refuses_to_overwrite_its_input(spark, scratch):
     src = os.path.join(scratch, "kv")
     spark.createDataFrame([("a", 1)], "key string, v int").write.parquet(src)
     df = spark.read.parquet(src)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(NotAReport):
         write_key_values(df, src, "key", F.col("v").cast("string"))
 
 
