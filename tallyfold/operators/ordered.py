@@ -94,3 +94,24 @@ def running_max(df: DataFrame, partition: Sequence[str], segment: Column, order:
     carry = seg_max.select(*part, "_seg", F.max("_m").over(before).alias("_prev"))
     joined = local.join(carry, [*part, "_seg"])
     return joined.withColumn(name, F.greatest("_run", "_prev")).drop("_run", "_prev", "_seg")
+
+
+def carry_forward(df: DataFrame, partition: Sequence[str], segment: Column, order: str,
+                  values: Sequence[str]) -> DataFrame:
+    """Fill nulls in ``values`` with the last non-null value before them in ``partition`` by ``order``.
+
+    Gaps are filled within each segment; what is still missing comes from the
+    last value known at the end of an earlier segment. ``order`` must be
+    unique within a partition.
+    """
+    part = list(partition)
+    base = df.withColumn("_seg", segment)
+    upto = Window.partitionBy(*part, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*part).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    ends = base.groupBy(*part, "_seg").agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_end_{v}") for v in values])
+    carry = ends.select(*part, "_seg", *[F.last(f"_end_{v}", ignorenulls=True).over(before).alias(f"_carry_{v}") for v in values])
+    filled = base.select("*", *[F.last(v, ignorenulls=True).over(upto).alias(f"_last_{v}") for v in values])
+    joined = filled.join(carry, [*part, "_seg"])
+    known = {v: F.coalesce(f"_last_{v}", f"_carry_{v}") for v in values}
+    return joined.select(*[known[c].alias(c) if c in known else F.col(c) for c in df.columns])

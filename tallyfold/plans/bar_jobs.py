@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators import bars as B
-from tallyfold.operators import learn, series, sketches
+from tallyfold.operators import clock, learn, series, sketches
 from tallyfold.plans.feed_jobs import current_bars, stored_current_bars
 from tallyfold.plans.workspace import stored
 
@@ -75,6 +75,16 @@ def price_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.price_jump_alerts(stored_current_bars(spark, tables_dir))
 
 
+def aligned_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest known close of every instrument at each minute in which any has a bar."""
+    return clock.aligned_closes(current_bars(spark, tables_dir))
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving-average crossover trading on the minute bars, for nine pairs of window lengths, against holding."""
+    return clock.crossover_backtest(stored_current_bars(spark, tables_dir))
+
+
 def cross_rate_gbpusd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GBPUSD derived from EURUSD / EURGBP at every minute both have a bar."""
     return B.cross_rate(current_bars(spark, tables_dir))

@@ -75,10 +75,10 @@ def strict_high_records(lines: DataFrame, symbols: Sequence[str] = ("EURUSD", "E
     return lines.select(F.inline(F.array(*records)))
 
 
-_DATE = "[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}"
-_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]"
-_PRICE = "[0-9]+\\.[0-9]+"
-_VOLUME = "[0-9]+"
+DATE = "[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}"
+TIME = "([01][0-9]|2[0-3]):[0-5][0-9]"
+PRICE = "[0-9]+\\.[0-9]+"
+VOLUME = "[0-9]+"
 
 
 def _all_match(values: list[Column], pattern: str) -> Column:
@@ -87,7 +87,7 @@ def _all_match(values: list[Column], pattern: str) -> Column:
     return joined.rlike("^" + "\\|".join([pattern] * len(values)) + "\\z")
 
 
-def _real_date(date: Column) -> Column:
+def real_date(date: Column) -> Column:
     """A well-formed ``yyyy.MM.dd`` text is a real calendar date (checked arithmetically)."""
     y, m, d = (F.substring(date, i, n).cast("int") for i, n in ((1, 4), (6, 2), (9, 2)))
     month_end = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
@@ -108,10 +108,10 @@ def _reason_from_fields(fields: Column) -> Column:
     fields_ok = (n == q.LINE_FIELDS) | ((n == q.LINE_FIELDS + 1) & (F.element_at(fields, -1) == F.lit("")))
     bases = [b * q.BLOCK_WIDTH for b in range(3)]
     dates = [q.field(fields, b) for b in bases]
-    date_ok = _all_match(dates, _DATE) & _real_date(dates[0]) & _real_date(dates[1]) & _real_date(dates[2])
-    time_ok = _all_match([q.field(fields, b + 1) for b in bases], _TIME)
-    number_ok = _all_match([q.field(fields, b + i) for b in bases for i in range(2, 6)], _PRICE) & _all_match(
-        [q.field(fields, b + 6) for b in bases], _VOLUME)
+    date_ok = _all_match(dates, DATE) & real_date(dates[0]) & real_date(dates[1]) & real_date(dates[2])
+    time_ok = _all_match([q.field(fields, b + 1) for b in bases], TIME)
+    number_ok = _all_match([q.field(fields, b + i) for b in bases for i in range(2, 6)], PRICE) & _all_match(
+        [q.field(fields, b + 6) for b in bases], VOLUME)
     return (
         F.when((n == 1) & (F.element_at(fields, 1) == F.lit("")), F.lit("blank"))
         .when(~fields_ok, F.lit("fields"))
