@@ -5,37 +5,37 @@ shingles, grouped into bands, bring similar lines together; the Jaccard
 similarity of a pair's shingles is then computed exactly, and a distributed
 union-find keeps the first line of each class of similar lines.
 
-Everything runs as DataFrame operations. Equal lines have one signature. The
-lines that share a band are first compared with one of them only. Just where
-that leaves them in several classes, as with lines that have a long common part
-and differ in the rest, they are compared with a few more, and then all lines
-across the classes that still remain, in blocks of bounded size. Texts are read again where lines are needed, so that mostly
-hashes are moved.
+Everything runs as DataFrame operations. Signatures are computed once and
+stored; later steps work on hashes, and only lines that may be similar to
+another one are read again. The lines that share a band are first compared with
+one of them only. Just where that leaves them in several classes, as with lines
+that have a long common part and differ in the rest, they are compared with a
+few more, and then with all lines of the other classes, in blocks of bounded size. MinHash values and
+lengths rule out most of these pairs before their shingles are compared, and a
+pair is compared in the first band only that it shares.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.components import connected_components
+from tallyfold.llm.marks import marked, marks
 from tallyfold.plans.workspace import stored
 from tallyfold.sources.tables import read_table
 
 # Shingle positions that one row of the signature step covers.
 POSITIONS_PER_ROW = 4
-# MinHash values of which eight bits each go into a line's sketch, and how many must agree in a candidate pair.
-# Of lines that are similar enough, about one in ten thousand agrees on fewer.
-SKETCHED = 8
-LEAST_AGREEING = 2
-# Shingle positions that the lines of one compared block have together (more only where one line has more).
-BLOCK_POSITIONS = 50_000
-# Further lines of a band that its others are compared with before all are. They join most of what belongs together.
+# Of the MinHash values of two lines that share a band, the part that must agree.
+# Of lines that are just similar enough, about one in a thousand agrees on fewer.
+LEAST_AGREEING = 0.45
+# Characters that the lines of one compared block have together (more only where one line has more).
+BLOCK_POSITIONS = 200_000
+# Further lines of a band that its others are compared with before all are.
 MORE_CENTRES = 4
 
 
@@ -55,31 +55,39 @@ class LineRule:
     least_bytes: int = 12
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> DataFrame:
-    """``doc, line_no, line, key`` of every line that is long enough, in lower case and without outer spaces."""
-    split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
-    lines = split.select("doc", "line_no", F.lower(F.trim("raw", F.lit(" \t\r"))).alias("line"))
-    return lines.where(F.octet_length("line") >= rule.least_bytes).withColumn("key", F.unhex(F.md5("line")))
+def _clean(line: str) -> Column:
+    """A line in lower case and without outer spaces: what is compared."""
+    return F.lower(F.trim(line, F.lit(" \t\r")))
 
 
 def _shingle(position: str, length: int) -> str:
     """SQL for the shingle's hash at a position of ``chars``, which holds four bytes for each character."""
-    return f"xxhash64(substring(chars, 4 * ({position}) + 1, {4 * length}))"
+    return f"hash(substring(chars, 4 * ({position}) + 1, {4 * length}))"
+
 
+def _signatures(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> DataFrame:
+    """``doc, line_no, number, check``, shingle ``positions`` and MinHash values ``m0, m1, ...`` of each line.
 
-def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """``key``, the number of shingle ``positions`` and the MinHash values ``m0, m1, ...`` of each different line.
+    ``number`` and ``check`` are hashes that tell lines apart. Lines that are
+    too short to be similar have no positions and no MinHash values.
 
     Shingles are hashed once. Each MinHash value is the smallest hash after
     flipping a fixed random set of bits, which orders the hashes anew.
     """
     rng = random.Random(20_240)
-    flips = [rng.getrandbits(63) for _ in range(rule.bands * rule.rows)]
-    chars = lines.select("key", F.encode("line", "UTF-32").alias("chars"))
-    chars = chars.withColumn("last", F.expr(f"greatest(0, cast(length(chars) / 4 as int) - {rule.shingle})"))
-    starts = chars.select("key", "chars", "last", F.explode(F.expr(f"sequence(0, last, {POSITIONS_PER_ROW})")).alias("at"))
+    flips = [rng.getrandbits(31) for _ in range(rule.bands * rule.rows)]
+    split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
+    lines = split.select("doc", "line_no", _clean("raw").alias("line")).where(F.octet_length("line") >= rule.least_bytes)
+    chars = lines.select(
+        "doc", "line_no", F.xxhash64("line").alias("number"), F.xxhash64(F.lit(1), "line").alias("check"), F.encode("line", "UTF-32").alias("chars")
+    )
+    last = f"if(length(chars) < {4 * rule.least_chars}, -1, greatest(0, cast(length(chars) / 4 as int) - {rule.shingle}))"
+    key = ["doc", "line_no", "number", "check"]
+    starts = chars.withColumn("last", F.expr(last)).select(
+        *key, "chars", "last", F.explode(F.expr(f"sequence(0, greatest(last, 0), {POSITIONS_PER_ROW})")).alias("at")
+    )
     hashes = starts.select(
-        "key",
+        *key,
         "last",
         *(
             F.expr(f"if(at + {i} <= last, {_shingle(f'at + {i}', rule.shingle)}, null)").alias(f"h{i}")
@@ -90,40 +98,48 @@ def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
         F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(flip)) for i in range(POSITIONS_PER_ROW)))).alias(f"m{n}")
         for n, flip in enumerate(flips)
     ]
-    return hashes.groupBy("key").agg((F.max("last") + 1).alias("positions"), *lowest)
+    return hashes.groupBy(*key).agg((F.max("last") + 1).alias("positions"), *lowest)
+
 
+def _values(rule: LineRule) -> list[str]:
+    return [f"m{i}" for i in range(rule.bands * rule.rows)]
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many of the sketches' bytes are equal."""
-    apart = one.bitwiseXOR(other)
-    bytes_apart = (F.shiftrightunsigned(apart, 8 * i).bitwiseAND(F.lit(255)) for i in range(SKETCHED))
-    return sum((F.when(b == 0, 1).otherwise(0) for b in bytes_apart), F.lit(0))
+
+def _band_bits(rule: LineRule) -> int:
+    """A band's lowest bits tell which of a line's bands it is; so many are needed."""
+    return rule.bands.bit_length()
 
 
 def _members(signatures: DataFrame, rule: LineRule) -> DataFrame:
-    """``band, centre, number, near_centre, sketch, positions`` of the lines that share a band with others.
+    """``band, centre, number`` of the lines that share a band with others.
 
-    Lines are numbered by their hashed keys. A band's centre is the line with
-    the smallest number, and has no row of its own. ``near_centre`` tells
-    whether the two agree on enough MinHash values to be compared. Where a
-    band has only two lines, these are left out if they don't.
+    A band's centre is the line with the smallest number, and has no row of its own.
     """
-    bands = F.array(
-        *(F.xxhash64(F.lit(b), *(f"m{b * rule.rows + r}" for r in range(rule.rows))) for b in range(rule.bands))
-    )
-    parts = [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(255)), 8 * i) for i in range(SKETCHED)]
-    sketch = parts[0]
-    for part in parts[1:]:
-        sketch = sketch.bitwiseOR(part)
-    keyed = signatures.select(
-        F.xxhash64("key").alias("number"), sketch.alias("sketch"), "positions", F.explode(bands).alias("band")
-    )
-    shared = keyed.groupBy("band").agg(
-        F.min("number").alias("centre"), F.count("*").alias("lines"), F.min_by("sketch", "number").alias("central_sketch")
-    )
-    near = _agreeing(F.col("sketch"), F.col("central_sketch")) >= LEAST_AGREEING
-    members = keyed.join(shared.where("lines > 1"), "band").where("number != centre").withColumn("near_centre", near)
-    return members.where("near_centre or lines > 2").select("band", "centre", "number", "near_centre", "sketch", "positions")
+    bits = _band_bits(rule)
+
+    def band(b: int) -> Column:
+        value = F.xxhash64(*_values(rule)[b * rule.rows : (b + 1) * rule.rows])
+        return F.shiftleft(F.shiftright(value, bits), bits).bitwiseOR(F.lit(b))
+
+    bands = F.explode(F.array(*(band(b) for b in range(rule.bands))))
+    keyed = signatures.where("positions > 0").select("number", bands.alias("band"))
+    shared = keyed.groupBy("band").agg(F.min("number").alias("centre"), F.max("number").alias("last"))
+    shared = stored(shared.where("centre != last").drop("last"), "shared-bands")
+    members = marked(keyed, marks(shared, "band"), "band").where("__marked").drop("__marked").distinct().join(shared, "band")
+    return members.where("number != centre").select("band", "centre", "number")
+
+
+def _possible(rule: LineRule) -> Column:
+    """Whether two lines, the columns of one of which start with ``other_``, can be similar.
+
+    Judged by how many MinHash values agree.
+    """
+    agreeing = sum((F.when(F.col(m) == F.col(f"other_{m}"), 1).otherwise(0) for m in _values(rule)), F.lit(0))
+    return agreeing >= LEAST_AGREEING * len(_values(rule))
+
+
+def _others(rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(c).alias(f"other_{c}") for c in rows.columns))
 
 
 def _shingles(line: str, rule: LineRule) -> Column:
@@ -135,108 +151,107 @@ def _shingles(line: str, rule: LineRule) -> Column:
 
 
 def _similar(one: str, other: str, rule: LineRule) -> Column:
-    """Whether two sets of shingles reach the similarity, computed exactly."""
-    common = F.size(F.array_intersect(one, other))
-    return common >= rule.similarity * (F.size(one) + F.size(other) - common)
+    """Whether two sets of shingles reach the similarity, computed exactly; the sizes give the union."""
+    least = rule.similarity / (1 + rule.similarity) * (F.size(one) + F.size(other))
+    return F.size(F.array_intersect(one, other)) >= least - 1e-6
+
+
+def _central_links(members: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Numbers ``a, b`` of the lines that are similar to the centre of one of their bands."""
+    pairs = members.select("centre", "number").distinct()
+    values = lines.drop("line")
+    both = pairs.join(values, "number").join(_others(values), F.col("centre") == F.col("other_number")).where(_possible(rule))
+    both = both.select("centre", "number").join(lines.select("number", "line"), "number")
+    both = both.join(_others(lines.select("number", "line")), F.col("centre") == F.col("other_number")).select(
+        F.col("centre").alias("a"), F.col("number").alias("b"), _shingles("line", rule).alias("one"), _shingles("other_line", rule).alias("other")
+    )
+    return both.where(_similar("one", "other", rule)).select("a", "b")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, held: str, shingles: Callable[[str], Column], rule: LineRule) -> DataFrame:
-    """Keys ``a, b`` of the similar lines among pairs ``centre, number``; ``shingles`` makes a set of the column ``held``."""
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``band, number, class`` of the lines in bands that hold several classes."""
+    placed = members.select("band", "number").join(classes.withColumnRenamed("node", "number"), "number", "left")
+    placed = placed.select("band", "number", F.coalesce("component", "number").alias("class"))
+    bands = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return stored(placed.join(bands.where("low != high").select("band"), "band", "left_semi"), "unsettled-lines")
 
-    def side(name: str) -> DataFrame:
-        return texts.select(F.col("number").alias(name), F.col("key").alias(f"key_{name}"), F.col(held).alias(f"held_{name}"))
 
-    both = pairs.distinct().join(side("centre"), "centre").join(side("number"), "number").select(
-        F.col("key_centre").alias("a"),
-        F.col("key_number").alias("b"),
-        shingles("held_centre").alias("set_a"),
-        shingles("held_number").alias("set_b"),
-    )
-    return both.where(_similar("set_a", "set_b", rule)).select("a", "b")
+def _similar_within(left: DataFrame, right: DataFrame, unit: str, near: Column, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Pairs ``a, b`` of classes of similar lines that two sides have in one unit, if ``near`` allows them.
 
+    Texts are moved, and become shingles where they are compared.
+    """
 
-def _unsettled(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``band, number, sketch, positions, class`` of the lines in bands that hold several classes.
+    def side(rows: DataFrame) -> DataFrame:
+        texts = lines.select("number", "line", F.length("line").alias("length"))
+        return rows.join(texts, "number").repartition(unit).withColumn("shingles", _shingles("line", rule)).drop("line")
 
-    Bands with the same lines are treated once.
-    """
-    known = texts.select("number", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
-    known = known.select("number", F.coalesce("component", "key").alias("class"))
-    placed = members.select("band", "number", "sketch", "positions").join(known, "number")
-    bands = placed.withColumn("class_no", F.xxhash64("class")).groupBy("band").agg(
-        F.min("class_no").alias("low"),
-        F.max("class_no").alias("high"),
-        F.count("*").alias("lines"),
-        F.bit_xor("number").alias("same"),
-        F.bit_xor(F.xxhash64("number")).alias("same_too"),
-    )
-    bands = bands.where("low != high").groupBy("lines", "same", "same_too").agg(F.min("band").alias("band"))
-    return stored(placed.join(bands.select("band"), "band", "left_semi"), "unsettled-lines")
+    near = (F.col(unit) == F.col(f"other_{unit}")) & (F.col("class") != F.col("other_class")) & near & _possible(rule)
+    links = side(left).join(_others(side(right)), near & _similar("shingles", "other_shingles", rule))
+    return links.select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct()
 
 
-def _further_pairs(unsettled: DataFrame) -> DataFrame:
-    """Pairs ``centre, number`` of each line and a few others of its band that are in other classes."""
+def _links_to_more_centres(unsettled: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Pairs ``a, b`` of classes, found by comparing each band's lines with a few more of them.
+
+    That joins most of what belongs together before all lines are compared.
+    """
     picks = [F.min_by("number", F.xxhash64(F.lit(i), "number")) for i in range(MORE_CENTRES)]
-    centres = unsettled.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    centres = centres.select("band", F.explode("centres").alias("number")).join(unsettled, ["band", "number"])
-    centres = centres.select("band", *(F.col(c).alias(f"central_{c}") for c in ("number", "sketch", "class")))
-    near = _agreeing(F.col("sketch"), F.col("central_sketch")) >= LEAST_AGREEING
-    pairs = unsettled.join(centres, "band").where(near & (F.col("class") != F.col("central_class")))
-    return pairs.select(F.col("central_number").alias("centre"), "number")
+    centres = unsettled.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("picks"))
+    placed = unsettled.join(lines.select("number", *_values(rule)), "number")
+    centres = centres.select("band", F.explode("picks").alias("number")).join(placed, ["band", "number"])
+    return _similar_within(placed, centres, "band", F.lit(True), lines, rule)
 
 
-def _links_across(unsettled: DataFrame, sets: DataFrame, rule: LineRule) -> DataFrame:
+def _links_across(unsettled: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     """Pairs ``a, b`` of classes that hold similar lines of one band.
 
-    A large band is cut into parts, and each unit holds two of them. Only
-    lines that agree with one of another class in their unit on enough
-    MinHash values are compared exactly.
+    A large band is cut into parts, and each unit holds two of them. A pair
+    belongs to the first band that it shares.
     """
-    parts = unsettled.groupBy("band").agg(F.ceil(F.sum("positions") / BLOCK_POSITIONS).alias("parts"))
-    cut = unsettled.join(parts, "band").select(
-        "band",
-        "number",
-        "sketch",
-        "class",
-        F.expr("pmod(xxhash64(number), parts)").alias("own"),
-        F.explode(F.expr("sequence(0, parts - 1)")).alias("partner"),
-    )
-    unit = F.xxhash64("band", F.least("own", "partner"), F.greatest("own", "partner")).alias("unit")
-    units = cut.select(unit, (F.col("own") == F.col("partner")).alias("whole"), "own", "number", "class", "sketch")
+    placed = unsettled.join(lines.select("number", F.length("line").alias("size"), *_values(rule)), "number")
+    parts = placed.groupBy("band").agg(F.ceil(F.sum("size") / BLOCK_POSITIONS).alias("parts"))
+    cut = placed.join(parts, "band").withColumn("own", F.expr("pmod(xxhash64(number), parts)"))
+    cut = cut.withColumn("partner", F.explode(F.expr("sequence(0, parts - 1)")))
+    unit = F.xxhash64("band", F.least("own", "partner"), F.greatest("own", "partner"))
+    units = cut.withColumn("unit", unit).withColumn("whole", F.col("own") == F.col("partner"))
+    units = units.withColumn("nth", F.col("band").bitwiseAND(F.lit((1 << _band_bits(rule)) - 1))).drop("band", "partner", "parts", "size")
     units = stored(units, "line-units")
 
-    def others(rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(c).alias(f"other_{c}") for c in rows.columns))
-
-    near = F.expr("unit = other_unit and class != other_class and (whole or own != other_own)") & (
-        _agreeing(F.col("sketch"), F.col("other_sketch")) >= LEAST_AGREEING
-    )
-    left = stored(units.join(others(units), near, "left_semi"), "near-lines")
-    compared = left.join(sets.select("number", "shingles"), "number")
-    similar = near & F.expr("number < other_number") & _similar("shingles", "other_shingles", rule)
-    links = compared.join(others(compared), similar)
-    return links.select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct()
+    earlier = F.lit(False)
+    for b in range(rule.bands - 1):
+        shared = F.lit(True)
+        for m in _values(rule)[b * rule.rows : (b + 1) * rule.rows]:
+            shared = shared & (F.col(m) == F.col(f"other_{m}"))
+        earlier = earlier | (shared & (F.col("nth") > b))
+    near = F.expr("whole or own != other_own") & ~earlier
+    apart = F.expr("unit = other_unit and class != other_class")
+    left = stored(units.join(_others(units), apart & near & _possible(rule), "left_semi"), "near-lines")
+    return _similar_within(left, left, "unit", near & F.expr("number < other_number"), lines, rule)
 
 
-def _classes(members: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
-    """``node, component``: the class of every line (key) that is similar to another one."""
+def _candidates(docs: DataFrame, doc_id: str, text: str, signatures: DataFrame, members: DataFrame, rule: LineRule) -> DataFrame:
+    """``number, line`` and the MinHash values of the lines that share a band; each is read from one place only."""
     involved = members.select(F.explode(F.array("centre", "number")).alias("number")).distinct()
-    texts = lines.select(F.xxhash64("key").alias("number"), "key", "line").join(involved, "number", "left_semi")
-    texts = stored(texts.dropDuplicates(["key"]), "candidate-lines")
+    near = marked(signatures.where("positions > 0"), marks(involved, "number"), "number").where("__marked")
+    places = near.select("number", "doc", "line_no", *_values(rule)).join(involved, "number", "left_semi").dropDuplicates(["number"])
+    places = stored(places, "line-places")
+    split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
+    found = marked(split, marks(places, "doc", "line_no"), "doc", "line_no").where("__marked").join(places, ["doc", "line_no"])
+    return stored(found.select("number", _clean("raw").alias("line"), *_values(rule)), "candidate-lines")
 
-    def joined(classes: DataFrame, links: DataFrame) -> DataFrame:
-        if links.isEmpty():
-            return classes
-        return connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
 
-    central = members.where("near_centre").select("centre", "number")
-    classes = connected_components(stored(_links(central, texts, "line", partial(_shingles, rule=rule), rule), "line-links"))
-    unsettled = _unsettled(members, classes, texts)
-    sets = texts.join(unsettled.select("number").distinct(), "number", "left_semi")
-    sets = stored(sets.select("number", "key", _shingles("line", rule).alias("shingles")), "line-shingles")
-    further = _links(_further_pairs(unsettled), sets, "shingles", F.col, rule)
-    classes = joined(classes, stored(further, "further-links"))
-    return joined(classes, stored(_links_across(_unsettled(unsettled, classes, sets), sets, rule), "class-links"))
+def _classes(docs: DataFrame, doc_id: str, text: str, signatures: DataFrame, rule: LineRule) -> DataFrame:
+    """``node, component``: the class of every line (its number) that is similar to another one."""
+    members = stored(_members(signatures, rule), "line-bands")
+    lines = _candidates(docs, doc_id, text, signatures, members, rule)
+    classes = connected_components(stored(_central_links(members, lines, rule), "line-links"))
+    for step, name in ((_links_to_more_centres, "further-links"), (_links_across, "class-links")):
+        links = stored(step(_unsettled(members, classes), lines, rule), name)
+        if not links.isEmpty():
+            known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            classes = connected_components(known.unionByName(links))
+    return classes
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,38 +259,45 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "
 
     Earlier means a smaller document id, then a smaller line number (from 0).
     Lines of fewer than ``rule.least_chars`` characters count only if they are
-    equal, those of fewer than ``rule.least_bytes`` bytes and blank ones never. Letter case and outer white space make no difference.
+    equal, those of fewer than ``rule.least_bytes`` bytes and blank ones never.
+    Letter case and outer white space make no difference.
     """
-    lines = _lines(docs, doc_id, text, rule)
-    members = stored(_members(_signatures(lines.where(F.length("line") >= rule.least_chars), rule), rule), "line-bands")
-    classes = _classes(members, lines, rule)
-    places = stored(lines.select("key", "doc", "line_no"), "line-places")
-    classed = places.join(classes.withColumnRenamed("node", "key"), "key", "left")
-    classed = classed.select(F.coalesce("component", "key").alias("component"), "doc", "line_no")
-    first = classed.groupBy("component").agg(F.min("doc").alias("first_doc"), F.count("*").alias("lines"))
-    repeats = classed.join(first.where("lines > 1"), "component")
-    own = repeats.where("doc = first_doc").groupBy("component").agg(F.min("line_no").alias("first_line"))
-    return repeats.join(own, "component").where("doc != first_doc or line_no != first_line").select("doc", "line_no")
+    signatures = stored(_signatures(docs, doc_id, text, rule), "line-signatures")
+    classes = _classes(docs, doc_id, text, signatures, rule)
+    lines = signatures.select("doc", "line_no", "number", "check")
+    equal = lines.groupBy("number", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("lines"))
+    equal = equal.join(classes.withColumnRenamed("node", "number"), "number", "left").where("lines > 1 or component is not null")
+    # Lines without a similar one are a class of their own, told apart by both hashes.
+    group = F.struct(F.coalesce("component", "number").alias("a"), F.when(F.col("component").isNull(), F.col("check")).alias("b"))
+    equal = stored(equal.select("number", "check", "first", group.alias("class")), "equal-lines")
+    repeated = equal.join(equal.groupBy("class").agg(F.min("first").alias("kept")), "class").select("number", "check", "kept")
+    found = marked(lines, marks(equal, "number"), "number").where("__marked").join(repeated, ["number", "check"])
+    return found.where("doc != kept.doc or line_no != kept.line_no").select("doc", "line_no")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, rule: LineRule = LineRule(), doc_id: str = "doc_id", text: str = "text", count: str = "lines_dropped"
 ) -> DataFrame:
-    """``docs`` with every repeated line cut from ``text``, and ``lines_dropped`` for each row.
+    """``docs`` with every repeated line cut from ``text``, and the number of them for each row, named ``count``.
 
     Of each class of similar lines the first stays where it is. All rows are
     returned; a text of repeated lines only becomes empty, a null text stays
-    null. ``doc_id`` must be unique and not null. Other columns pass through.
+    null, and an empty table stays empty. ``doc_id`` must be unique and not
+    null. Other columns pass through; one named like ``count`` is replaced.
     """
     repeats = repeated_lines(docs, rule, doc_id, text)
     dropped = repeats.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("line_no").alias("__dropped"))
+    dropped = stored(dropped, "dropped-lines")
+    columns = [c for c in docs.columns if c != count]
+    # Only texts that lose lines are moved to them.
+    split = marked(docs.select(*(f"`{c}`" for c in columns)), marks(dropped, "__doc"), doc_id)
+    joined = split.where("__marked").join(dropped, F.col(doc_id) == F.col("__doc"), "left")
     kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (line, i) -> not array_contains(__dropped, i)), '\\n')")
-    joined = docs.join(dropped, F.col(doc_id) == F.col("__doc"), "left")
     cut = F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(kept)
-    return joined.select(
-        *(cut.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns),
-        F.coalesce(F.size("__dropped"), F.lit(0)).alias("lines_dropped"),
+    changed = joined.select(
+        *(cut.alias(c) if c == text else F.col(f"`{c}`") for c in columns), F.coalesce(F.size("__dropped"), F.lit(0)).alias(count)
     )
+    return split.where("not __marked").select(*(f"`{c}`" for c in columns), F.lit(0).alias(count)).unionByName(changed)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
