@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.samples import bounded_sample, crc_fold
+from tallyfold.llm.samples import crc_fold, sample_by_label
 from tallyfold.llm.words import hash_words, text_bytes
+from tallyfold.plans.workspace import stored
 from tallyfold.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -28,6 +29,14 @@ PIECE_WORDS = 1 << 18
 # Sampled texts a term must be in, and its chi-squared against the labels (one degree of freedom).
 LEAST_TEXTS = 4
 LEAST_SURPRISE = 20
+# Frequent terms of which every pair is tried, the texts that must hold both, and the pair's chi-squared.
+PAIRED_TERMS = 2_048
+LEAST_JOINT_TEXTS = 20
+LEAST_JOINT_SURPRISE = 60
+# Texts of each label that the sample has at least, or all there are.
+LEAST_ROWS = 1_000
+# Share of the training's weight that texts with label 1 have at least.
+LEAST_WEIGHT = 0.1
 # Gradient steps that a small sample gets at least.
 LEAST_STEPS = 600
 _EDGES = b".,;:!?\"'()[]{}*#%&$|<>-_"
@@ -68,10 +77,13 @@ def fit(
 
     ``texts`` has ``doc, text``. Only the terms' buckets of the sampled texts
     are collected. Only terms that are clearly more or less frequent in texts
-    with label 1 get a weight, so that the many neutral terms of a long text
-    don't drown the telling ones.
+    with label 1, alone or together with another one, get a weight, so that the
+    many neutral terms of a long text don't drown the telling ones. Where label 1
+    is rare, more of its texts are sampled and they count more, so scores are
+    what they would be if at least a tenth of all texts had it. Without any
+    labelled text all scores are a half.
     """
-    sample = bounded_sample(labels.where("label in (0, 1)"), "doc", sample_rows)
+    sample = stored(sample_by_label(labels.where("label in (0, 1)"), "doc", "label", sample_rows, LEAST_ROWS), "sampled-labels")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +97,7 @@ def fit(
     joined = texts.join(F.broadcast(sample), "doc").select("doc", "label", "text")
     data = joined.mapInArrow(cut, f"doc {kind}, label int, used array<int>").toArrow().sort_by("doc")
     if not data.num_rows:
-        raise ValueError("no labelled text to learn from")
+        return FactorizationMachine(0.0, np.zeros(1 << BUCKET_BITS, np.float32), np.zeros((1 << BUCKET_BITS, factors), np.float32))
     wanted = data["label"].to_numpy().astype(np.float32)
     lists = data["used"].combine_chunks()
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
@@ -95,7 +107,9 @@ def fit(
     share = wanted.mean()
     positive = np.bincount(flat[wanted[docs] == 1], minlength=1 << BUCKET_BITS)
     surprise = (positive - share * frequency) ** 2 / np.maximum(share * (1 - share) * frequency, 1e-9)
-    columns = np.flatnonzero((frequency >= LEAST_TEXTS) & (surprise >= LEAST_SURPRISE))
+    telling = (frequency >= LEAST_TEXTS) & (surprise >= LEAST_SURPRISE)
+    telling[_joint_terms(docs, flat, wanted, frequency, positive)] = True
+    columns = np.flatnonzero(telling)
     place = np.full(1 << BUCKET_BITS, -1)
     place[columns] = np.arange(len(columns))
     kept = place[flat] >= 0
@@ -105,14 +119,46 @@ def fit(
     return FactorizationMachine(machine[0], weights, vectors)
 
 
+def _joint_terms(docs: np.ndarray, flat: np.ndarray, wanted: np.ndarray, frequency: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Terms of the pairs that say something about the label which neither of their terms does.
+
+    For every two of the most frequent terms, the share of label 1 in the
+    texts with both is compared with the shares in the texts with either.
+    """
+    often = np.argsort(-frequency, kind="stable")[:PAIRED_TERMS]
+    often = often[frequency[often] >= LEAST_JOINT_TEXTS]
+    place = np.full(len(frequency), -1)
+    place[often] = np.arange(len(often))
+    kept = place[flat] >= 0
+    rows, columns = docs[kept], place[flat][kept]
+    both, ones = np.zeros((2, len(often), len(often)), np.float32)
+    for start in range(0, len(wanted), 1_024):
+        low, high = np.searchsorted(rows, [start, start + 1_024])
+        block = np.zeros((min(1_024, len(wanted) - start), len(often)), np.float32)
+        block[rows[low:high] - start, columns[low:high]] = 1
+        both += block.T @ block
+        toxic = block[wanted[start : start + 1_024] == 1]
+        ones += toxic.T @ toxic
+    found = np.zeros(len(often), bool)
+    share = np.clip(positive[often] / np.maximum(frequency[often], 1), 1e-3, 1 - 1e-3).astype(np.float32)
+    for i in range(len(often)):
+        apart = np.minimum(*((ones[i] - s * both[i]) ** 2 / (s * (1 - s)) for s in (share[i], share)))
+        joint = (both[i] >= LEAST_JOINT_TEXTS) & (apart >= LEAST_JOINT_SURPRISE * both[i])
+        joint[i] = False
+        found |= joint
+        found[i] |= joint.any()
+    return often[found]
+
+
 def _train(
     docs: np.ndarray, used: np.ndarray, wanted: np.ndarray, terms_count: int, factors: int, epochs: int, seed: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Gradient steps with a rate for each term (Adagrad) over batches of 256 texts."""
     rng = np.random.default_rng(seed)
     weights, vectors = np.zeros(terms_count), rng.normal(0, 0.01, (terms_count, factors))
-    share = np.clip(wanted.mean(), 1e-3, 1 - 1e-3)
-    bias = float(np.log(share / (1 - share)))
+    share = np.clip(wanted.mean(), 1 / len(wanted), 1 - 1e-3)
+    heavier = max(1.0, LEAST_WEIGHT / (1 - LEAST_WEIGHT) * (1 - share) / share)
+    bias = float(np.log(heavier * share / (1 - share)))
     seen_w, seen_v = np.full(terms_count, 1e-3), np.full((terms_count, factors), 1e-3)
     starts = np.searchsorted(docs, np.arange(len(wanted) + 1))
     for _ in range(max(epochs, LEAST_STEPS * 256 // len(wanted))):
@@ -127,7 +173,7 @@ def _train(
             sums = np.stack([np.bincount(row, own[:, f], len(batch)) for f in range(factors)], axis=1)
             squares = np.bincount(row, (own**2).sum(axis=1), len(batch))
             logit = bias + np.bincount(row, weights[column], len(batch)) + ((sums**2).sum(axis=1) - squares) / 2
-            error = (_sigmoid(logit) - wanted[batch]) / len(batch)
+            error = (_sigmoid(logit) - wanted[batch]) * np.where(wanted[batch] == 1, heavier, 1) / len(batch)
             bias -= 0.5 * float(error.sum())
             slope = np.bincount(column, error[row], terms_count)
             touched = np.unique(column)
