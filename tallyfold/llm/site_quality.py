@@ -1,7 +1,7 @@
 """Document quality from a classifier and from what is known of the document's site.
 
 A logistic classifier over a text's measures gives each document evidence of
-its own. Labels of other documents say how good a site is: each host's share
+its own. Labels of other documents, never its own, say how good a site is: each host's share
 of good documents is shrunk toward the share of all, and each path's share
 toward its host's, the more the fewer labels there are. How strongly is
 estimated from how much the hosts (paths) really differ. Both kinds of
@@ -10,7 +10,7 @@ evidence are added as log-odds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,23 +74,34 @@ def _strength(groups: DataFrame, good: str, total: str, expected: str) -> float:
     return float(np.clip(1 / max(shared, 1e-9) - 1, 1.0, 10_000.0))
 
 
-def site_posteriors(labelled: DataFrame, host: str, path: str) -> tuple[DataFrame, DataFrame, float]:
-    """Posterior share of good documents of each host and of each path of a host, and the global share.
+@dataclass(frozen=True)
+class Sites:
+    """Labels of each host (``host, host_good, host_total``) and path (``host, path, good, total``).
 
-    Labels are counted by path first and then by host, so a host with very
-    many documents is never gathered.
+    ``overall`` is the share of good documents everywhere, and the weights say
+    how many labels the share of the level above is worth.
     """
+
+    hosts: DataFrame
+    paths: DataFrame
+    overall: float
+    host_weight: float
+    path_weight: float
+
+
+def count_sites(labelled: DataFrame, host: str, path: str) -> Sites:
+    """Count the labels by path first and then by host, so that a host with very many documents is never gathered."""
     paths = labelled.groupBy(host, path).agg(F.count_if("good").alias("good"), F.count("*").alias("total"))
     hosts = paths.groupBy(host).agg(F.sum("good").alias("host_good"), F.sum("total").alias("host_total"))
     row = hosts.agg(F.sum("host_good"), F.sum("host_total")).first()
     overall = ((row[0] or 0) + 1) / ((row[1] or 0) + 2)
     hosts = hosts.withColumn("overall", F.lit(overall))
     weight = _strength(hosts, "host_good", "host_total", "overall")
-    hosts = hosts.select(host, ((F.col("host_good") + weight * overall) / (F.col("host_total") + weight)).alias("host_quality"))
-    paths = paths.join(hosts.withColumnRenamed(host, "of_host"), F.col(host).eqNullSafe(F.col("of_host")))
-    weight = _strength(paths, "good", "total", "host_quality")
-    posterior = (F.col("good") + weight * F.col("host_quality")) / (F.col("total") + weight)
-    return hosts, paths.select(host, path, posterior.alias("path_quality")), overall
+    shares = hosts.select(
+        F.col(host).alias("of_host"), ((F.col("host_good") + weight * overall) / (F.col("host_total") + weight)).alias("host_quality")
+    )
+    path_weight = _strength(paths.join(shares, F.col(host).eqNullSafe(F.col("of_host"))), "good", "total", "host_quality")
+    return Sites(hosts.drop("overall"), paths, overall, weight, path_weight)
 
 
 def score_quality(
@@ -99,21 +110,32 @@ def score_quality(
     """``doc_id, text_quality, host_quality, path_quality, quality`` for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``good`` (boolean). Qualities are
-    probabilities. A host or path without labels has the quality of the level
-    above it, and null is a host or path like others. ``doc_id`` must be unique.
+    probabilities. A document's own label isn't counted for its host and path.
+    A host or path without other labels has the quality of the level above it,
+    and null is a host or path like others. Null and empty texts are scored by
+    their measures, an empty table gives no rows, and without labels all
+    qualities are a half. ``doc_id`` must be unique.
     """
     sites = docs.select(F.col(doc_id).alias("doc"), F.col(host).alias("host"), F.col(path).alias("path"))
     rows = stored(measured(docs, doc_id, text).withColumnRenamed(doc_id, "doc").join(sites, "doc"), "site-measures")
-    labelled = rows.join(labels.where("good is not null").select(F.col(doc_id).alias("doc"), "good"), "doc")
+    known = labels.where("good is not null").select(F.col(doc_id).alias("doc"), "good")
+    labelled = rows.join(known, "doc")
     odds = fit_classifier(labelled)
-    hosts, paths, overall = site_posteriors(labelled, "host", "path")
-    hosts = hosts.withColumnRenamed("host", "h")
-    paths = paths.withColumnsRenamed({"host": "ph", "path": "pp"})
-    joined = rows.join(hosts, F.col("host").eqNullSafe(F.col("h")), "left").join(
+    counted = count_sites(labelled, "host", "path")
+    hosts = counted.hosts.withColumnRenamed("host", "h")
+    paths = counted.paths.withColumnsRenamed({"host": "ph", "path": "pp"})
+    joined = rows.join(known.withColumnRenamed("good", "own"), "doc", "left").join(hosts, F.col("host").eqNullSafe(F.col("h")), "left").join(
         paths, F.col("host").eqNullSafe(F.col("ph")) & F.col("path").eqNullSafe(F.col("pp")), "left"
     )
-    host_quality = F.coalesce("host_quality", F.lit(overall))
-    path_quality = F.coalesce("path_quality", host_quality)
+
+    def others(good: str, total: str, weight: float, above: Column | float) -> Column:
+        """The share of good ones among the labels of other documents, shrunk toward the level above."""
+        own_good, own = F.coalesce(F.col("own").cast("int"), F.lit(0)), F.col("own").isNotNull().cast("int")
+        return (F.coalesce(good, F.lit(0)) - own_good + weight * above) / (F.coalesce(total, F.lit(0)) - own + weight)
+
+    overall = counted.overall
+    host_quality = others("host_good", "host_total", counted.host_weight, F.lit(overall))
+    path_quality = others("good", "total", counted.path_weight, host_quality)
     site_odds = F.ln(path_quality / (1 - path_quality)) - float(np.log(overall / (1 - overall)))
     chance = lambda x: 1 / (1 + F.exp(-x))
     return joined.select(
