@@ -65,7 +65,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, calibrated confidence, and whether that suffices."""
-        if not _LETTER.search(text):
+        if not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0, False
         total, count = np.zeros(len(self.languages)), 0
         for buckets in subwords(text):
@@ -85,6 +85,7 @@ def fit(texts: DataFrame, sample_rows: int = 3_000, dimensions: int = 16, epochs
     """Train on about ``sample_rows`` of the rows ``doc, text, lang``; null texts and languages are left out.
 
     Rare languages add up to ``LEAST_ROWS`` rows each, so that they are learnt too.
+    Without any such row, the model finds no text's language.
 
     What reaches the session's own process is bounded: a table of bucket
     counts for each sampled text, never larger than the number of buckets.
@@ -105,7 +106,7 @@ def fit(texts: DataFrame, sample_rows: int = 3_000, dimensions: int = 16, epochs
 
     data = rows.orderBy("doc").select("lang", "text").mapInArrow(count, "lang string, used array<int>, share array<float>").toArrow()
     if not data.num_rows:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel((), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0, 0.0)
     known = data["lang"].to_pylist()
     languages = tuple(sorted(set(known)))
     inputs = [(used.values.to_numpy(), share.values.to_numpy()) for used, share in zip(data["used"], data["share"])]

@@ -172,13 +172,13 @@ def mixed_texts(
     uses = pieces.groupBy("doc", "pass").agg(F.min(F.struct("slot", "start")).alias("place"), F.sum("words").alias("taken"))
     uses = uses.join(sizes.select("doc", "size"), "doc")
     uses = uses.select(
-        F.col("doc").alias("mixed_doc"),
-        F.col("place.slot").alias("mix_slot"),
-        F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("mix_words"),
+        F.col("doc").alias("__mixed_doc"),
+        F.col("place.slot").alias("__mix_slot"),
+        F.when(F.col("taken") < F.col("size"), F.col("taken")).alias("__mix_words"),
     )
-    mixed = docs.join(uses, F.col(doc_id) == F.col("mixed_doc"))
-    ordered = mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mixed_doc")
-    cut = F.when(F.col("mix_words").isNull(), docs[text]).otherwise(first_words(docs[text], F.col("mix_words")))
+    mixed = docs.join(uses, F.col(doc_id) == F.col("__mixed_doc"))
+    ordered = mixed.repartitionByRange("__mix_slot").sortWithinPartitions("__mix_slot", "__mixed_doc")
+    cut = F.when(F.col("__mix_words").isNull(), docs[text]).otherwise(first_words(docs[text], F.col("__mix_words")))
     return ordered.select(*(cut.alias(c) if c == text else docs[c] for c in docs.columns))
 
 

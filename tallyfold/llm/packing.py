@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,8 @@ from tallyfold.sources.tables import read_table
 
 # How the vocabulary's pre-tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space are too much for the fast tokenizer's pattern.
+LONGEST_GAP = 50_000
 # Sequence numbers a task may use: a task's sequences are numbered from its partition number times this.
 SEQUENCES_PER_TASK = 1 << 33
 # Unfinished windows that one merging task takes.
@@ -45,10 +50,12 @@ class ByteTokenizer:
 
     Merging runs in ``tiktoken``, which gives the same ids several times
     faster. Special tokens that are spelled out in a text become their own
-    ids, as they do in ``tokenizers``.
+    ids, as they do in ``tokenizers``, which takes over for texts with an
+    extremely long gap.
     """
 
     def __init__(self, path: str) -> None:
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,7 +71,13 @@ class ByteTokenizer:
             os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special
         )
 
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> np.ndarray:
+        if len(text) > LONGEST_GAP and any(len(gap[0]) > LONGEST_GAP for gap in re.finditer(r"\s+", text)):
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.int32)
         if any(token in text for token in self.special):
             return np.array(self.encoding.encode(text, allowed_special="all"), np.int32)
         return np.array(self.encoding.encode_ordinary(text), np.int32)

@@ -46,6 +46,8 @@ def payload_digest(payload: bytes) -> str:
 
 
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path; Hadoop's names for S3 mean the same stores here."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 

@@ -5,6 +5,7 @@ Labels and texts of small frames are made up for the tests.
 
 from __future__ import annotations
 
+import random
 from math import comb
 
 import pytest
@@ -44,6 +45,40 @@ def test_toxic_words_are_learnt_with_their_inflections(spark):
     assert scores[1] > 0.5 > scores[2] and scores[3] == scores[4]
 
 
+def trained(spark, rows):
+    docs = spark.createDataFrame(rows, "doc bigint, text string, label int")
+    machine = toxicity.fit(docs.select("doc", "text"), docs.select("doc", "label"))
+    return lambda text: machine.score(toxicity.terms(text.encode()))
+
+
+def test_only_the_combination_of_two_words_decides(spark):
+    """The texts are made up: label 1 has exactly one of two words, each of which is in half of all texts."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(3_000):
+        red, blue = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices("alpha beta gamma delta epsilon zeta eta theta".split(), k=8) + ["redword"] * red + ["blueword"] * blue
+        rows.append((i, " ".join(rng.sample(words, len(words))), int(red != blue)))
+    score = trained(spark, rows)
+    assert min(score("alpha redword"), score("blueword beta")) > 0.7 and max(score("redword blueword"), score("alpha beta")) < 0.3
+
+
+def test_one_toxic_text_in_ten_thousand_is_enough(spark):
+    rows = [(i, f"plain {'grumpf ' if i % 10_000 == 0 else ''}words number {i % 997}", int(i % 10_000 == 0)) for i in range(200_000)]
+    score = trained(spark, rows)
+    assert score("a grumpf again") > 0.5 > score("plain words again")
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        found = language.identify(rows, language.fit_on_documents(rows)).collect()
+        assert [(r["lang_pred"], r["score"], r["accepted"]) for r in found] == [("und", 0.0, False)] * rows.count()
+        texts = rows.withColumnRenamed("doc_id", "doc").select("doc", "text")
+        machine = toxicity.fit(texts, spark.createDataFrame([], "doc bigint, label int"))
+        assert [r["score"] for r in toxicity.score_texts(rows, machine).collect()] == [0.5] * rows.count()
+
+
 def plain_measures(text: str | None) -> tuple:
     text = text or ""
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in text).split(" ") if w]
@@ -88,10 +123,15 @@ def test_rules_that_reject_good_texts_are_left_out(spark):
 
 def test_sparse_sites_stay_near_the_prior(spark):
     rows = [("good", "p", True)] * 200 + [("bad", "p", False)] * 200 + [("new", "p", False)] + [(None, None, True)] * 3
-    hosts, paths, overall = site_quality.site_posteriors(spark.createDataFrame(rows, "host string, path string, good boolean"), "host", "path")
-    found = {r["host"]: r["host_quality"] for r in hosts.collect()}
-    assert found["bad"] < found["new"] < overall < found[None] < found["good"]
-    assert paths.count() == 4
+    labelled = [(i, "a plain text", *row) for i, row in enumerate(rows)]
+    asked = [(1_000 + i, "a plain text", host, "p", None) for i, host in enumerate(("good", "bad", "new", None, "unknown"))]
+    docs = spark.createDataFrame(labelled + asked, "doc_id bigint, text string, host string, path string, good boolean")
+    scored = site_quality.score_quality(docs.drop("good"), docs.select("doc_id", "good"), "host", "path")
+    quality = {r["doc_id"]: r["host_quality"] for r in scored.collect()}
+    good, bad, new, null, unknown = (quality[1_000 + i] for i in range(5))
+    assert bad < new < unknown < null < good and len(quality) == len(docs.collect())
+    # The only label of a site says nothing about its own document.
+    assert quality[400] == unknown
 
 
 def test_quality_separates_labelled_documents(spark, larger_dir):

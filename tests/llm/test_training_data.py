@@ -52,6 +52,13 @@ def test_packing_round_trip(spark):
     assert len(by_sequence) == -(-sum(map(len, wanted.values())) // 128)
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_packing_a_million_spaces_or_line_ends(spark, gap):
+    text = f"before{gap * 1_000_000}after"
+    pieces = packing.pack(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), TOKENIZER).orderBy("start").collect()
+    assert [i for p in pieces for i in p["ids"]] == [*Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_packing_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert packing.pack(docs, TOKENIZER).count() == 0
