@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators import bars as B
-from tallyfold.operators import clock, learn, series, sketches
+from tallyfold.operators import clock, learn, pieces, series, sketches
 from tallyfold.plans.feed_jobs import current_bars, stored_current_bars
 from tallyfold.plans.workspace import stored
 
@@ -85,6 +85,11 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clock.crossover_backtest(stored_current_bars(spark, tables_dir))
 
 
+def directional_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each instrument's closes turned by half a percent."""
+    return pieces.directional_changes(current_bars(spark, tables_dir))
+
+
 def cross_rate_gbpusd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GBPUSD derived from EURUSD / EURGBP at every minute both have a bar."""
     return B.cross_rate(current_bars(spark, tables_dir))

@@ -9,6 +9,7 @@ from tallyfold.operators import similarity, sketches
 from tallyfold.operators import text as T
 from tallyfold.plans.workspace import fresh_path, materialize, shared_dir
 from tallyfold.sources.documents import scan_documents as scan
+from tallyfold.sources.parts import content_parts, line_index
 from tallyfold.sources.reports import replace_report
 from tallyfold.sources.tables import read_table, table_path
 
@@ -41,6 +42,11 @@ def word_count_report(spark: SparkSession, tables_dir: str, out: str | None = No
     return lines
 
 
+def text_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every line of every file starts, in bytes and in tokens; files are read in parts."""
+    return line_index(content_parts(text_files(spark, tables_dir)))
+
+
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts within each file."""
     return T.word_count_per_file(text_files(spark, tables_dir))
