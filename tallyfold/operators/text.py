@@ -110,24 +110,21 @@ _WHITE_SPACE_RUN = "\\p{IsWhite_Space}+"
 _EDGE_NON_WORD = "^[^\\p{L}\\p{M}\\p{N}]+|[^\\p{L}\\p{M}\\p{N}]+$"
 
 
-def normalized_words(files: DataFrame) -> DataFrame:
-    """``file_id, word`` with case, Unicode form, spacing and edge punctuation folded away.
+def normalized_word_count(files: DataFrame) -> DataFrame:
+    """``word, count`` with case, Unicode form, spacing and edge punctuation folded away.
 
     NFKC first (no-break and ideographic spaces become spaces, full-width
     letters become ASCII), then split at White_Space runs, lower-case with the
     full default mapping, strip non-word edge characters, drop empty pieces.
-    Only NFKC runs in Python (Arrow-batched); the rest stays in the JVM.
+    Only NFKC runs in Python (Arrow-batched). As it never joins characters
+    across white space, texts are split and counted first, and only the
+    different pieces are normalised and split once more.
     """
-    text = nfkc(F.col("content"))
-    pieces = files.where(F.col("content").isNotNull()).select(
-        "file_id", F.explode(F.split(text, _WHITE_SPACE_RUN, -1)).alias("piece"))
-    words = pieces.select("file_id", F.regexp_replace(F.lower(F.col("piece")), _EDGE_NON_WORD, "").alias("word"))
-    return words.where(F.col("word") != F.lit(""))
-
-
-def normalized_word_count(files: DataFrame) -> DataFrame:
-    """``word, count`` over normalised words (see :func:`normalized_words`)."""
-    return normalized_words(files).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    split = files.where(F.col("content").isNotNull()).select(F.explode(F.split("content", _WHITE_SPACE_RUN, -1)).alias("piece"))
+    counted = split.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    pieces = counted.select("n", F.explode(F.split(nfkc("piece"), _WHITE_SPACE_RUN, -1)).alias("piece"))
+    words = pieces.select("n", F.regexp_replace(F.lower(F.col("piece")), _EDGE_NON_WORD, "").alias("word"))
+    return words.where(F.col("word") != F.lit("")).groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def bigram_count(files: DataFrame) -> DataFrame:
