@@ -27,3 +27,10 @@ def marked(rows: DataFrame, bitmap: DataFrame, *keys: str) -> DataFrame:
     joined = rows.withColumn("__slot", F.expr(f"{slot}")).join(F.broadcast(bitmap), F.expr("__slot div 64 = __word"), "left")
     hit = F.coalesce(F.expr("(__bits & shiftleft(1L, cast(__slot % 64 as int))) != 0"), F.lit(False))
     return joined.withColumn("__marked", hit).drop("__slot", "__word", "__bits")
+
+
+def leave_out(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` isn't in ``dropped``; only those that may be are moved to find out."""
+    split = marked(rows, marks(dropped, key), key)
+    doubtful = split.where("__marked").drop("__marked").join(dropped.select(key), key, "left_anti")
+    return split.where("not __marked").drop("__marked").unionByName(doubtful)

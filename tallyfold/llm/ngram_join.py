@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.components import connected_components
+from tallyfold.llm.marks import marked, marks
 from tallyfold.llm.words import mix, shingle_set, text_bytes
 from tallyfold.plans.workspace import stored
 from tallyfold.sources.tables import read_table
@@ -237,13 +238,13 @@ def near_duplicate_classes(
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     sketches = stored(shingle_sketches(texts, rule, "doc", "text"), "sketches")
     filled = sketches.where("set_key is not null")
-    sets = stored(
-        filled.groupBy("set_key").agg(F.min("doc").alias("doc"), F.min("n_shingles").alias("n"), F.first("signatures").alias("signatures")),
-        "sets",
-    )
-    members = stored(_groups(sets), "groups")
+    sets = stored(filled.groupBy("set_key").agg(F.min("doc").alias("doc")), "sets")
+    # One text of each set; a few others that slip through change nothing, as they link with it.
+    firsts = marked(filled.select("doc", F.col("n_shingles").alias("n"), "signatures"), marks(sets, "doc"), "doc")
+    members = stored(_groups(firsts.where("__marked")), "groups")
     involved = members.select("doc").distinct()
-    shingles = stored(shingle_sets(texts.join(involved, "doc", "left_semi"), rule), "shingles")
+    # Texts stay where they are: a few that aren't involved do no harm.
+    shingles = stored(shingle_sets(marked(texts, marks(involved, "doc"), "doc").where("__marked"), rule), "shingles")
 
     to_centre = members.where("doc != centre").select("centre", "doc").distinct()
     found = stored(linked_pairs(to_centre, shingles, rule), "centre-links")
@@ -261,7 +262,9 @@ def _groups(sets: DataFrame) -> DataFrame:
     """``signature, centre, doc, n`` for the sets that share a fragment with another one."""
     keyed = sets.select(F.explode("signatures").alias("signature"), "doc", "n")
     shared = keyed.groupBy("signature").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"))
-    return keyed.join(shared.where("centre != last").select("signature", "centre"), "signature")
+    shared = stored(shared.where("centre != last").select("signature", "centre"), "shared-fragments")
+    # Most fragments are in one set only, and needn't be moved again.
+    return marked(keyed, marks(shared, "signature"), "signature").where("__marked").drop("__marked").join(shared, "signature")
 
 
 def _other_pairs(members: DataFrame, classes: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
