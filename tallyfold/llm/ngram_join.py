@@ -43,6 +43,8 @@ from tallyfold.sources.tables import read_table
 BLOCK_SHINGLES = 400_000
 # Signatures carry their size level in this many low bits.
 LEVEL_BITS = 7
+# Bits of the short form in which signatures are moved to find repeated ones; texts with equal short forms only are told apart later.
+SHORT_BITS = 40
 # Columns of the incidence matrices that are multiplied for one fragment.
 FRAGMENT_SHINGLES = 4_096
 
@@ -125,54 +127,60 @@ def _cut(shingles: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return fragment, np.flatnonzero(np.r_[True, fragment[1:] != fragment[:-1]])
 
 
-def shingle_sketches(docs: DataFrame, rule: Similarity, doc_id: str, text: str) -> DataFrame:
-    """``doc, n_shingles, set_key, signatures`` for each text, without the n-grams themselves."""
+def shingle_sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``doc, n_shingles, set_key`` for each row of ``doc, text``: the size of its n-gram set, and a key that equal sets share."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (shingle_set(value, rule.ngram) for value in text_bytes(batch.column(1)))
+            found = [(len(s), xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None) for s in sets]
+            sizes, keys = pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys], names=["doc", "n_shingles", "set_key"])
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.select("doc", "text").mapInArrow(sketch, f"doc {kind}, n_shingles bigint, set_key binary")
+
+
+def shingle_signatures(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``signature, doc, n`` for each fragment key of each row of ``doc, text``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments = Fragments(rule)
         for batch in batches:
-            sizes, keys, signatures = [], [], []
-            for value in text_bytes(batch.column(1)):
-                shingles = shingle_set(value, rule.ngram)
-                sizes.append(len(shingles))
-                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                signatures.append(fragments.signatures(shingles).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.binary()),
-                    pa.array(signatures, pa.list_(pa.int64())),
-                ],
-                names=["doc", "n_shingles", "set_key", "signatures"],
-            )
+            sets = [shingle_set(value, rule.ngram) for value in text_bytes(batch.column(1))]
+            keys = [pa.array(fragments.signatures(s).view(np.int64)) for s in sets]
+            signatures = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), pa.concat_arrays(keys)) if keys else pa.array([], pa.list_(pa.int64()))
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, signatures], names=["doc", "n", "signatures"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(
-        sketch, f"doc {kind}, n_shingles bigint, set_key binary, signatures array<bigint>"
-    )
+    kind = docs.schema["doc"].dataType.simpleString()
+    signed = docs.select("doc", "text").mapInArrow(sign, f"doc {kind}, n bigint, signatures array<bigint>")
+    return signed.select(F.explode("signatures").alias("signature"), "doc", "n")
 
 
-def shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``doc, shingles`` (sorted hashes) and ``outlines`` by level for each row of ``doc, text``."""
+def outlined_texts(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``doc, text`` (as bytes), ``n`` (size of its n-gram set) and ``outlines`` by level for each row of ``doc, text``."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments = Fragments(rule)
         for batch in batches:
-            values = [shingle_set(value, rule.ngram) for value in text_bytes(batch.column(1))]
-            outlines = [[(level, fragments.outline(v, level)) for level in fragments.levels(len(v))] for v in values]
+            sets = [shingle_set(value, rule.ngram) for value in text_bytes(batch.column(1))]
+            # A text without n-grams only gets here by chance, with another one's mark.
+            levels = [fragments.levels(len(s)) if len(s) else [] for s in sets]
+            outlines = [[(level, fragments.outline(s, level)) for level in own] for s, own in zip(sets, levels)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
+                    batch.column(1).cast(pa.binary()),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(outlines, pa.map_(pa.int64(), pa.binary())),
                 ],
-                names=["doc", "shingles", "outlines"],
+                names=["doc", "text", "n", "outlines"],
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
     return docs.select("doc", "text").mapInArrow(
-        sets, f"doc {kind}, shingles array<bigint>, outlines map<bigint, binary>"
+        outline, f"doc {kind}, text binary, n bigint, outlines map<bigint, binary>"
     )
 
 
@@ -199,27 +207,28 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def linked_pairs(pairs: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+def linked_pairs(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """``a, b`` for those of the pairs ``centre, doc`` that link.
 
-    A centre is compared with its partners in units of bounded size.
+    A centre is compared with its partners in units of bounded size. Texts are
+    moved there, not their n-gram sets, which take several times the space.
     """
-    sizes = shingles.select("doc", F.size("shingles").alias("n"))
+    sizes = texts.select("doc", "n")
     parts = pairs.join(sizes, "doc").groupBy("centre").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     partners = pairs.join(parts, "centre").select("centre", F.expr("pmod(xxhash64(doc), parts)").alias("part"), "doc")
     centres = partners.select("centre", "part", F.col("centre").alias("doc")).distinct()
-    kind = shingles.schema["doc"].dataType.simpleString()
+    kind = texts.schema["doc"].dataType.simpleString()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         central = (rows["doc"] == rows["centre"]).to_numpy()
-        sets = [np.asarray(x) for x in rows["shingles"]]
+        sets = [shingle_set(bytes(text), rule.ngram) for text in rows["text"]]
         centre, others = sets[int(np.argmax(central))], [s for s, c in zip(sets, central) if not c]
         common = overlaps([centre], others)[0]
         union = len(centre) + np.array([len(s) for s in others]) - common
         linked = rows[~central][rule.den * common >= rule.num * union]
         return linked[["centre", "doc"]].set_axis(["a", "b"], axis=1)
 
-    units = centres.unionByName(partners).join(shingles.select("doc", "shingles"), "doc")
+    units = centres.unionByName(partners).join(texts.select("doc", "text"), "doc")
     return units.groupBy("centre", "part").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
@@ -236,20 +245,19 @@ def near_duplicate_classes(
     An empty table gives an empty result.
     """
     texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    sketches = stored(shingle_sketches(texts, rule, "doc", "text"), "sketches")
-    filled = sketches.where("set_key is not null")
-    sets = stored(filled.groupBy("set_key").agg(F.min("doc").alias("doc")), "sets")
+    sketches = stored(shingle_sketches(texts, rule), "sketches")
+    sets = stored(sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("doc")), "sets")
     # One text of each set; a few others that slip through change nothing, as they link with it.
-    firsts = marked(filled.select("doc", F.col("n_shingles").alias("n"), "signatures"), marks(sets, "doc"), "doc")
-    members = stored(_groups(firsts.where("__marked")), "groups")
-    involved = members.select("doc").distinct()
     # Texts stay where they are: a few that aren't involved do no harm.
-    shingles = stored(shingle_sets(marked(texts, marks(involved, "doc"), "doc").where("__marked"), rule), "shingles")
+    firsts = marked(texts, marks(sets, "doc"), "doc").where("__marked")
+    members = stored(_groups(shingle_signatures(firsts, rule)), "groups")
+    involved = marked(texts, marks(members.select("doc").distinct(), "doc"), "doc").where("__marked")
+    involved = stored(outlined_texts(involved, rule), "involved-texts")
 
     to_centre = members.where("doc != centre").select("centre", "doc").distinct()
-    found = stored(linked_pairs(to_centre, shingles, rule), "centre-links")
-    others = stored(_other_pairs(members, connected_components(found), shingles, rule), "other-pairs")
-    classes = connected_components(stored(found.unionByName(linked_pairs(others, shingles, rule)), "links"))
+    found = stored(linked_pairs(to_centre, involved, rule), "centre-links")
+    others = stored(_other_pairs(members, connected_components(found), involved, rule), "other-pairs")
+    classes = connected_components(stored(found.unionByName(linked_pairs(others, involved, rule)), "links"))
 
     roots = sets.select("set_key", "doc").join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     roots = roots.select("set_key", F.coalesce("component", "doc").alias("component_id"))
@@ -258,16 +266,22 @@ def near_duplicate_classes(
     )
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """``signature, centre, doc, n`` for the sets that share a fragment with another one."""
-    keyed = sets.select(F.explode("signatures").alias("signature"), "doc", "n")
-    shared = keyed.groupBy("signature").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"))
-    shared = stored(shared.where("centre != last").select("signature", "centre"), "shared-fragments")
-    # Most fragments are in one set only, and needn't be moved again.
-    return marked(keyed, marks(shared, "signature"), "signature").where("__marked").drop("__marked").join(shared, "signature")
+def _groups(keyed: DataFrame) -> DataFrame:
+    """``signature, centre, doc, n`` for those of the rows ``signature, doc, n`` whose fragment another text has too.
+
+    Most fragments are in one text only. To find the others, nothing but a
+    short form of each signature is moved; signatures are computed again
+    afterwards, which takes less space than keeping them all.
+    """
+    short = F.expr(f"pmod(xxhash64(signature), {1 << SHORT_BITS})").alias("short")
+    repeated = stored(keyed.select(short).groupBy("short").count().where("count > 1").select("short"), "repeated-fragments")
+    likely = marked(keyed.select("*", short), marks(repeated, "short"), "short").where("__marked")
+    likely = stored(likely.select("signature", "doc", "n"), "shared-fragments")
+    shared = likely.groupBy("signature").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"))
+    return likely.join(shared.where("centre != last").select("signature", "centre"), "signature")
 
 
-def _other_pairs(members: DataFrame, classes: DataFrame, shingles: DataFrame, rule: Similarity) -> DataFrame:
+def _other_pairs(members: DataFrame, classes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs ``centre, doc`` that may link, from groups that are still in several classes.
 
     A group's centre has been compared with all others. Groups with the same
@@ -296,7 +310,7 @@ def _other_pairs(members: DataFrame, classes: DataFrame, shingles: DataFrame, ru
         F.explode(F.expr("sequence(0, parts - 1)")).alias("partner"),
     )
     level = F.col("unit").bitwiseAND(F.lit(2**LEVEL_BITS - 1))
-    units = cut.join(shingles.select("doc", "outlines"), "doc").select(
+    units = cut.join(texts.select("doc", "outlines"), "doc").select(
         "unit",
         F.least("own", "partner").alias("low"),
         F.greatest("own", "partner").alias("high"),
@@ -306,7 +320,7 @@ def _other_pairs(members: DataFrame, classes: DataFrame, shingles: DataFrame, ru
         "class_id",
         F.col("outlines")[level].alias("outline"),
     )
-    kind = shingles.schema["doc"].dataType.simpleString()
+    kind = texts.schema["doc"].dataType.simpleString()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         whole = rows["low"].iloc[0] == rows["high"].iloc[0]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 
 import pytest
 
 from tallyfold.llm.ngram_join import Similarity, linked_documents, near_duplicate_classes
+from tallyfold.plans.workspace import shared_dir
 from tallyfold.sources.tables import read_table
 
 WHITE = " \t\n\r\x0b\x0c"
@@ -87,3 +90,14 @@ def test_empty_table(spark):
 def test_documents_table(spark, tables_dir):
     rows = [(r["doc_id"], r["text"]) for r in read_table(spark, tables_dir, "documents").collect()]
     assert classes(linked_documents(spark, tables_dir)) == all_pairs_classes(rows, Similarity(3, 9, 10))
+
+
+def test_texts_unlike_all_others_leave_little_on_disk(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(600))) for i in range(300)]
+    pattern = f"{shared_dir(spark).removeprefix('file:')}/tallyfold/**"
+    before = set(glob.glob(pattern, recursive=True))
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string"), Similarity(5, 4, 5))
+    assert found.where("doc_id != component_id").count() == 0
+    new = [p for p in set(glob.glob(pattern, recursive=True)) - before if os.path.isfile(p)]
+    assert new and sum(map(os.path.getsize, new)) < sum(len(text) for _, text in rows) / 4
