@@ -33,7 +33,12 @@ def merge_into_bars_by_year(spark: SparkSession, lines: DataFrame, name: str = y
 
     Only the years for which the lines have bars are read and written again.
     """
-    new = stored(B.winning_bars(B.extract_bars(lines, dedupe=False)).withColumn("year", F.year("bar_time")), "delivered-bars")
+    return merge_bars_by_year(spark, B.extract_bars(lines, dedupe=False), name)
+
+
+def merge_bars_by_year(spark: SparkSession, bars: DataFrame, name: str = yearly_table.BARS_TABLE) -> list[int]:
+    """As :func:`merge_into_bars_by_year`, for bars that are extracted already."""
+    new = stored(B.winning_bars(bars).withColumn("year", F.year("bar_time")), "delivered-bars")
     years = sorted(r["year"] for r in new.select("year").distinct().collect())
     table = yearly_table.read_years(spark, name, years)
     merged = new if table is None else B.merge_bars(table, new).withColumn("year", F.year("bar_time"))
@@ -44,13 +49,13 @@ def merge_into_bars_by_year(spark: SparkSession, lines: DataFrame, name: str = y
 def delivery_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each file version added, corrected or left unchanged, by year; the current bars are kept by year.
 
-    The table starts afresh and gets the file versions in two deliveries, by landing time.
+    The table starts afresh and gets the file versions in two deliveries, by landing time. Lines are parsed once.
     """
-    lines = quote_lines(spark, tables_dir)
-    changes = stored(versions.delivery_changes(B.extract_bars(lines)), "delivery-changes")
+    bars = stored(extract_bars(spark, tables_dir), "extracted-bars")
+    changes = stored(versions.delivery_changes(bars), "delivery-changes")
     yearly_table.create_table(spark, yearly_table.BARS_TABLE, fresh_path(spark, "bars-by-year"))
     middle = changes.agg(F.percentile_approx(F.col("file_time").cast("double"), 0.5)).first()[0]
     landed = F.col("file_time").cast("double")
-    for delivery in (lines.where(landed <= F.lit(middle)), lines.where(landed > F.lit(middle))):
-        merge_into_bars_by_year(spark, delivery)
+    for delivery in (bars.where(landed <= F.lit(middle)), bars.where(landed > F.lit(middle))):
+        merge_bars_by_year(spark, delivery)
     return changes

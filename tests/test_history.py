@@ -106,3 +106,11 @@ def test_closes_are_carried_over_days_without_bars(spark):
     found = clock.aligned_closes(spark.createDataFrame(rows, "symbol string, bar_time timestamp_ntz, close double")).orderBy("bar_time").collect()
     assert [(r.eurusd_close, r.eurgbp_close, r.eurchf_close) for r in found] == [(1.0, None, None), (1.0, 2.0, None), (3.0, 2.0, None)]
     assert found[1].eurusd_time == rows[0][1] and found[2].eurgbp_time == rows[1][1]
+
+
+def test_the_change_log_parses_lines_once(spark, scratch, monkeypatch):
+    delivered(spark, 5).write.parquet(os.path.join(scratch, "quote_lines.parquet"))
+    calls, extract = [], B.extract_bars
+    monkeypatch.setattr(B, "extract_bars", lambda *a, **k: calls.append(1) or extract(*a, **k))
+    assert history_jobs.delivery_change_log(spark, scratch).count() > 0
+    assert len(calls) == 1
