@@ -11,6 +11,7 @@ from pyspark.sql.window import WindowSpec
 
 from tallyfold.functions.quotes import SYMBOLS
 from tallyfold.operators.ordered import carry_forward, lookback_rows
+from tallyfold.plans.workspace import stored
 
 
 def aligned_closes(bars: DataFrame, symbols: Sequence[str] = SYMBOLS) -> DataFrame:
@@ -21,6 +22,8 @@ def aligned_closes(bars: DataFrame, symbols: Sequence[str] = SYMBOLS) -> DataFra
     """
     latest = {s.lower(): F.max(F.when(F.col("symbol") == s, F.struct("bar_time", "close"))) for s in symbols}
     minutes = bars.where(F.col("symbol").isin(*symbols)).groupBy("bar_time").agg(*[c.alias(s) for s, c in latest.items()])
+    # Read twice: for the gaps within days, and for what is carried from day to day.
+    minutes = stored(minutes, "minutes")
     filled = carry_forward(minutes, [], F.to_date("bar_time"), "bar_time", list(latest))
     return filled.select(
         "bar_time",

@@ -58,3 +58,7 @@ def test_price_jobs_leave_the_catalog_alone(spark, tables_dir):
     before = spark.catalog.tableExists("market.forex") and spark.table("market.forex").count()
     catalog_jobs.yearly_max_close(spark, tables_dir).collect()
     assert before == (spark.catalog.tableExists("market.forex") and spark.table("market.forex").count())
+
+
+def test_aligned_closes_read_the_lines_once(spark, tables_dir):
+    assert "source_file" not in plan_text(bar_jobs.aligned_closes(spark, tables_dir))
