@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,22 @@ def pdf():
     return p.sort_values(["symbol", "bar_time"]).reset_index(drop=True)
 
 
+def test_bars_are_parsed_by_methods_that_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    block = "2019.01.01,00:0{},1.1,1.2,1.0,1.1,{}"  # made up for the test
+    rows = [("a.csv", i, ",".join(block.format(b, i) for b in range(3)), dt.datetime(2019, 1, 2)) for i in range(3)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string, file_time timestamp")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        B.extract_bars(lines, dedupe=False).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+    assert sorted(B.extract_bars(lines, dedupe=False).collect()) == sorted(B.extract_bars(lines).collect())
+
+
 def test_upsert_precedence_is_order_independent(spark):
     t0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     t1 = dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc)
