@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.sql import register
 from tallyfold.functions.text import normalize_line_endings, split_tokens
 from tallyfold.plans import catalog_jobs, sql_jobs
+from tallyfold.sources.catalog import FOREX_TABLE, register_external
+from tallyfold.sources.tables import table_path
 
 TEXTS = [None, "", " ", " \n\t", "a  b", " a", "a \n\t", "a\r\nb\rc\n\n", "a\\nb", "é  中 x\n"]
 
@@ -26,6 +28,7 @@ def test_years_and_report_texts(spark):
 
 
 def test_the_yearly_close_as_a_sql_text(spark, tables_dir):
+    register_external(spark, FOREX_TABLE, table_path(tables_dir, "forex"))
     expected = catalog_jobs.yearly_max_close(spark, tables_dir)
     found = sql_jobs.yearly_close_in_sql(spark)
     assert found.columns == expected.columns and sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
