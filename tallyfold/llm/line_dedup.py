@@ -69,7 +69,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> Data
     """``doc, line_no, number, check``, shingle ``positions`` and MinHash values ``m0, m1, ...`` of each line.
 
     ``number`` and ``check`` are hashes that tell lines apart. Lines that are
-    too short to be similar have no positions and no MinHash values.
+    too short to be similar have no positions, and their MinHash values mean nothing.
 
     Shingles are hashed once. Each MinHash value is the smallest hash after
     flipping a fixed random set of bits, which orders the hashes anew.
@@ -79,26 +79,28 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, rule: LineRule) -> Data
     split = docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "raw"))
     lines = split.select("doc", "line_no", _clean("raw").alias("line")).where(F.octet_length("line") >= rule.least_bytes)
     chars = lines.select(
-        "doc", "line_no", F.xxhash64("line").alias("number"), F.xxhash64(F.lit(1), "line").alias("check"), F.encode("line", "UTF-32").alias("chars")
+        "doc",
+        "line_no",
+        F.xxhash64("line").alias("number"),
+        F.xxhash64(F.lit(1), "line").alias("check"),
+        (F.length("line") >= rule.least_chars).alias("long"),
+        F.encode("line", "UTF-32").alias("chars"),
     )
-    last = f"if(length(chars) < {4 * rule.least_chars}, -1, greatest(0, cast(length(chars) / 4 as int) - {rule.shingle}))"
     key = ["doc", "line_no", "number", "check"]
-    starts = chars.withColumn("last", F.expr(last)).select(
-        *key, "chars", "last", F.explode(F.expr(f"sequence(0, greatest(last, 0), {POSITIONS_PER_ROW})")).alias("at")
+    starts = chars.withColumn("last", F.expr(f"greatest(0, cast(length(chars) / 4 as int) - {rule.shingle})")).select(
+        *key, "chars", "long", "last", F.explode(F.expr(f"sequence(0, last, {POSITIONS_PER_ROW})")).alias("at")
     )
+    # The last shingle fills up the last row: a smallest value stays the same if one comes twice.
     hashes = starts.select(
         *key,
-        "last",
-        *(
-            F.expr(f"if(at + {i} <= last, {_shingle(f'at + {i}', rule.shingle)}, null)").alias(f"h{i}")
-            for i in range(POSITIONS_PER_ROW)
-        ),
+        F.when(F.col("long"), F.col("last") + 1).otherwise(0).alias("positions"),
+        *(F.expr(_shingle(f"least(at + {i}, last)", rule.shingle)).alias(f"h{i}") for i in range(POSITIONS_PER_ROW)),
     )
     lowest = [
         F.min(F.least(*(F.col(f"h{i}").bitwiseXOR(F.lit(flip)) for i in range(POSITIONS_PER_ROW)))).alias(f"m{n}")
         for n, flip in enumerate(flips)
     ]
-    return hashes.groupBy(*key).agg((F.max("last") + 1).alias("positions"), *lowest)
+    return hashes.groupBy(*key).agg(F.max("positions").alias("positions"), *lowest)
 
 
 def _values(rule: LineRule) -> list[str]:
@@ -145,15 +147,18 @@ def _others(rows: DataFrame) -> DataFrame:
 def _shingles(line: str, rule: LineRule) -> Column:
     """The set of a line's shingles, as hashes."""
     last = f"greatest(0, length({line}) - {rule.shingle})"
-    each = _shingle("i", rule.shingle)
-    chars = f"array(encode({line}, 'UTF-32'))"
-    return F.expr(f"array_distinct(flatten(transform({chars}, chars -> transform(sequence(0, {last}), i -> {each}))))")
+    hashes = f"transform(sequence(0, {last}), i -> {_shingle('i', rule.shingle)})"
+    return F.expr(f"transform(array(encode({line}, 'UTF-32')), chars -> array_distinct({hashes}))[0]")
 
 
 def _similar(one: str, other: str, rule: LineRule) -> Column:
-    """Whether two sets of shingles reach the similarity, computed exactly; the sizes give the union."""
-    least = rule.similarity / (1 + rule.similarity) * (F.size(one) + F.size(other))
-    return F.size(F.array_intersect(one, other)) >= least - 1e-6
+    """Whether two sets of shingles reach the similarity, computed exactly; the sizes give the union.
+
+    The condition names each set once and hands both to a lambda function, so
+    that none is made again for its size.
+    """
+    least = f"{rule.similarity / (1 + rule.similarity)!r}D * (size(p.one) + size(p.other)) - 1e-6D"
+    return F.expr(f"exists(array(struct({one} as one, {other} as other)), p -> size(array_intersect(p.one, p.other)) >= {least})")
 
 
 def _central_links(members: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
