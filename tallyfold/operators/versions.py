delivery_change_log: compare and merge bars with fewer shuffles and sorts

Symptom: With little memory for each task, delivery_change_log spilled in almost every stage, because each one sorted all bars.
Evidence: On ten times the sf0.1 quote lines (68 MB) with a 900 MB heap and 4 cores, it spilled 1,422 MB. Bars were sorted before and after a shuffle that left 99 % of them, sorted again for the window, and each delivery's current bars were picked and stored before the merge picked them again.
Fix: The change log deals bars by minute once, for the aggregate and the window after it. A merge picks the current bars once, from the table's rows and the delivered ones together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1474 -> 1505 s, shuffle 11.51 -> 8.27 GB, spill 0.18 -> 0.00 GB, read 3.80 -> 4.36 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 7527 -> 6657 s, shuffle 65.38 -> 48.12 GB, spill 22.03 -> 8.49 GB, read 24.27 -> 28.54 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 1581 -> 1350 s, shuffle 11.51 -> 8.27 GB, spill 0.18 -> 0.00 GB, read 3.80 -> 4.36 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 906 -> 772 MB.

@@ -45,10 +45,12 @@ def delivery_changes(bars: DataFrame) -> DataFrame:
 
     A file version's bar is compared with that of the nearest earlier file
     version (by ``file_time``, then ``source_file``) with the same minute.
+    The bars are dealt by minute first, so that the aggregate and the window
+    after it share one shuffle and one sort.
     """
     version = ("file_time", "source_file")
     pick = F.max(F.struct("line_no", *BAR_VALUES)).alias("w")
-    given = bars.groupBy(*MINUTE, *version).agg(pick).select(*MINUTE, *version, F.struct(*[F.col(f"w.{c}") for c in BAR_VALUES]).alias("v"))
+    given = bars.repartition(*MINUTE).groupBy(*MINUTE, *version).agg(pick).select(*MINUTE, *version, F.struct(*[F.col(f"w.{c}") for c in BAR_VALUES]).alias("v"))
     before = F.lag("v").over(Window.partitionBy(*MINUTE).orderBy(*version))
     compared = given.select(*version, F.year("bar_time").alias("year"), "v", before.alias("before"))
     same = F.col("v").eqNullSafe(F.col("before"))

@@ -33,16 +33,15 @@ def merge_into_bars_by_year(spark: SparkSession, lines: DataFrame, name: str = y
 
     Only the years for which the lines have bars are read and written again.
     """
-    return merge_bars_by_year(spark, B.extract_bars(lines, dedupe=False), name)
+    return merge_bars_by_year(spark, stored(B.extract_bars(lines, dedupe=False), "delivered-bars"), name)
 
 
 def merge_bars_by_year(spark: SparkSession, bars: DataFrame, name: str = yearly_table.BARS_TABLE) -> list[int]:
-    """As :func:`merge_into_bars_by_year`, for bars that are extracted already."""
-    new = stored(B.winning_bars(bars).withColumn("year", F.year("bar_time")), "delivered-bars")
-    years = sorted(r["year"] for r in new.select("year").distinct().collect())
+    """As :func:`merge_into_bars_by_year`, for bars that are extracted and stored already: they are read twice."""
+    years = sorted(r["year"] for r in bars.select(F.year("bar_time").alias("year")).distinct().collect())
     table = yearly_table.read_years(spark, name, years)
-    merged = new if table is None else B.merge_bars(table, new).withColumn("year", F.year("bar_time"))
-    yearly_table.replace_years(merged, years, name, fresh_path(spark, "bars-by-year"))
+    merged = B.winning_bars(bars) if table is None else B.merge_bars(table, bars)
+    yearly_table.replace_years(merged.withColumn("year", F.year("bar_time")), years, name, fresh_path(spark, "bars-by-year"))
     return years
 
 

@@ -114,3 +114,42 @@ def test_the_change_log_parses_lines_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(B, "extract_bars", lambda *a, **k: calls.append(1) or extract(*a, **k))
     assert history_jobs.delivery_change_log(spark, scratch).count() > 0
     assert len(calls) == 1
+
+
+BARS = ("symbol string, bar_time timestamp_ntz, open double, high double, low double, close double, volume bigint, "
+        "source_file string, file_time timestamp, line_no bigint")
+
+
+def bar(file: str, day: int, line: int, price: float | None, volume: int | None = 1, minute: int | None = 0, symbol: str | None = "EURUSD") -> tuple:
+    at = None if minute is None else dt.datetime(2019, 12, 31, 23, 50) + dt.timedelta(minutes=minute)
+    return symbol, at, price, price, price, price, volume, file, FEED + dt.timedelta(days=day), line
+
+
+def minute_shuffles(frame) -> int:
+    """How often rows are dealt out by the minute of their bar."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning(" in line and "bar_time" in line for line in plan.splitlines())
+
+
+def test_changes_are_found_in_one_shuffle_by_minute(spark):
+    assert minute_shuffles(versions.delivery_changes(spark.createDataFrame([], BARS))) == 1
+
+
+def test_changes_with_missing_values_and_repeated_lines(spark):
+    rows = [
+        bar("a", 0, 1, 1.0, None), bar("b", 1, 1, 1.0, None), bar("c", 1, 1, 9.0), bar("c", 1, 2, 1.0), bar("d", 2, 1, None), bar("e", 3, 1, None),
+        bar("a", 0, 2, 1.0, minute=None), bar("b", 1, 2, 2.0, minute=None), bar("b", 1, 3, 2.0, symbol=None), bar("b", 1, 4, 2.0, minute=15)]
+    found = versions.delivery_changes(spark.createDataFrame(rows + rows[2:5], BARS)).collect()
+    assert {(r.source_file, r.year): (r.added, r.changed, r.unchanged) for r in found} == {
+        ("a", 2019): (1, 0, 0), ("b", 2019): (1, 0, 1), ("c", 2019): (0, 1, 0), ("d", 2019): (0, 1, 0), ("e", 2019): (0, 0, 1),
+        ("a", None): (1, 0, 0), ("b", None): (0, 1, 0), ("b", 2020): (1, 0, 0)}
+    assert versions.delivery_changes(spark.createDataFrame([], BARS)).count() == 0
+
+
+def test_a_merge_picks_the_current_bars_once(spark, scratch, monkeypatch):
+    calls, pick = [], B.winning_bars
+    monkeypatch.setattr(B, "winning_bars", lambda bars: calls.append(1) or pick(bars))
+    yearly_table.create_table(spark, "market.bars_once", os.path.join(scratch, "bars"))
+    for seed in (6, 7):
+        history_jobs.merge_into_bars_by_year(spark, delivered(spark, seed), "market.bars_once")
+    assert len(calls) == 2
