high_revisions: reduce bar versions before they are shuffled and joined

Symptom: high_revisions shuffled far more than it reads, and its join made many times more rows than there are bars.
Evidence: On 68 MB of quote lines it wrote 778 MB and read 937 MB of shuffle. Every version of every bar was shuffled by day, read back by three branches and joined with each moment at which the day's high could change: 32 million rows, against 2.5 million on a tenth of the lines.
Fix: Of a period's rows that were known over the same span, only the highest high is kept. That is done before the shuffle, and most rows share their span with many others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1633 -> 1221 s, shuffle 10.02 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.71 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 10628 -> 6254 s, shuffle 60.15 -> 37.79 GB, spill 8.49 -> 8.49 GB, read 8.57 -> 8.57 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1533 -> 1271 s, shuffle 10.02 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.71 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -64,9 +64,11 @@ def _revised(spans: DataFrame, period) -> DataFrame:
     """``symbol, start, known_from, known_to, high``: each period's highest known high, and when it was that.
 
     ``spans`` are such rows of shorter periods. A period's high can only change
-    when one of theirs does, so it is computed for those moments only.
+    when one of theirs does, so it is computed for those moments only. Of a
+    period's rows with the same span, only the highest can count. Most rows
+    share theirs with many others, so they are reduced before they are shuffled.
     """
-    rows = spans.select("symbol", period.alias("start"), "known_from", "known_to", "high")
+    rows = spans.groupBy("symbol", period.alias("start"), "known_from", "known_to").agg(F.max("high").alias("high"))
     moments = rows.select("symbol", "start", F.explode(F.array("known_from", "known_to")).alias("moment"))
     moments = moments.where("moment is not null").distinct()
     valid = (F.col("known_from") <= F.col("moment")) & (F.col("known_to").isNull() | (F.col("known_to") > F.col("moment")))

@@ -153,3 +153,22 @@ def test_a_merge_picks_the_current_bars_once(spark, scratch, monkeypatch):
     for seed in (6, 7):
         history_jobs.merge_into_bars_by_year(spark, delivered(spark, seed), "market.bars_once")
     assert len(calls) == 2
+
+
+def test_highs_are_reduced_before_they_are_shuffled(spark):
+    history = versions.bar_history(spark.createDataFrame([bar("a", 0, 1, 1.0)], BARS)).localCheckpoint()
+    plan = versions.high_revisions(history)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(plan) if "Scan " in line]
+    shuffles = [max(i for i in range(scan) if "Exchange" in plan[i]) for scan in scans]
+    assert scans and all("HashAggregate" in plan[i + 1] for i in shuffles)
+
+
+def test_highs_with_missing_values_and_repeated_versions(spark):
+    at, days = dt.datetime(2020, 1, 1), [FEED + dt.timedelta(days=day) for day in range(3)]
+    rows = [("EURUSD", at, days[0], days[2], 1.0), ("EURUSD", at, days[2], None, None), ("EURUSD", at + dt.timedelta(minutes=1), days[1], None, None),
+            (None, at, days[0], None, 5.0), ("EURUSD", None, days[0], None, 5.0)]
+    schema = "symbol string, bar_time timestamp_ntz, known_from timestamp, known_to timestamp, high double"
+    found = versions.high_revisions(spark.createDataFrame(rows + rows[:2], schema)).withColumn("day", F.datediff("known_from", F.lit(FEED)))
+    assert sorted(tuple(r) for r in found.select("period", "symbol", "day", "max_high", "previous_high").collect()) == [
+        (period, "EURUSD", *high) for period in ("day", "month", "year") for high in ((0, 1.0, None), (2, None, 1.0))]
+    assert versions.high_revisions(spark.createDataFrame([], schema)).count() == 0
