bar_history: follow the versions of a bar in one shuffle

Symptom: bar_history shuffled about ten times what it reads.
Evidence: On 68 MB of quote lines it shuffled 720 MB. All bars were shuffled to pick one for each landing time, though 99 % of them stay, and then once more for the windows that compare a minute's versions.
Fix: Bars are dealt by instrument and minute once, which serves both the aggregate and the windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1070 -> 1021 s, shuffle 9.19 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5199 -> 4815 s, shuffle 54.47 -> 32.71 GB, spill 8.51 -> 8.49 GB, read 4.15 -> 4.15 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1240 -> 843 s, shuffle 9.19 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -23,9 +23,11 @@ def bar_history(bars: DataFrame) -> DataFrame:
     ``line_no`` counts, as in the current bars. A version equal to the one
     before it goes on with that one. ``known_to`` is null for the current
     bars, so the rows valid at any moment are the current bars of that moment.
+    The bars are dealt by minute first, so that the aggregate and the windows
+    after it share one shuffle and one sort.
     """
     pick = F.max(F.struct("source_file", "line_no", *BAR_VALUES)).alias("w")
-    landed = bars.groupBy(*MINUTE, "file_time").agg(pick).select(*MINUTE, "file_time", "w.*")
+    landed = bars.repartition(*MINUTE).groupBy(*MINUTE, "file_time").agg(pick).select(*MINUTE, "file_time", "w.*")
     order = Window.partitionBy(*MINUTE).orderBy("file_time")
     values = F.struct(*BAR_VALUES)
     # The first version has no predecessor, and a struct of values is never null, so it always stays.

@@ -172,3 +172,19 @@ def test_highs_with_missing_values_and_repeated_versions(spark):
     assert sorted(tuple(r) for r in found.select("period", "symbol", "day", "max_high", "previous_high").collect()) == [
         (period, "EURUSD", *high) for period in ("day", "month", "year") for high in ((0, 1.0, None), (2, None, 1.0))]
     assert versions.high_revisions(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_the_history_takes_one_shuffle_by_minute(spark):
+    assert minute_shuffles(versions.bar_history(spark.createDataFrame([], BARS))) == 1
+
+
+def test_a_history_with_missing_values_and_repeated_lines(spark):
+    rows = [
+        bar("a", 0, 1, 1.0, None), bar("b", 1, 9, 1.0), bar("c", 1, 1, 9.0), bar("c", 1, 2, 1.0), bar("d", 2, 1, None), bar("e", 3, 1, None),
+        bar("a", 0, 2, 1.0, minute=None), bar("b", 1, 2, 2.0, minute=None), bar("b", 1, 3, 2.0, symbol=None)]
+    found = versions.bar_history(spark.createDataFrame(rows + rows[2:5], BARS))
+    day = [F.datediff(c, F.lit(FEED)) for c in ("known_from", "known_to")]
+    assert {tuple(r) for r in found.select("symbol", F.minute("bar_time"), *day, "high", "volume", "source_file").collect()} == {
+        ("EURUSD", 50, 0, 1, 1.0, None, "a"), ("EURUSD", 50, 1, 2, 1.0, 1, "c"), ("EURUSD", 50, 2, None, None, 1, "d"),
+        ("EURUSD", None, 0, 1, 1.0, 1, "a"), ("EURUSD", None, 1, None, 2.0, 1, "b"), (None, 50, 1, None, 2.0, 1, "b")}
+    assert found.count() == 6 and versions.bar_history(spark.createDataFrame([], BARS)).count() == 0
